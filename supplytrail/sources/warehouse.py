@@ -2,7 +2,7 @@
 
 Layout under ``root``::
 
-    raw/<table>/_load_month=yyyymm/...      append-only history of every extracted version
+    raw/<table>/_load_month=yyyymm/_batch=<id>/   append-only history of every extracted version
     state/ingest_state/                     append-only load log, one row per stored batch
     state/source_row_counts/                append-only source size log
     quarantine/<table>/                     rejected source rows with table, reason and load time
@@ -32,6 +32,7 @@ from supplytrail.sources.tables import empty_frame, read_parquet
 from supplytrail.specs import TableSpec
 
 LOAD_MONTH = "_load_month"
+BATCH_PARTITION = "_batch"
 QUARANTINE_SCHEMA_EXTRA = (
     T.StructField("_table_name", T.StringType(), True),
     T.StructField("_reason", T.StringType(), True),
@@ -118,16 +119,23 @@ class Warehouse:
 
     # -- appending -------------------------------------------------------------------------------
     def append_raw(self, batch: DataFrame, spec: TableSpec) -> None:
-        """Append versions to the raw history; rows are never updated or deleted."""
+        """Append versions to the raw history; rows are never updated or deleted.
+
+        Each batch lands in its own partition folder and the write replaces only the partitions
+        it carries, so retrying a batch after a lost executor or a crash rewrites the same rows
+        instead of storing them twice.
+        """
         month = F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM")
         (
             batch.select(*spec.raw_columns)
             .withColumn(LOAD_MONTH, month.cast("int"))
+            .withColumn(BATCH_PARTITION, F.col(specs.BATCH_ID))
             .sortWithinPartitions(specs.KEY, specs.INGESTED_AT)
-            .write.mode("append")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(LOAD_MONTH)
+            .partitionBy(LOAD_MONTH, BATCH_PARTITION)
             .parquet(self.path("raw", spec.name))
         )
 
@@ -141,21 +149,37 @@ class Warehouse:
             "append"
         ).parquet(self.path("state", "source_row_counts"))
 
-    def append_quarantine(self, rejected: DataFrame, spec: TableSpec) -> None:
+    def append_quarantine(self, rejected: DataFrame, spec: TableSpec, batch_id: str) -> None:
+        """Store rejected rows in full under the load's batch; a retried load replaces them."""
         cols = spec.source_schema.fieldNames() + [f.name for f in QUARANTINE_SCHEMA_EXTRA]
-        rejected.select(*cols).write.mode("append").option("compression", "zstd").parquet(
-            self.path("quarantine", spec.name)
+        (
+            rejected.select(*cols)
+            .withColumn(BATCH_PARTITION, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .partitionBy(BATCH_PARTITION)
+            .parquet(self.path("quarantine", spec.name))
         )
 
     def write_archive(
-        self, batch: DataFrame, spec: TableSpec, batch_id: str, ingested_at: datetime
+        self,
+        batch: DataFrame,
+        spec: TableSpec,
+        batch_id: str,
+        ingested_at: datetime,
+        replace: bool = False,
     ) -> str:
-        """Write one batch as zstd Parquet at its own path; an existing batch path is an error."""
+        """Write one batch as zstd Parquet at its own path.
+
+        An existing batch path is an error, unless ``replace`` is set for the replay of the very
+        same batch (a streaming micro-batch re-run after a restart carries the same rows).
+        """
         target = self.path("archive", archive_dir(spec.name, batch_id, ingested_at))
         (
             batch.select(*spec.raw_columns)
             .sortWithinPartitions(specs.CURSOR, specs.KEY)
-            .write.mode("errorifexists")
+            .write.mode("overwrite" if replace else "errorifexists")
             .option("compression", "zstd")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .parquet(target)
