@@ -14,6 +14,7 @@ Only watermarks and counts travel through the driver, as microseconds since the
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -31,6 +32,9 @@ from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit
 from supplytrail.specs import TableSpec
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+# Backfill windows committed together, and archive writes running side by side within a round.
+BACKFILL_ROUND = 12
+BACKFILL_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -66,21 +70,28 @@ def to_raw_shape(rows: DataFrame, spec: TableSpec, batch_id: str, at: datetime)
     )
 
 
-def store_batch(
-    spark: SparkSession,
+@dataclass(frozen=True)
+class Archived:
+    """A batch written to the archive: where, how many rows, and its largest ``updated_at``."""
+
+    batch_id: str
+    at: datetime
+    path: str
+    rows: int
+    max_cursor: datetime | None
+
+
+def archive_batch(
     warehouse: Warehouse,
     spec: TableSpec,
     batch: DataFrame,
     batch_id: str,
     at: datetime,
-    previous_watermark: datetime | None,
-    replace_archive: bool = False,
-) -> LoadResult:
-    """Archive a non-empty batch, append it to raw from the archive, then log it.
+    replace: bool = False,
+) -> Archived:
+    """Write a batch to the archive, observing its row count and largest ``updated_at``.
 
-    The row count and largest ``updated_at`` are observed while the archive is written, so the
-    batch is read from the source once. ``previous_watermark`` of None writes no log row (for
-    captures without a cursor).
+    The statistics are collected while writing, so the batch is read from the source once.
     """
     seen = Observation(f"batch_{spec.name}_{batch_id}")
     observed = batch.observe(
@@ -88,20 +99,57 @@ def store_batch(
         F.count(F.lit(1)).alias("rows"),
         F.max(F.unix_micros(specs.CURSOR)).alias("max_cursor"),
     )
-    path = warehouse.write_archive(observed, spec, batch_id, at, replace=replace_archive)
+    path = warehouse.write_archive(observed, spec, batch_id, at, replace=replace)
     stats = seen.get
-    rows = int(stats["rows"])
-    archived = read_parquet(spark, path, spec.raw_schema)
-    warehouse.append_raw(archived, spec)
-    new_wm = previous_watermark or EPOCH
+    top = stats["max_cursor"]
+    top = None if top is None else from_micros(int(top))
+    return Archived(batch_id, at, path, int(stats["rows"]), top)
+
+
+def commit_batches(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    archived: list[Archived],
+    previous_watermark: datetime | None,
+) -> list[LoadResult]:
+    """Append archived batches to raw (read back from the archive), then write their log rows.
+
+    Log rows come last and in batch order, each with the greater of the previous watermark and
+    the batch's largest ``updated_at``. ``previous_watermark`` of None writes no log row (for
+    captures without a cursor).
+    """
+    if not archived:
+        return []
+    stored = read_parquet(spark, archived[0].path, spec.raw_schema)
+    for a in archived[1:]:
+        stored = stored.unionByName(read_parquet(spark, a.path, spec.raw_schema))
+    warehouse.append_raw(stored, spec)
+    results, state_rows = [], []
+    wm = previous_watermark or EPOCH
+    for a in archived:
+        if previous_watermark is not None and a.max_cursor is not None:
+            wm = max(wm, a.max_cursor)
+        state_rows.append((spec.name, wm, a.batch_id, a.at, a.rows))
+        results.append(LoadResult(spec.name, a.rows, a.batch_id, a.path, wm))
     if previous_watermark is not None:
-        if stats["max_cursor"] is not None:
-            new_wm = max(previous_watermark, from_micros(int(stats["max_cursor"])))
-        state = spark.createDataFrame(
-            [(spec.name, new_wm, batch_id, at, rows)], specs.INGEST_STATE_SCHEMA
-        )
-        warehouse.append_state(state)
-    return LoadResult(spec.name, rows, batch_id, path, new_wm)
+        warehouse.append_state(spark.createDataFrame(state_rows, specs.INGEST_STATE_SCHEMA))
+    return results
+
+
+def store_batch(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    spec: TableSpec,
+    batch: DataFrame,
+    batch_id: str,
+    at: datetime,
+    previous_watermark: datetime | None,
+    replace_archive: bool = False,
+) -> LoadResult:
+    """Archive a non-empty batch, append it to raw from the archive, then log it."""
+    archived = archive_batch(warehouse, spec, batch, batch_id, at, replace_archive)
+    return commit_batches(spark, warehouse, spec, [archived], previous_watermark)[0]
 
 
 def quarantine_invalid(
@@ -212,11 +260,14 @@ def hash_change_capture(
 
 
 def month_windows(source: DataFrame) -> list[datetime]:
-    """Starts of the calendar months (UTC) of ``updated_at`` among valid rows, oldest first.
+    """Starts of the monthly windows ``(start, end]`` holding valid rows, oldest first.
 
-    One small collect: at most one value per month of history.
+    A change exactly at midnight on the first of a month closes the previous month's window,
+    so the month is taken one microsecond earlier. One small collect: at most one value per
+    month of history.
     """
-    month = F.trunc(utc_date(specs.CURSOR), "month")
+    just_before = F.timestamp_micros(F.unix_micros(specs.CURSOR) - F.lit(1))
+    month = F.trunc(utc_date(just_before), "month")
     starts = (
         valid_rows(source).select(F.unix_date(month).alias("d")).distinct().orderBy("d").collect()
     )
@@ -234,25 +285,43 @@ def history_backfill(
     spec: TableSpec,
     first_load: datetime,
     batch_id_for,
+    round_size: int = BACKFILL_ROUND,
 ) -> list[LoadResult]:
     """Load a table's whole history in monthly windows of ``updated_at``, oldest first.
 
     Each non-empty window ``(start, end]`` is its own batch with its own load time and log row,
-    whose watermark is the window's largest ``updated_at``. A restart reads the last written
-    watermark and continues with the windows after it, so a stopped backfill resumes.
+    whose watermark is the window's largest ``updated_at``. Windows are handled in rounds: the
+    round's archive batches are written concurrently, then appended to raw in one job, then
+    logged. A restart reads the last written watermark and continues after it; a window cut short
+    by a stop is loaded again under the same batch id and load time, which rewrites the same raw
+    partition and archive folder. Rows that cannot be loaded are quarantined once.
     """
-    results = []
-    resume_from = watermark_of(spark, warehouse, spec.name)
-    for i, start in enumerate(month_windows(source)):
-        end = _next_month(start)
-        if end <= resume_from:
-            continue
+    windows = list(enumerate(month_windows(source)))
+    quarantine_invalid(warehouse, spec, source, batch_id_for(spec.name, first_load), first_load)
+    watermark = watermark_of(spark, warehouse, spec.name)
+    valid = valid_rows(source)
+    pending = [(i, start) for i, start in windows if _next_month(start) > watermark]
+
+    def window_batch(item: tuple[int, datetime]) -> Archived | None:
+        i, start = item
         at = first_load + timedelta(seconds=i)
-        result = incremental_load(
-            spark, warehouse, source, spec, at, batch_id_for(spec.name, at), upper=end
+        lower = max(start, watermark)
+        in_window = (F.col(specs.CURSOR) > ts_lit(lower)) & (
+            F.col(specs.CURSOR) <= ts_lit(_next_month(start))
         )
-        if result.rows:
-            results.append(result)
+        batch = to_raw_shape(valid.where(in_window), spec, batch_id_for(spec.name, at), at)
+        if lower > start and batch.isEmpty():
+            return None
+        return archive_batch(warehouse, spec, batch, batch_id_for(spec.name, at), at, replace=True)
+
+    results = []
+    for r in range(0, len(pending), round_size):
+        with ThreadPoolExecutor(max_workers=BACKFILL_THREADS) as pool:
+            archived = [a for a in pool.map(window_batch, pending[r : r + round_size]) if a]
+        archived = [a for a in archived if a.rows]
+        results += commit_batches(spark, warehouse, spec, archived, watermark)
+        if results:
+            watermark = results[-1].watermark
     return results
 
 

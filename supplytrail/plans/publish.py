@@ -5,10 +5,15 @@ has committed is one row appended to the mart's publish log; readers resolve the
 newest log row, so they see either the previous complete version or the new one. A failed build
 never reaches the log, and earlier versions stay in place for readers that are still scanning
 them. One writer per mart is assumed, as with a scheduled daily run.
+
+A version is a list of folders. A whole rebuild is one folder; a month-partitioned mart refreshed
+in place lists the folders of its untouched months from the previous version next to the newly
+written folders of the touched months, so only touched months are rewritten.
 """
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +22,51 @@ from pyspark.sql import functions as F
 from supplytrail import specs
 from supplytrail.sources.warehouse import MAX_RECORDS_PER_FILE, PUBLISH_LOG_SCHEMA, Warehouse
 
+MONTH_PARTITION = "_month"
+_MONTH_DIR = re.compile(r"^(.*/" + MONTH_PARTITION + r"=(\d+))/[^/]+$")
+
+
+def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: str | None) -> int:
+    counted = Observation(f"publish_{abs(hash(path))}")
+    out = built.observe(counted, F.count(F.lit(1)).alias("rows"))
+    writer_df = out
+    if by_month is not None:
+        writer_df = writer_df.withColumn(
+            MONTH_PARTITION, F.date_format(F.col(by_month), "yyyyMM").cast("int")
+        )
+    if sort_keys:
+        writer_df = writer_df.sortWithinPartitions(*sort_keys)
+    writer = (
+        writer_df.write.mode("errorifexists")
+        .option("compression", "zstd")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    )
+    if by_month is not None:
+        writer = writer.partitionBy(MONTH_PARTITION)
+    writer.parquet(path)
+    return int(counted.get["rows"])
+
+
+def month_folders(spark: SparkSession, paths: list[str]) -> dict[int, str]:
+    """Month folders of a month-partitioned version, from its file listing (no data is read)."""
+    found: dict[int, str] = {}
+    if not paths:
+        return found
+    for f in spark.read.parquet(*paths).inputFiles():
+        m = _MONTH_DIR.match(f)
+        if m:
+            found[int(m.group(2))] = m.group(1)
+    return found
+
+
+def _log(
+    spark: SparkSession, warehouse: Warehouse, name: str, version: str, paths: list[str], rows: int,
+    at: datetime,
+) -> DataFrame:
+    log_row = spark.createDataFrame([(name, version, paths, rows, at)], PUBLISH_LOG_SCHEMA)
+    log_row.coalesce(1).write.mode("append").parquet(warehouse.path("marts", name, "_published"))
+    return spark.createDataFrame([(name, rows)], "mart string, row_count bigint")
+
 
 def publish_mart(
     spark: SparkSession,
@@ -24,31 +74,48 @@ def publish_mart(
     name: str,
     built: DataFrame,
     sort_keys: tuple[str, ...] | None = None,
+    by_month: str | None = None,
 ) -> DataFrame:
     """Write ``built`` aside as a new version of mart ``name`` and switch readers to it.
 
     Returns one row: the mart name and the row count of the new version. The count is observed
-    while writing, so the build is not computed twice.
+    while writing, so the build is computed once. ``by_month`` names a date column to partition
+    the version by month, which later allows month-level refreshes.
     """
     published_at = datetime.now(timezone.utc)
     version, path = warehouse.new_version(name, published_at)
     keys = sort_keys if sort_keys is not None else specs.MART_SORT.get(name, ())
-    counted = Observation(f"publish_{name}_{version}")
-    out = built.observe(counted, F.count(F.lit(1)).alias("rows"))
-    if keys:
-        out = out.sortWithinPartitions(*keys)
-    (
-        out.write.mode("errorifexists")
-        .option("compression", "zstd")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .parquet(path)
-    )
-    rows = int(counted.get["rows"])
-    log_row = spark.createDataFrame(
-        [(name, version, path, rows, published_at)], PUBLISH_LOG_SCHEMA
-    )
-    log_row.coalesce(1).write.mode("append").parquet(warehouse.path("marts", name, "_published"))
-    return spark.createDataFrame([(name, rows)], "mart string, row_count bigint")
+    rows = _write(built, path, keys, by_month)
+    return _log(spark, warehouse, name, version, [path], rows, published_at)
+
+
+def publish_months(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    name: str,
+    rebuilt: DataFrame,
+    touched_months: set[int],
+    by_month: str,
+    sort_keys: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Publish a new version that rewrites only ``touched_months`` of a month-partitioned mart.
+
+    ``rebuilt`` holds the complete new rows of the touched months. Untouched months keep the
+    previous version's folders; a touched month left without rows disappears.
+    """
+    published_at = datetime.now(timezone.utc)
+    version, path = warehouse.new_version(name, published_at)
+    keys = sort_keys if sort_keys is not None else specs.MART_SORT.get(name, ())
+    previous = month_folders(spark, warehouse.current_mart_paths(spark, name) or [])
+    kept = {m: p for m, p in previous.items() if m not in touched_months}
+    written = _write(rebuilt, path, keys, by_month)
+    fresh = month_folders(spark, [path]) if written else {}
+    folders = [p for _, p in sorted({**kept, **fresh}.items())]
+    schema = rebuilt.schema
+    total = written
+    if kept:
+        total += spark.read.schema(schema).parquet(*kept.values()).count()
+    return _log(spark, warehouse, name, version, folders, total, published_at)
 
 
 def published_versions(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:

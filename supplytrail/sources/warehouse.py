@@ -42,7 +42,7 @@ PUBLISH_LOG_SCHEMA = T.StructType(
     [
         T.StructField("mart", T.StringType(), True),
         T.StructField("version", T.StringType(), True),
-        T.StructField("path", T.StringType(), True),
+        T.StructField("paths", T.ArrayType(T.StringType()), True),
         T.StructField("row_count", T.LongType(), True),
         T.StructField("published_at", T.TimestampType(), True),
     ]
@@ -196,21 +196,24 @@ class Warehouse:
             spark, self.path("marts", mart, "_published"), PUBLISH_LOG_SCHEMA, missing_ok=True
         )
 
-    def current_mart_path(self, spark: SparkSession, mart: str) -> str | None:
+    def current_mart_paths(self, spark: SparkSession, mart: str) -> list[str] | None:
+        """Folders of the current published version of a mart (None before the first publish)."""
         row = (
             self.publish_log(spark, mart)
             .orderBy(F.desc("published_at"), F.desc("version"))
-            .select("path")
+            .select("paths")
             .first()
         )
-        return None if row is None else row["path"]
+        return None if row is None else list(row["paths"])
 
     def read_mart(self, spark: SparkSession, mart: str, schema: T.StructType) -> DataFrame:
         """The current published version of a mart, or an empty table before the first publish."""
-        path = self.current_mart_path(spark, mart)
-        if path is None:
+        paths = self.current_mart_paths(spark, mart)
+        if paths is None:
             return empty_frame(spark, schema)
-        return read_parquet(spark, path, schema)
+        if not paths:
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
     def new_version(self, mart: str, at: datetime) -> tuple[str, str]:
         version = f"v{utc_micros(at):016d}_{uuid.uuid4().hex[:8]}"
