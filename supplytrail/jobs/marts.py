@@ -89,6 +89,7 @@ def _events_sql(extra_filter: str = "", patient: str = "nro_historia") -> str:
 
 
 TRACEABILITY_GAP_SQL = _gap_sql()
+GAP_ROWS_SQL = _gap_sql(built_at=False)
 EVENT_CHAIN_SQL = _events_sql()
 PSEUDONYMIZED_EVENT_CHAIN_SQL = _events_sql(
     patient=f"sha256(nro_historia || '{DEMO_PEPPER}')"

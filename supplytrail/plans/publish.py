@@ -23,7 +23,6 @@ from supplytrail import specs
 from supplytrail.sources.warehouse import MAX_RECORDS_PER_FILE, PUBLISH_LOG_SCHEMA, Warehouse
 
 MONTH_PARTITION = "_month"
-_MONTH_DIR = re.compile(r"^(.*/" + MONTH_PARTITION + r"=(\d+))/[^/]+$")
 
 
 def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: str | None) -> int:
@@ -47,20 +46,31 @@ def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: st
     return int(counted.get["rows"])
 
 
-def month_folders(spark: SparkSession, paths: list[str]) -> dict[int, str]:
-    """Month folders of a month-partitioned version, from its file listing (no data is read)."""
+def partition_folders(spark: SparkSession, paths: list[str], column: str) -> dict[int, str]:
+    """Folders of an integer partition column below ``paths``, from the file listing alone."""
+    pattern = re.compile(r"^(.*/" + re.escape(column) + r"=(-?\d+))/[^/]+$")
     found: dict[int, str] = {}
     if not paths:
         return found
     for f in spark.read.parquet(*paths).inputFiles():
-        m = _MONTH_DIR.match(f)
+        m = pattern.match(f)
         if m:
             found[int(m.group(2))] = m.group(1)
     return found
 
 
+def month_folders(spark: SparkSession, paths: list[str]) -> dict[int, str]:
+    """Month folders of a month-partitioned version, from its file listing (no data is read)."""
+    return partition_folders(spark, paths, MONTH_PARTITION)
+
+
 def _log(
-    spark: SparkSession, warehouse: Warehouse, name: str, version: str, paths: list[str], rows: int,
+    spark: SparkSession,
+    warehouse: Warehouse,
+    name: str,
+    version: str,
+    paths: list[str],
+    rows: int,
     at: datetime,
 ) -> DataFrame:
     log_row = spark.createDataFrame([(name, version, paths, rows, at)], PUBLISH_LOG_SCHEMA)
