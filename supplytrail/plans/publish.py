@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,14 @@ def partition_folders(spark: SparkSession, paths: list[str], column: str) -> dic
     found: dict[int, str] = {}
     if not paths:
         return found
-    for f in spark.read.parquet(*paths).inputFiles():
+    try:
+        files = spark.read.parquet(*paths).inputFiles()
+    except AnalysisException as exc:
+        # A version written from an empty frame holds no data files, hence no folders.
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return found
+        raise
+    for f in files:
         m = pattern.match(f)
         if m:
             found[int(m.group(2))] = m.group(1)

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrail import specs
@@ -29,6 +30,8 @@ from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit, utc_micros
 from supplytrail.specs import TableSpec
 
+_PIN_SCHEMA = T.StructType([T.StructField("w", T.LongType())])
+
 
 def source_stream(
     spark: SparkSession, folder: str, file_glob: str, spec: TableSpec, files_per_batch: int = 1
@@ -55,9 +58,6 @@ def pinned_watermark(spark: SparkSession, warehouse: Warehouse, spec: TableSpec,
     return wm
 
 
-_PIN_SCHEMA = "w bigint"
-
-
 def ingest_micro_batch(
     spark: SparkSession,
     warehouse: Warehouse,
