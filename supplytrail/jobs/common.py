@@ -70,11 +70,12 @@ def attached_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> Wa
     attached = {t.raw_name: ts.path(t.raw_name) for t in specs.SOURCE_TABLES}
     attached["ingest_state"] = ts.path("ingest_state")
     attached["source_row_counts"] = ts.path("source_row_counts")
-    return Warehouse(run_folder(spark, purpose), attached)
+    return Warehouse(run_folder(spark, purpose), attached, fresh=True)
 
 
 def empty_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    return Warehouse(run_folder(spark, purpose))
+    """A new, empty warehouse in a fresh run folder."""
+    return Warehouse(run_folder(spark, purpose), fresh=True)
 
 
 def batch_id_for(table: str, at: datetime) -> str:

@@ -348,10 +348,11 @@ def merge_batches_in_order(
         .collect()
     ]
     schema = spec.raw_schema
+    current = spark.createDataFrame([], schema)
     for m in months:
         batch = raw.where(
             F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM").cast("int") == F.lit(m)
         )
-        current = warehouse.read_mart(spark, name, schema)
         publish_mart(spark, warehouse, name, merge_winners(current, batch), (specs.KEY,))
+        current = warehouse.read_mart(spark, name, schema)
     return warehouse.read_mart(spark, name, schema)

@@ -31,9 +31,11 @@ def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: st
     out = built.observe(counted, F.count(F.lit(1)).alias("rows"))
     writer_df = out
     if by_month is not None:
+        # One task per month folder: a month of a mart is small (one row per item at most), and
+        # it keeps each folder to a single file.
         writer_df = writer_df.withColumn(
             MONTH_PARTITION, F.date_format(F.col(by_month), "yyyyMM").cast("int")
-        )
+        ).repartition(MONTH_PARTITION)
     if sort_keys:
         writer_df = writer_df.sortWithinPartitions(*sort_keys)
     writer = (
@@ -83,6 +85,7 @@ def _log(
 ) -> DataFrame:
     log_row = spark.createDataFrame([(name, version, paths, rows, at)], PUBLISH_LOG_SCHEMA)
     log_row.coalesce(1).write.mode("append").parquet(warehouse.path("marts", name, "_published"))
+    warehouse.mark_published(name)
     return spark.createDataFrame([(name, rows)], "mart string, row_count bigint")
 
 

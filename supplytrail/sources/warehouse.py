@@ -78,12 +78,60 @@ def archive_dir(table: str, batch_id: str, ingested_at: datetime) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
+    """A warehouse rooted at a shared folder, optionally over attached read-only history.
+
+    ``fresh`` marks a warehouse made in a new folder in this process: it then knows which of its
+    own tables it has written and reads only those, instead of probing folders that cannot exist.
+    """
+
     root: str
     attached: Mapping[str, str] = field(default_factory=dict)
+    fresh: bool = False
+    _written: set = field(default_factory=set, compare=False, repr=False)
+
+    def holds(self, key: str) -> bool:
+        return not self.fresh or key in self._written
+
+    def mark_written(self, key: str) -> None:
+        self._written.add(key)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    def ensure_tables(self, spark: SparkSession, marts: bool = False) -> Warehouse:
+        """Create the warehouse's own tables empty where they do not exist yet.
+
+        Readers then always find a table, never a missing folder. Appending an empty frame
+        leaves an existing table's rows as they are, so this is safe on every start. Publish
+        logs are created by the first publish, or here with ``marts``.
+        """
+        for spec in specs.SOURCE_TABLES:
+            empty_frame(spark, spec.raw_schema).withColumn(LOAD_MONTH, F.lit(0)).withColumn(
+                BATCH_PARTITION, F.lit("")
+            ).write.mode("append").partitionBy(LOAD_MONTH, BATCH_PARTITION).parquet(
+                self.path("raw", spec.name)
+            )
+            self.mark_written(self.path("raw", spec.name))
+            quarantine = T.StructType(
+                list(spec.source_schema.fields) + list(QUARANTINE_SCHEMA_EXTRA)
+            )
+            empty_frame(spark, quarantine).withColumn(BATCH_PARTITION, F.lit("")).write.mode(
+                "append"
+            ).partitionBy(BATCH_PARTITION).parquet(self.path("quarantine", spec.name))
+            self.mark_written(self.path("quarantine", spec.name))
+        for name, schema in (
+            ("ingest_state", specs.INGEST_STATE_SCHEMA),
+            ("source_row_counts", specs.SOURCE_COUNTS_SCHEMA),
+        ):
+            empty_frame(spark, schema).write.mode("append").parquet(self.path("state", name))
+            self.mark_written(self.path("state", name))
+        for mart in (specs.MART_EVENTS, specs.MART_GAP, specs.MART_INDICATORS) if marts else ():
+            empty_frame(spark, PUBLISH_LOG_SCHEMA).write.mode("append").parquet(
+                self.path("marts", mart, "_published")
+            )
+            self.mark_published(mart)
+        return self
+
     # -- reading -------------------------------------------------------------------------------
     def _read(
         self, spark: SparkSession, name: str, own: str, schema: T.StructType
@@ -91,7 +139,10 @@ class Warehouse:
         frames = []
         if name in self.attached:
             frames.append(read_parquet(spark, self.attached[name], schema))
-        frames.append(read_parquet(spark, own, schema, missing_ok=True))
+        if self.holds(own):
+            frames.append(read_parquet(spark, own, schema, missing_ok=True))
+        if not frames:
+            return empty_frame(spark, schema)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -100,6 +151,13 @@ class Warehouse:
     def raw(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         return self._read(spark, spec.raw_name, self.path("raw", spec.name), spec.raw_schema)
 
+    def appended_raw(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        """Raw rows this warehouse appended itself; attached history is left out."""
+        path = self.path("raw", spec.name)
+        if not self.holds(path):
+            return empty_frame(spark, spec.raw_schema)
+        return read_parquet(spark, path, spec.raw_schema, missing_ok=True)
+
     def ingest_state(self, spark: SparkSession) -> DataFrame:
         return self._read(
             spark, "ingest_state", self.path("state", "ingest_state"), specs.INGEST_STATE_SCHEMA
@@ -115,7 +173,10 @@ class Warehouse:
 
     def quarantine(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         schema = T.StructType(list(spec.source_schema.fields) + list(QUARANTINE_SCHEMA_EXTRA))
-        return read_parquet(spark, self.path("quarantine", spec.name), schema, missing_ok=True)
+        path = self.path("quarantine", spec.name)
+        if not self.holds(path):
+            return empty_frame(spark, schema)
+        return read_parquet(spark, path, schema, missing_ok=True)
 
     # -- appending -------------------------------------------------------------------------------
     def append_raw(self, batch: DataFrame, spec: TableSpec) -> None:
@@ -138,16 +199,19 @@ class Warehouse:
             .partitionBy(LOAD_MONTH, BATCH_PARTITION)
             .parquet(self.path("raw", spec.name))
         )
+        self.mark_written(self.path("raw", spec.name))
 
     def append_state(self, rows: DataFrame) -> None:
         rows.select(*specs.INGEST_STATE_SCHEMA.fieldNames()).coalesce(1).write.mode(
             "append"
         ).parquet(self.path("state", "ingest_state"))
+        self.mark_written(self.path("state", "ingest_state"))
 
     def append_source_counts(self, rows: DataFrame) -> None:
         rows.select(*specs.SOURCE_COUNTS_SCHEMA.fieldNames()).coalesce(1).write.mode(
             "append"
         ).parquet(self.path("state", "source_row_counts"))
+        self.mark_written(self.path("state", "source_row_counts"))
 
     def append_quarantine(self, rejected: DataFrame, spec: TableSpec, batch_id: str) -> None:
         """Store rejected rows in full under the load's batch; a retried load replaces them."""
@@ -161,6 +225,7 @@ class Warehouse:
             .partitionBy(BATCH_PARTITION)
             .parquet(self.path("quarantine", spec.name))
         )
+        self.mark_written(self.path("quarantine", spec.name))
 
     def write_archive(
         self,
@@ -192,9 +257,13 @@ class Warehouse:
 
     # -- marts --------------------------------------------------------------------------------
     def publish_log(self, spark: SparkSession, mart: str) -> DataFrame:
-        return read_parquet(
-            spark, self.path("marts", mart, "_published"), PUBLISH_LOG_SCHEMA, missing_ok=True
-        )
+        path = self.path("marts", mart, "_published")
+        if not self.holds(path):
+            return empty_frame(spark, PUBLISH_LOG_SCHEMA)
+        return read_parquet(spark, path, PUBLISH_LOG_SCHEMA, missing_ok=True)
+
+    def mark_published(self, mart: str) -> None:
+        self.mark_written(self.path("marts", mart, "_published"))
 
     def current_mart_paths(self, spark: SparkSession, mart: str) -> list[str] | None:
         """Folders of the current published version of a mart (None before the first publish)."""

@@ -33,6 +33,8 @@ from supplytrail.plans.publish import partition_folders
 from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse
 
+# Hash buckets of the current-version table; raise it with the data so a bucket stays a
+# comfortable single-task size.
 BUCKETS = 64
 BUCKET = "_bucket"
 MONTH = "_month"
@@ -94,6 +96,13 @@ class GapStore:
         self.spark = spark
         self.root = warehouse.path("streams", name)
 
+    def create(self) -> GapStore:
+        """Create the empty commit log, so the first micro-batch finds it."""
+        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(
+            f"{self.root}/_commits"
+        )
+        return self
+
     def last_commit(self):
         log = read_parquet(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA, missing_ok=True)
         return log.orderBy(F.desc("epoch")).first()
@@ -201,18 +210,26 @@ class GapStore:
 
         version = f"e{epoch:012d}_{uuid.uuid4().hex[:8]}"
         new_totals_path = f"{self.root}/totals/{version}"
-        new_totals.withColumn(MONTH, F.date_format("periodo", "yyyyMM").cast("int")).write.mode(
-            "errorifexists"
-        ).partitionBy(MONTH).parquet(new_totals_path)
+        (
+            new_totals.withColumn(MONTH, F.date_format("periodo", "yyyyMM").cast("int"))
+            .repartition(MONTH)
+            .write.mode("errorifexists")
+            .partitionBy(MONTH)
+            .parquet(new_totals_path)
+        )
         fresh_months = partition_folders(spark, [new_totals_path], MONTH)
         kept_months = {m: p for m, p in month_dirs.items() if m not in months}
 
         stays = old_bucket_rows.join(incoming.select(*key), on=key, how="left_anti")
         new_current = stays.unionByName(winners.drop("_old", "_r"))
         new_current_path = f"{self.root}/current/{version}"
-        new_current.select(*VERSION_SCHEMA.fieldNames(), BUCKET).write.mode(
-            "errorifexists"
-        ).partitionBy(BUCKET).parquet(new_current_path)
+        (
+            new_current.select(*VERSION_SCHEMA.fieldNames(), BUCKET)
+            .repartition(BUCKET)
+            .write.mode("errorifexists")
+            .partitionBy(BUCKET)
+            .parquet(new_current_path)
+        )
         fresh_buckets = partition_folders(spark, [new_current_path], BUCKET)
         kept_buckets = {b: p for b, p in bucket_dirs.items() if b not in touched_buckets}
 
@@ -247,7 +264,7 @@ def start_gap_totals(
     spark: SparkSession, warehouse: Warehouse, versions: DataFrame, name: str
 ) -> StreamingQuery:
     """Start maintaining the gap totals from a stream of raw versions (drains what exists)."""
-    store = GapStore(spark, warehouse, name)
+    store = GapStore(spark, warehouse, name).create()
     checkpoint = warehouse.path("streams", name, "checkpoint")
     return (
         versions.writeStream.foreachBatch(lambda df, epoch: store.apply(df, epoch))

@@ -48,13 +48,15 @@ def source_stream(
 def pinned_watermark(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, name: str) -> datetime:
     """The watermark the stream filters by: taken from the load log at its first start only."""
     path = warehouse.path("streams", name, "start_watermark")
-    stored = read_parquet(spark, path, _PIN_SCHEMA, missing_ok=True).first()
-    if stored is not None:
-        return from_micros(stored["w"])
+    if warehouse.holds(path):
+        stored = read_parquet(spark, path, _PIN_SCHEMA, missing_ok=True).first()
+        if stored is not None:
+            return from_micros(stored["w"])
     wm = watermark_of(spark, warehouse, spec.name)
     spark.createDataFrame([(utc_micros(wm),)], _PIN_SCHEMA).coalesce(1).write.mode(
         "errorifexists"
     ).parquet(path)
+    warehouse.mark_written(path)
     return wm
 
 
@@ -110,4 +112,4 @@ def start_raw_ingest(
 
 def appended_rows(spark: SparkSession, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """Rows this warehouse appended to a raw history (attached history excluded)."""
-    return read_parquet(spark, warehouse.path("raw", spec.name), spec.raw_schema, missing_ok=True)
+    return warehouse.appended_raw(spark, spec)

@@ -177,7 +177,10 @@ def test_backfill_resumes_after_stop(spark, scratch):
     # One change exactly at midnight on the first of a month belongs to the previous window.
     rows.append(_row(40, "ITM-1", date(2026, 3, 1), 1, datetime(2026, 3, 1, tzinfo=UTC)))
     src = source_rows(spark, spec, rows)
-    ids = lambda table, at: f"{table}-{at:%Y%m%d%H%M%S}"
+
+    def ids(table, at):
+        return f"{table}-{at:%Y%m%d%H%M%S}"
+
     stopped = src.where(F.col("updated_at") <= F.lit(datetime(2026, 3, 1, tzinfo=UTC)))
     L.history_backfill(spark, wh, stopped, spec, RUN1, ids)
     L.history_backfill(spark, wh, src, spec, RUN1, ids)

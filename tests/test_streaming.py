@@ -34,7 +34,10 @@ def test_raw_ingest_exactly_once_across_restarts(spark, scratch):
     ]
     for n, part in enumerate(parts[:2]):
         source_rows(spark, spec, part).coalesce(1).write.parquet(f"{folder}/part{n}")
-    stream = lambda: RI.source_stream(spark, folder + "/*", "*.parquet", spec)
+
+    def stream():
+        return RI.source_stream(spark, folder + "/*", "*.parquet", spec)
+
     RI.start_raw_ingest(spark, wh, stream(), spec, "ingest").awaitTermination()
     # The stream stops; more files arrive; it restarts from its checkpoint.
     source_rows(spark, spec, parts[2] + [_src(6, T + timedelta(hours=4))]).coalesce(1).write.parquet(
