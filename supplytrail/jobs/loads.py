@@ -139,3 +139,106 @@ def refresh_warehouse(
         "severity",
         F.col("marts_published"),
     )
+
+
+def _valid(where: str = "true") -> str:
+    return (
+        "id IS NOT NULL AND insumo_codigo IS NOT NULL AND fecha IS NOT NULL "
+        f"AND cantidad IS NOT NULL AND updated_at IS NOT NULL AND ({where})"
+    )
+
+
+def _wm(table: str) -> str:
+    return (
+        f"coalesce((SELECT arg_max(watermark, (last_ingested_at, watermark)) FROM ingest_state "
+        f"WHERE table_name = '{table}'), TIMESTAMPTZ '1970-01-01 00:00:00+00')"
+    )
+
+
+def _as_raw(table: str, where: str, batch_id: str) -> str:
+    spec = specs.TABLES_BY_NAME[table]
+    own = ", ".join(spec.own_columns)
+    return (
+        f"SELECT id, insumo_codigo, insumo_nombre, fecha, CAST(cantidad AS DOUBLE) AS cantidad, "
+        f"unidad, {own}, updated_at, TIMESTAMPTZ '2027-01-01 06:00:00+00' AS _ingested_at, "
+        f"'{batch_id}' AS _batch_id FROM {table} WHERE {_valid(where)}"
+    )
+
+
+_COMPRAS_BATCH = batch_id_for("compras", SNAPSHOT_TIME)
+
+INCREMENTAL_LOAD_SQL = _as_raw("compras", f"updated_at > {_wm('compras')}", _COMPRAS_BATCH)
+FULL_SNAPSHOT_LOAD_SQL = _as_raw("compras", "true", _COMPRAS_BATCH)
+
+HASH_CHANGE_CAPTURE_SQL = f"""WITH cur AS (
+    SELECT * FROM raw_compras QUALIFY row_number() OVER
+        (PARTITION BY id ORDER BY updated_at DESC, _ingested_at DESC) = 1
+), src AS ({_as_raw("compras", "true", _COMPRAS_BATCH)})
+SELECT src.*, CASE WHEN cur.id IS NULL THEN 'new' ELSE 'changed' END AS change_kind
+FROM src LEFT JOIN cur ON src.id = cur.id
+WHERE cur.id IS NULL
+   OR src.insumo_codigo IS DISTINCT FROM cur.insumo_codigo
+   OR src.insumo_nombre IS DISTINCT FROM cur.insumo_nombre
+   OR src.fecha IS DISTINCT FROM cur.fecha
+   OR src.cantidad IS DISTINCT FROM cur.cantidad
+   OR src.unidad IS DISTINCT FROM cur.unidad
+   OR src.proveedor IS DISTINCT FROM cur.proveedor
+   OR src.nro_comprobante IS DISTINCT FROM cur.nro_comprobante"""
+
+LOAD_RESTART_AFTER_STOP_SQL = f"""WITH h AS (
+    SELECT id, updated_at, insumo_codigo, fecha, cantidad, _ingested_at FROM raw_compras
+    UNION ALL
+    SELECT id, updated_at, insumo_codigo, fecha, CAST(cantidad AS DOUBLE),
+        TIMESTAMPTZ '2027-01-01 06:00:00+00'
+    FROM compras WHERE {_valid(f"updated_at > {_wm('compras')}")}
+)
+SELECT id, updated_at, insumo_codigo, fecha, cantidad FROM h
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, _ingested_at DESC) = 1"""
+
+ARCHIVE_EXPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS table_name, _batch_id AS batch_id, min(_ingested_at) AS ingested_at,
+    'source/{t.name}/' || strftime(timezone('UTC', min(_ingested_at)), '%Y/%m/%Y-%m-%d') || '_'
+        || _batch_id AS path,
+    count(*) AS rows
+FROM {t.raw_name} GROUP BY _batch_id"""
+    for t in specs.SOURCE_TABLES
+)
+
+
+def _refresh_sql() -> str:
+    parts = []
+    for t in specs.SOURCE_TABLES:
+        batch = batch_id_for(t.name, SNAPSHOT_TIME)
+        parts.append(
+            f"""SELECT '{t.name}' AS table_name, w0,
+    (SELECT count(*) FROM {t.name} WHERE {_valid("updated_at > w0")}) AS rows_loaded,
+    greatest(w0, coalesce((SELECT max(updated_at) FROM {t.name} WHERE {_valid("updated_at > w0")}),
+        w0)) AS watermark,
+    (SELECT count(DISTINCT id) FROM (
+        SELECT id FROM {t.raw_name} UNION ALL
+        SELECT id FROM {t.name} WHERE {_valid("updated_at > w0")})) AS raw_distinct_ids,
+    '{batch}' AS batch
+FROM (SELECT {_wm(t.name)} AS w0)"""
+        )
+    union = " UNION ALL ".join(parts)
+    counts = " UNION ALL ".join(
+        f"SELECT '{t.name}' AS table_name, updated_at FROM {t.name}" for t in specs.SOURCE_TABLES
+    )
+    return f"""WITH r AS ({union}), s AS ({counts}),
+c AS (
+    SELECT r.table_name, r.rows_loaded, r.watermark,
+        (SELECT count(*) FROM s WHERE s.table_name = r.table_name AND s.updated_at <= r.watermark)
+            AS source_rows,
+        r.raw_distinct_ids
+    FROM r
+), v AS (
+    SELECT *, CASE WHEN raw_distinct_ids < source_rows THEN 'ERROR'
+        WHEN raw_distinct_ids > source_rows THEN 'WARN' ELSE 'OK' END AS severity
+    FROM c
+)
+SELECT table_name, rows_loaded, watermark, source_rows, raw_distinct_ids, severity,
+    (SELECT count(*) FROM v WHERE severity = 'ERROR') = 0 AS marts_published
+FROM v"""
+
+
+REFRESH_WAREHOUSE_SQL = _refresh_sql()

@@ -192,3 +192,25 @@ def mart_version_diff(
     old = plan.build_event_chain(spark, plan.as_of(history, previous), SNAPSHOT_TIME)
     new = plan.build_event_chain(spark, history, SNAPSHOT_TIME)
     return diff_versions(old, new, "evento_id", list(specs.EVENT_COLUMNS[1:]))
+
+
+def _version_diff_sql() -> str:
+    old = _events_sql("_ingested_at <= TIMESTAMPTZ '2026-12-01 00:00:00+00'")
+    new = _events_sql()
+    cols = list(specs.EVENT_COLUMNS[1:])
+    differs = ", ".join(
+        f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in cols
+    )
+    return f"""WITH o AS ({old}), n AS ({new}), j AS (
+    SELECT coalesce(o.evento_id, n.evento_id) AS evento_id,
+        o.evento_id IS NULL AS added, n.evento_id IS NULL AS removed,
+        concat_ws(',', {differs}) AS cols
+    FROM o FULL OUTER JOIN n ON o.evento_id = n.evento_id
+)
+SELECT evento_id,
+    CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN added OR removed THEN NULL ELSE cols END AS columns_changed
+FROM j WHERE added OR removed OR cols <> ''"""
+
+
+MART_VERSION_DIFF_SQL = _version_diff_sql()

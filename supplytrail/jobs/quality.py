@@ -127,3 +127,55 @@ def source_counts_snapshot(
     wh = attached_warehouse(spark, tables_dir, "source-counts")
     wh.append_source_counts(snapshot)
     return wh.source_row_counts(spark).where(F.col("captured_at") == ts_lit(captured_at))
+
+
+def _watermark_cte(table: str) -> str:
+    return (
+        f"coalesce((SELECT arg_max(watermark, (last_ingested_at, watermark)) FROM ingest_state "
+        f"WHERE table_name = '{table}'), TIMESTAMPTZ '1970-01-01 00:00:00+00')"
+    )
+
+
+KEY_LEVEL_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS table_name, id, 'missing_in_raw' AS issue, updated_at FROM {t.name}
+WHERE updated_at <= {_watermark_cte(t.name)} AND id NOT IN (SELECT id FROM {t.raw_name})
+UNION ALL
+SELECT '{t.name}', id, 'missing_in_source', max(updated_at) FROM {t.raw_name}
+WHERE id NOT IN (SELECT id FROM {t.name}) GROUP BY id"""
+    for t in specs.SOURCE_TABLES
+)
+
+STALE_UPDATE_CHECK_SQL = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS table_name, s.id, s.updated_at AS source_updated_at,
+    r.raw_updated_at
+FROM {t.name} s JOIN (SELECT id, max(updated_at) AS raw_updated_at FROM {t.raw_name} GROUP BY id) r
+    ON s.id = r.id
+WHERE s.updated_at <= {_watermark_cte(t.name)} AND s.updated_at > r.raw_updated_at"""
+    for t in specs.SOURCE_TABLES
+)
+
+VALIDATE_SOURCE_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t.name}' AS table_name, id, reason, updated_at FROM (
+    SELECT id, updated_at, unnest([
+        CASE WHEN id IS NULL THEN 'null_id' END,
+        CASE WHEN insumo_codigo IS NULL THEN 'null_insumo_codigo' END,
+        CASE WHEN fecha IS NULL THEN 'null_fecha' END,
+        CASE WHEN cantidad IS NULL THEN 'null_cantidad' END,
+        CASE WHEN updated_at IS NULL THEN 'null_updated_at' END,
+        CASE WHEN abs(cantidad) >= 10000000000 THEN 'bad_cantidad' END
+    ]) AS reason FROM {t.name}
+) WHERE reason IS NOT NULL"""
+    for t in specs.SOURCE_TABLES
+)
+
+EXPECT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS expected, "
+    f"count(*) > 0 AS passed FROM {name}"
+    for name, _ in DEFAULT_EXPECTATIONS
+)
+
+SOURCE_COUNTS_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT TIMESTAMPTZ '2027-01-01 06:00:00+00' AS captured_at, '{t.name}' AS table_name, "
+    f"count(*) AS row_count FROM {t.name}"
+    for t in specs.SOURCE_TABLES
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplytrail import specs
 from supplytrail.jobs.common import SNAPSHOT_TIME, raws, tables
+from supplytrail.jobs import marts
 from supplytrail.jobs.marts import DEMO_PEPPER, TRACEABILITY_GAP_SQL, _current, _events_sql
 from supplytrail.operators import approx, fifo
 from supplytrail.operators import reports as R
@@ -363,3 +364,27 @@ def dispensing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gap_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item-months whose gap pattern departs from the item's usual behaviour, scored."""
     return approx.gap_anomalies(_gap(spark, tables_dir))
+
+
+INDICATOR_REPORT_SQL = (
+    f"SELECT indicador, periodo, valor, definicion FROM ({marts.COVERAGE_INDICATORS_SQL})"
+)
+
+
+def _label_sql() -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT insumo_codigo, insumo_nombre, unidad FROM {_current(s.table.raw_name)}"
+        for s in specs.STAGES
+    )
+    return f"""WITH c AS ({rows})
+SELECT nfc_normalize(upper(trim(insumo_codigo))) AS code_key,
+    count(DISTINCT insumo_codigo) AS codes, count(DISTINCT insumo_nombre) AS names,
+    count(DISTINCT unidad) AS units,
+    bool_or(insumo_codigo IN (SELECT codigo FROM insumos)) AS in_catalog,
+    count(*) AS rows
+FROM c GROUP BY 1
+HAVING count(DISTINCT insumo_codigo) > 1 OR count(DISTINCT insumo_nombre) > 1
+    OR count(DISTINCT unidad) > 1 OR NOT bool_or(insumo_codigo IN (SELECT codigo FROM insumos))"""
+
+
+ITEM_LABEL_CONFLICTS_SQL = _label_sql()

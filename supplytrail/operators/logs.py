@@ -44,7 +44,11 @@ def watermark_lookup(spark: SparkSession, state: DataFrame, tables: list[str]) -
 
 
 def watermark_history(state: DataFrame) -> DataFrame:
-    """The load log per table in write order, flagging rewinds and the time between loads."""
+    """The load log per table in write order, flagging rewinds and the time between loads.
+
+    The first row of a table has no previous row, so its previous watermark, rewind flag and
+    hours since the previous load are null.
+    """
     rows = state.dropDuplicates()
     w = Window.partitionBy("table_name").orderBy("last_ingested_at", "watermark", "last_batch_id")
     prev_wm = F.lag("watermark").over(w)
@@ -55,7 +59,7 @@ def watermark_history(state: DataFrame) -> DataFrame:
         "last_batch_id",
         "watermark",
         prev_wm.alias("prev_watermark"),
-        F.coalesce(F.col("watermark") < prev_wm, F.lit(False)).alias("rewind"),
+        (F.col("watermark") < prev_wm).alias("rewind"),
         hours_between(F.col("last_ingested_at"), prev_at).alias("hours_since_prev"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from supplytrail.jobs import history, marts, quality, reports, streams
+from supplytrail.jobs import history, loads, marts, quality, reports, streams
 
 CASES = {
     "build_event_chain": (marts.build_event_chain, marts.EVENT_CHAIN_SQL),
@@ -43,6 +43,30 @@ CASES = {
     "reconcile_source_raw": (quality.reconcile_source_raw, quality.RECONCILE_SOURCE_RAW_SQL),
     "quality_gate": (quality.quality_gate, quality.QUALITY_GATE_SQL),
     "stream_gap_totals": (streams.stream_gap_totals, marts.GAP_ROWS_SQL),
+    "mart_version_diff": (marts.mart_version_diff, marts.MART_VERSION_DIFF_SQL),
+    "indicator_report": (reports.indicator_report, reports.INDICATOR_REPORT_SQL),
+    "item_label_conflicts": (reports.item_label_conflicts, reports.ITEM_LABEL_CONFLICTS_SQL),
+    "change_log": (history.change_log, history.CHANGE_LOG_SQL),
+    "merge_current_state": (history.merge_current_state, history.MERGE_CURRENT_STATE_SQL),
+    "watermark_history": (history.watermark_history, history.WATERMARK_HISTORY_SQL),
+    "source_growth": (history.source_growth, history.SOURCE_GROWTH_SQL),
+    "load_latency": (history.load_latency, history.LOAD_LATENCY_SQL),
+    "replayed_rows_report": (history.replayed_rows_report, history.REPLAYED_ROWS_REPORT_SQL),
+    "batch_audit": (history.batch_audit, history.BATCH_AUDIT_SQL),
+    "key_level_reconciliation": (
+        quality.key_level_reconciliation,
+        quality.KEY_LEVEL_RECONCILIATION_SQL,
+    ),
+    "stale_update_check": (quality.stale_update_check, quality.STALE_UPDATE_CHECK_SQL),
+    "validate_source_rows": (quality.validate_source_rows, quality.VALIDATE_SOURCE_ROWS_SQL),
+    "expect_counts": (quality.expect_counts, quality.EXPECT_COUNTS_SQL),
+    "source_counts_snapshot": (quality.source_counts_snapshot, quality.SOURCE_COUNTS_SNAPSHOT_SQL),
+    "incremental_load": (loads.incremental_load, loads.INCREMENTAL_LOAD_SQL),
+    "full_snapshot_load": (loads.full_snapshot_load, loads.FULL_SNAPSHOT_LOAD_SQL),
+    "hash_change_capture": (loads.hash_change_capture, loads.HASH_CHANGE_CAPTURE_SQL),
+    "load_restart_after_stop": (loads.load_restart_after_stop, loads.LOAD_RESTART_AFTER_STOP_SQL),
+    "archive_export": (loads.archive_export, loads.ARCHIVE_EXPORT_SQL),
+    "refresh_warehouse": (loads.refresh_warehouse, loads.REFRESH_WAREHOUSE_SQL),
 }
 
 
