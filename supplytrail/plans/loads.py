@@ -25,8 +25,8 @@ from supplytrail import specs
 from supplytrail.functions.columns import utc_date
 from supplytrail.operators.logs import current_watermarks
 from supplytrail.operators.quality import rejected_rows, valid_rows
-from supplytrail.operators.versions import latest_version, merge_winners
-from supplytrail.plans.publish import publish_mart
+from supplytrail.operators.versions import latest_version
+from supplytrail.plans.current_state import CurrentStateStore
 from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit
 from supplytrail.specs import TableSpec
@@ -334,25 +334,15 @@ def merge_batches_in_order(
 ) -> DataFrame:
     """Keep a current-state table by upserting the raw batches in load order.
 
-    Batches are merged one load month at a time: each round unions the stored table with the
-    month's batches, keeps the winning row per id and stores the result as a new version. The
-    rule is idempotent, so merging a batch twice or out of order changes nothing.
+    Batches are merged one load month at a time into a hash-bucketed current-state table; each
+    round rewrites only the buckets its ids fall in. The rule is idempotent, so merging a batch
+    twice or out of order changes nothing.
     """
-    months = [
-        r["m"]
-        for r in raw.select(
-            F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM").cast("int").alias("m")
-        )
-        .distinct()
-        .orderBy("m")
-        .collect()
-    ]
-    schema = spec.raw_schema
-    current = spark.createDataFrame([], schema)
-    for m in months:
-        batch = raw.where(
-            F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM").cast("int") == F.lit(m)
-        )
-        publish_mart(spark, warehouse, name, merge_winners(current, batch), (specs.KEY,))
-        current = warehouse.read_mart(spark, name, schema)
-    return warehouse.read_mart(spark, name, schema)
+    load_month = F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM").cast("int")
+    months = [r["m"] for r in raw.select(load_month.alias("m")).distinct().orderBy("m").collect()]
+    store = CurrentStateStore(
+        spark, warehouse.path("current", name), spec.raw_schema, [specs.KEY]
+    ).create()
+    for sequence, m in enumerate(months, start=1):
+        store.upsert(raw.where(load_month == F.lit(m)), sequence)
+    return store.read()

@@ -4,7 +4,7 @@ Versions arrive in any order. A version counts only while it is its id's current
 newer one arrives, the older one's contribution is withdrawn, even if the update moved the row
 to another item or month. Two stored tables make this incremental:
 
-* ``current``: the current version per (stage, id), partitioned by a hash bucket of the id, so a
+* ``current``: the current version per (stage, id) in a hash-bucketed current-state table, so a
   micro-batch reads and rewrites only the buckets its ids fall in;
 * ``totals``: per (item, month) the exact quantity of each stage, the event count and the count
   of events per item name (so the smallest name survives withdrawals), partitioned by month, so
@@ -21,7 +21,7 @@ import uuid
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplytrail import specs
 from supplytrail.functions.columns import EXACT, exact, month_start
 from supplytrail.operators.gap import classify_gap
+from supplytrail.plans.current_state import CurrentStateStore
 from supplytrail.plans.publish import partition_folders
 from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse
@@ -36,7 +37,6 @@ from supplytrail.sources.warehouse import Warehouse
 # Hash buckets of the current-version table; raise it with the data so a bucket stays a
 # comfortable single-task size.
 BUCKETS = 64
-BUCKET = "_bucket"
 MONTH = "_month"
 STAGE_QTY = specs.GAP.quantity_columns
 
@@ -95,6 +95,9 @@ class GapStore:
     def __init__(self, spark: SparkSession, warehouse: Warehouse, name: str):
         self.spark = spark
         self.root = warehouse.path("streams", name)
+        self.current = CurrentStateStore(
+            spark, f"{self.root}/current", VERSION_SCHEMA, ["stage", "id"], BUCKETS
+        )
 
     def create(self) -> GapStore:
         """Create the empty commit log, so the first micro-batch finds it."""
@@ -123,42 +126,17 @@ class GapStore:
         cur_paths = [] if last is None else list(last["current_paths"])
         tot_paths = [] if last is None else list(last["totals_paths"])
         spark = self.spark
-        key = ["stage", "id"]
-        bucket = F.pmod(F.xxhash64("stage", "id"), F.lit(BUCKETS)).cast("int")
-
-        newest = Window.partitionBy(*key).orderBy(F.desc("updated_at"), F.desc("_ingested_at"))
-        incoming = (
-            batch.withColumn("_r", F.row_number().over(newest))
-            .where("_r = 1")
-            .drop("_r")
-            .withColumn(BUCKET, bucket)
-            .persist()
-        )
-        touched_buckets = {r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()}
-        if not touched_buckets:
-            incoming.unpersist()
-            return
-        bucket_dirs = partition_folders(spark, cur_paths, BUCKET)
-        old_bucket_rows = self._read(
-            [p for b, p in bucket_dirs.items() if b in touched_buckets], VERSION_SCHEMA
-        ).withColumn(BUCKET, bucket)
-        old = old_bucket_rows.join(incoming.select(*key), on=key, how="left_semi")
-        both = old.withColumn("_old", F.lit(True)).unionByName(
-            incoming.withColumn("_old", F.lit(False))
-        )
-        ranked = both.withColumn("_r", F.row_number().over(newest))
-        # A batch version that wins replaces the stored one; a stored one that wins stays.
-        winners = ranked.where("_r = 1")
-        changed_new = winners.where(~F.col("_old"))
-        replaced_old = old.join(changed_new.select(*key), on=key, how="left_semi")
+        version = f"e{epoch:012d}_{uuid.uuid4().hex[:8]}"
+        staged = self.current.stage(batch, cur_paths, version)
 
         def contribution(rows: DataFrame, sign: int) -> DataFrame:
+            zero = F.lit(0).cast(EXACT)
             return rows.select(
                 "insumo_codigo",
                 month_start("fecha").alias("periodo"),
                 "insumo_nombre",
                 *[
-                    (F.when(F.col("stage") == st, exact("cantidad")).otherwise(F.lit(0).cast(EXACT)) * sign)
+                    (F.when(F.col("stage") == st, exact("cantidad")).otherwise(zero) * sign)
                     .cast(EXACT)
                     .alias(col)
                     for st, col in STAGE_QTY.items()
@@ -166,17 +144,24 @@ class GapStore:
                 F.lit(sign).cast("long").alias("events"),
             )
 
-        deltas = contribution(changed_new, 1).unionByName(contribution(replaced_old, -1))
+        deltas = contribution(staged.became_current, 1).unionByName(
+            contribution(staged.replaced, -1)
+        )
         per_name = deltas.groupBy("insumo_codigo", "periodo", "insumo_nombre").agg(
             F.sum("events").alias("_n")
         )
         name_maps = (
             per_name.where(F.col("_n") != 0)
             .groupBy("insumo_codigo", "periodo")
-            .agg(F.map_from_entries(F.collect_list(F.struct("insumo_nombre", "_n"))).alias("_dnames"))
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("insumo_nombre", "_n"))).alias(
+                    "_dnames"
+                )
+            )
         )
         sums = deltas.groupBy("insumo_codigo", "periodo").agg(
-            *[F.sum(c).alias(f"_d_{c}") for c in STAGE_QTY.values()], F.sum("events").alias("_devents")
+            *[F.sum(c).alias(f"_d_{c}") for c in STAGE_QTY.values()],
+            F.sum("events").alias("_devents"),
         )
         delta = sums.join(name_maps, on=["insumo_codigo", "periodo"], how="left").persist()
         months = {
@@ -189,11 +174,13 @@ class GapStore:
         old_totals = self._read([p for m, p in month_dirs.items() if m in months], TOTALS_SCHEMA)
         merged = old_totals.join(delta, on=["insumo_codigo", "periodo"], how="full_outer")
         zero = F.lit(0).cast(EXACT)
+        none = F.create_map().cast("map<string,bigint>")
+        no_events = F.lit(0).cast("long")
         add_names = F.map_filter(
             F.map_zip_with(
-                F.coalesce("names", F.create_map().cast("map<string,bigint>")),
-                F.coalesce("_dnames", F.create_map().cast("map<string,bigint>")),
-                lambda k, a, b: F.coalesce(a, F.lit(0).cast("long")) + F.coalesce(b, F.lit(0).cast("long")),
+                F.coalesce("names", none),
+                F.coalesce("_dnames", none),
+                lambda k, a, b: F.coalesce(a, no_events) + F.coalesce(b, no_events),
             ),
             lambda k, v: v > 0,
         )
@@ -201,14 +188,15 @@ class GapStore:
             "insumo_codigo",
             "periodo",
             *[
-                (F.coalesce(F.col(c), zero) + F.coalesce(F.col(f"_d_{c}"), zero)).cast(EXACT).alias(c)
+                (F.coalesce(F.col(c), zero) + F.coalesce(F.col(f"_d_{c}"), zero))
+                .cast(EXACT)
+                .alias(c)
                 for c in STAGE_QTY.values()
             ],
-            (F.coalesce("events", F.lit(0).cast("long")) + F.coalesce("_devents", F.lit(0).cast("long"))).alias("events"),
+            (F.coalesce("events", no_events) + F.coalesce("_devents", no_events)).alias("events"),
             add_names.alias("names"),
         ).where(F.col("events") > 0)
 
-        version = f"e{epoch:012d}_{uuid.uuid4().hex[:8]}"
         new_totals_path = f"{self.root}/totals/{version}"
         (
             new_totals.withColumn(MONTH, F.date_format("periodo", "yyyyMM").cast("int"))
@@ -219,25 +207,11 @@ class GapStore:
         )
         fresh_months = partition_folders(spark, [new_totals_path], MONTH)
         kept_months = {m: p for m, p in month_dirs.items() if m not in months}
-
-        stays = old_bucket_rows.join(incoming.select(*key), on=key, how="left_anti")
-        new_current = stays.unionByName(winners.drop("_old", "_r"))
-        new_current_path = f"{self.root}/current/{version}"
-        (
-            new_current.select(*VERSION_SCHEMA.fieldNames(), BUCKET)
-            .repartition(BUCKET)
-            .write.mode("errorifexists")
-            .partitionBy(BUCKET)
-            .parquet(new_current_path)
-        )
-        fresh_buckets = partition_folders(spark, [new_current_path], BUCKET)
-        kept_buckets = {b: p for b, p in bucket_dirs.items() if b not in touched_buckets}
-
         commit = spark.createDataFrame(
             [
                 (
                     epoch,
-                    [p for _, p in sorted({**kept_buckets, **fresh_buckets}.items())],
+                    staged.folders,
                     [p for _, p in sorted({**kept_months, **fresh_months}.items())],
                     datetime.now(timezone.utc),
                 )
@@ -245,7 +219,6 @@ class GapStore:
             COMMIT_SCHEMA,
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        incoming.unpersist()
         delta.unpersist()
 
 
