@@ -15,14 +15,17 @@ SOURCE_NAMES = [t.name for t in specs.SOURCE_TABLES]
 LATEST_VERSION_SQL = f"SELECT * FROM {_current('raw_entregas_farmacia')}"
 
 
-def latest_version(spark: SparkSession, tables_dir: str, table: str = "entregas_farmacia") -> DataFrame:
+def latest_version(
+    spark: SparkSession, tables_dir: str, table: str = "entregas_farmacia"
+) -> DataFrame:
     """Current row of every id of one raw history: newest change, then newest load."""
     return V.latest_version(tables(spark, tables_dir).raw(specs.TABLES_BY_NAME[table]))
 
 
 VERSION_HISTORY_SQL = """WITH v AS (
     SELECT id, updated_at, arg_max(cantidad, _ingested_at) AS cantidad,
-        arg_max(fecha, _ingested_at) AS fecha, arg_max(insumo_codigo, _ingested_at) AS insumo_codigo,
+        arg_max(fecha, _ingested_at) AS fecha,
+        arg_max(insumo_codigo, _ingested_at) AS insumo_codigo,
         min(_ingested_at) AS first_ingested_at, count(DISTINCT _batch_id) AS loads
     FROM raw_compras GROUP BY id, updated_at
 )
@@ -102,7 +105,8 @@ def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replayed_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions delivered again by later loads and rows stored twice by one load, per batch."""
-    return logs.replayed_rows_report(raws(spark, tables_dir), tables(spark, tables_dir).ingest_state())
+    state = tables(spark, tables_dir).ingest_state()
+    return logs.replayed_rows_report(raws(spark, tables_dir), state)
 
 
 def batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,6 +114,11 @@ def batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.batch_audit(raws(spark, tables_dir), tables(spark, tables_dir).ingest_state())
 
 
+_RAW_SHARED = (
+    "id, insumo_codigo, insumo_nombre, fecha, cantidad, unidad, updated_at, _ingested_at, _batch_id"
+)
+
+
 def _raw_union(columns: str) -> str:
     return " UNION ALL ".join(
         f"SELECT '{t.name}' AS table_name, {columns} FROM {t.raw_name}" for t in specs.SOURCE_TABLES
@@ -142,7 +151,8 @@ CHANGE_LOG_SQL = """WITH v AS (
 )
 SELECT id, updated_at, column_name, old_value, new_value FROM (
     SELECT id, updated_at, 'insumo_codigo' AS column_name, p_insumo_codigo AS old_value,
-        insumo_codigo AS new_value, insumo_codigo IS DISTINCT FROM p_insumo_codigo AS d FROM t WHERE n > 1
+        insumo_codigo AS new_value, insumo_codigo IS DISTINCT FROM p_insumo_codigo AS d
+        FROM t WHERE n > 1
     UNION ALL SELECT id, updated_at, 'insumo_nombre', p_insumo_nombre, insumo_nombre,
         insumo_nombre IS DISTINCT FROM p_insumo_nombre FROM t WHERE n > 1
     UNION ALL SELECT id, updated_at, 'fecha', p_fecha, fecha, fecha IS DISTINCT FROM p_fecha
@@ -167,8 +177,11 @@ SELECT table_name, last_ingested_at, last_batch_id, watermark,
         AS hours_since_prev
 FROM s WINDOW w AS (PARTITION BY table_name ORDER BY last_ingested_at, watermark, last_batch_id)"""
 
-SOURCE_GROWTH_SQL = """WITH r AS (SELECT DISTINCT table_name, captured_at, row_count FROM source_row_counts),
-c AS (SELECT table_name, captured_at, max(row_count) AS cnt FROM r GROUP BY table_name, captured_at),
+SOURCE_GROWTH_SQL = """WITH r AS (
+    SELECT DISTINCT table_name, captured_at, row_count FROM source_row_counts
+), c AS (
+    SELECT table_name, captured_at, max(row_count) AS cnt FROM r GROUP BY table_name, captured_at
+),
 p AS (
     SELECT table_name, captured_at,
         lag(cnt) OVER (PARTITION BY table_name ORDER BY captured_at) AS prev_count
@@ -179,7 +192,7 @@ SELECT r.table_name, r.captured_at, r.row_count, p.prev_count,
 FROM r JOIN p USING (table_name, captured_at)"""
 
 LOAD_LATENCY_SQL = f"""WITH r AS (
-    SELECT DISTINCT * FROM ({_raw_union("id, insumo_codigo, insumo_nombre, fecha, cantidad, unidad, updated_at, _ingested_at, _batch_id")})
+    SELECT DISTINCT * FROM ({_raw_union(_RAW_SHARED)})
 ), h AS (
     SELECT table_name, _batch_id AS batch_id,
         (epoch_us(_ingested_at) - epoch_us(updated_at)) / 3600000000.0 AS hours
@@ -203,7 +216,8 @@ SELECT b.*, EXISTS (
 FROM b"""
 
 BATCH_AUDIT_SQL = f"""WITH r AS (
-    SELECT table_name, _batch_id AS batch_id, count(*) AS raw_rows, max(updated_at) AS max_updated_at
+    SELECT table_name, _batch_id AS batch_id, count(*) AS raw_rows,
+        max(updated_at) AS max_updated_at
     FROM ({_raw_union("updated_at, _batch_id")}) GROUP BY ALL
 ), l AS (
     SELECT table_name, last_batch_id AS batch_id, sum(rows_inserted) AS logged_rows,

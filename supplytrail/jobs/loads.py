@@ -25,7 +25,7 @@ from supplytrail.plans import archive as A
 from supplytrail.plans import loads as L
 from supplytrail.plans.refresh import RunOptions
 from supplytrail.plans.refresh import refresh_warehouse as run_refresh
-from supplytrail.sources.tables import empty_frame, read_parquet
+from supplytrail.sources.tables import empty_frame, read_parquet, source_scan
 
 
 def _written(spark: SparkSession, result: L.LoadResult, spec: specs.TableSpec) -> DataFrame:
@@ -45,7 +45,7 @@ def incremental_load(
     spec = specs.TABLES_BY_NAME[table]
     wh = attached_warehouse(spark, tables_dir, f"load-{table}")
     bid = batch_id or batch_id_for(table, at)
-    result = L.incremental_load(spark, wh, tables(spark, tables_dir).source(spec), spec, at, bid)
+    result = L.incremental_load(spark, wh, source_scan(spark, tables_dir, spec), spec, at, bid)
     return _written(spark, result, spec)
 
 
@@ -60,7 +60,7 @@ def full_snapshot_load(
     spec = specs.TABLES_BY_NAME[table]
     wh = attached_warehouse(spark, tables_dir, f"snapshot-{table}")
     bid = batch_id or batch_id_for(table, at)
-    result = L.full_snapshot_load(spark, wh, tables(spark, tables_dir).source(spec), spec, at, bid)
+    result = L.full_snapshot_load(spark, wh, source_scan(spark, tables_dir, spec), spec, at, bid)
     return _written(spark, result, spec)
 
 
@@ -75,17 +75,20 @@ def hash_change_capture(
     spec = specs.TABLES_BY_NAME[table]
     wh = attached_warehouse(spark, tables_dir, f"capture-{table}")
     bid = batch_id or batch_id_for(table, at)
-    return L.hash_change_capture(spark, wh, tables(spark, tables_dir).source(spec), spec, at, bid)
+    return L.hash_change_capture(spark, wh, source_scan(spark, tables_dir, spec), spec, at, bid)
 
 
 def history_backfill(
-    spark: SparkSession, tables_dir: str, table: str = "compras", first_load: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = "compras",
+    first_load: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Load a table's whole history into an empty warehouse in monthly windows; returns raw."""
     spec = specs.TABLES_BY_NAME[table]
     wh = empty_warehouse(spark, f"backfill-{table}")
     L.history_backfill(
-        spark, wh, tables(spark, tables_dir).source(spec), spec, first_load, batch_id_for
+        spark, wh, source_scan(spark, tables_dir, spec), spec, first_load, batch_id_for
     )
     return wh.raw(spark, spec)
 
@@ -101,7 +104,7 @@ def load_restart_after_stop(
     spec = specs.TABLES_BY_NAME[table]
     wh = attached_warehouse(spark, tables_dir, f"restart-{table}")
     bid = batch_id or batch_id_for(table, at)
-    L.incremental_load(spark, wh, tables(spark, tables_dir).source(spec), spec, at, bid)
+    L.incremental_load(spark, wh, source_scan(spark, tables_dir, spec), spec, at, bid)
     return latest_version(wh.raw(spark, spec)).select(
         specs.KEY, specs.CURSOR, "insumo_codigo", "fecha", "cantidad"
     )

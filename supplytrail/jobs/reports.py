@@ -195,9 +195,9 @@ def gap_rollup_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.gap_rollup_by_family(_gap(spark, tables_dir), tables(spark, tables_dir).catalog())
 
 
+_REASON_COUNTS = ", ".join(f"count(*) FILTER (WHERE motivo = '{r}') AS {r}" for r in specs.REASONS)
 MONTHLY_REASON_PIVOT_SQL = f"""WITH {_GAP}
-SELECT periodo, {", ".join(f"count(*) FILTER (WHERE motivo = '{r}') AS {r}" for r in specs.REASONS)},
-    count(*) AS items
+SELECT periodo, {_REASON_COUNTS}, count(*) AS items
 FROM gap GROUP BY periodo"""
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplytrail.functions.columns import exact, exact_sum, is_blank, month_start
+from supplytrail.functions.columns import exact, is_blank, month_start
 from supplytrail.operators.reports import month_index
 
 # Relative standard deviation of the distinct-count sketches; 0.5% keeps the estimate well within
@@ -148,7 +148,9 @@ def gap_anomalies(gap: DataFrame, threshold: float = 3.0) -> DataFrame:
         sd = F.stddev_pop(c).over(item)
         return F.when(sd > 0, (F.col(c) - F.avg(c).over(item)) / sd).otherwise(F.lit(0.0))
 
-    scored = rows.select("*", z("ratio_hc").alias("z_hc"), z("ratio_facturacion").alias("z_facturacion"))
+    scored = rows.select(
+        "*", z("ratio_hc").alias("z_hc"), z("ratio_facturacion").alias("z_facturacion")
+    )
     score = F.greatest(F.abs("z_hc"), F.abs("z_facturacion"))
     return scored.select(
         "*", score.alias("score"), (score >= F.lit(threshold)).alias("flagged")

@@ -12,8 +12,12 @@ def diff_versions(old: DataFrame, new: DataFrame, key: str, columns: list[str])
     Null equals null. ``columns_changed`` lists the differing columns comma-separated in the
     given order, and is null unless the key is in both versions. One full outer join on the key.
     """
-    a = old.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns], F.lit(True).alias("_in_old"))
-    b = new.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_in_new"))
+    a = old.select(
+        key, *[F.col(c).alias(f"_old_{c}") for c in columns], F.lit(True).alias("_in_old")
+    )
+    b = new.select(
+        key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_in_new")
+    )
     joined = a.join(b, on=key, how="full_outer")
     differing = [
         F.when(~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")), F.lit(c)) for c in columns

@@ -65,7 +65,12 @@ def fifo_lots(purchases: DataFrame, dispensings: DataFrame) -> DataFrame:
     """
     lots, _ = running_totals(purchases.select(TIE, ITEM, DAY, "cantidad"))
     lots = lots.select(
-        TIE, ITEM, DAY, "cantidad", F.col("_cum").alias("_end"), (F.col("_cum") - F.col("_q")).alias("_start")
+        TIE,
+        ITEM,
+        DAY,
+        "cantidad",
+        F.col("_cum").alias("_end"),
+        (F.col("_cum") - F.col("_q")).alias("_start"),
     )
 
     _, days = running_totals(dispensings.select(TIE, ITEM, DAY, "cantidad"))

@@ -42,7 +42,9 @@ def checked_pepper(pepper: str | None) -> str:
     return value
 
 
-def conform_stage(current: DataFrame, stage: StageSpec, patient: Column | None = None) -> DataFrame:
+def conform_stage(
+    current: DataFrame, stage: StageSpec, patient: Column | None = None
+) -> DataFrame:
     """Map the current rows of one source table to the shared event shape.
 
     ``patient`` replaces the patient reference of the stage that carries one (the hashed form when
@@ -124,7 +126,7 @@ def stage_quantities(current_by_stage: dict[str, DataFrame]) -> DataFrame:
 
 
 def stage_totals(events: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
-    """Per item and month: one exact conditional sum per stage (0 when absent) and the smallest name.
+    """Per item and month: an exact conditional sum per stage (0 when absent), smallest name.
 
     Input rows carry ``insumo_codigo, periodo, insumo_nombre, stage, _qty``. Codes group exactly as
     stored and names compare by code point, so the result repeats run after run.
@@ -139,13 +141,28 @@ def stage_totals(events: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
     )
 
 
-def classify_gap(totals: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
-    """Signed stage differences and the reason the trail breaks; the first rule that holds wins."""
+def stage_deltas(totals: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
+    """Signed differences between stages: purchased - dispensed, dispensed - charted and
+    dispensed - billed, computed on the exact sums."""
     q = gap.quantity_columns
     bought, given = F.col(q[gap.purchased]), F.col(q[gap.dispensed])
     charted, billed = F.col(q[gap.charted]), F.col(q[gap.billed])
+    return totals.withColumns(
+        {
+            "delta_compra_entrega": bought - given,
+            "delta_entrega_hc": given - charted,
+            "delta_entrega_facturacion": given - billed,
+        }
+    )
+
+
+def gap_reason(gap: GapSpec = specs.GAP) -> Column:
+    """The reason a trail breaks; the first rule that holds wins. Purchases play no part."""
+    q = gap.quantity_columns
+    given = F.col(q[gap.dispensed])
+    charted, billed = F.col(q[gap.charted]), F.col(q[gap.billed])
     tol = F.lit(gap.tolerance)
-    motivo = (
+    return (
         F.when(given == 0, "sin_entrega")
         .when((charted == 0) & (billed == 0), "no_registrado_hc_ni_facturacion")
         .when(charted == 0, "no_registrado_hc")
@@ -153,36 +170,42 @@ def classify_gap(totals: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
         .when((F.abs(charted - given) > tol) | (F.abs(billed - given) > tol), "discrepancia")
         .otherwise("completo")
     )
-    return totals.select(
+
+
+def classify_gap(totals: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
+    """Stage differences and reason per item and month, as doubles in the mart's column order."""
+    quantities = list(gap.quantity_columns.values())
+    deltas = ["delta_compra_entrega", "delta_entrega_hc", "delta_entrega_facturacion"]
+    return stage_deltas(totals, gap).select(
         "insumo_codigo",
         "insumo_nombre",
         "periodo",
-        *[F.col(c).cast("double").alias(c) for c in q.values()],
-        (bought - given).cast("double").alias("delta_compra_entrega"),
-        (given - charted).cast("double").alias("delta_entrega_hc"),
-        (given - billed).cast("double").alias("delta_entrega_facturacion"),
-        motivo.alias("motivo"),
+        *[F.col(c).cast("double").alias(c) for c in quantities + deltas],
+        gap_reason(gap).alias("motivo"),
     )
 
 
-def traceability_gap(current_by_stage: dict[str, DataFrame], gap: GapSpec = specs.GAP) -> DataFrame:
+def traceability_gap(
+    current_by_stage: dict[str, DataFrame], gap: GapSpec = specs.GAP
+) -> DataFrame:
     """The gap mart without build time: quantities, differences and reason per item and month."""
     return classify_gap(stage_totals(stage_quantities(current_by_stage), gap), gap)
 
 
-def coverage_indicators(
-    gap_rows: DataFrame, indicators: tuple[IndicatorSpec, ...] = specs.INDICATORS
+def period_totals(gap_rows: DataFrame, measures: list[str]) -> DataFrame:
+    """Per month, the exact sum of each measure over all items (units are mixed)."""
+    return gap_rows.groupBy("periodo").agg(
+        *[F.sum(exact(m)).cast("double").alias(m) for m in measures]
+    )
+
+
+def stack_indicators(
+    totals: DataFrame, indicators: tuple[IndicatorSpec, ...] = specs.INDICATORS
 ) -> DataFrame:
-    """Monthly ratio indicators in long form, with numerator, denominator and definition.
+    """Indicators in long form from one row of totals per month, unpivoted with ``inline``.
 
-    The gap mart is scanned once: every measure is summed in one grouped aggregation and the
-    indicators are then unpivoted with ``inline``. Ratios are of sums, not capped, and 0 when the
-    denominator is 0.
+    Ratios are of sums, not capped, and 0 when the denominator is 0.
     """
-    measures = sorted({m for i in indicators for m in (i.numerator, i.denominator)})
-    totals = gap_rows.groupBy("periodo").agg(
-        *[F.sum(exact(m)).cast("double").alias(m) for m in measures]
-    )
     rows = F.array(
         *[
             F.struct(
@@ -202,3 +225,15 @@ def coverage_indicators(
         safe_ratio("numerador", "denominador").alias("valor"),
         "definicion",
     )
+
+
+def coverage_indicators(
+    gap_rows: DataFrame, indicators: tuple[IndicatorSpec, ...] = specs.INDICATORS
+) -> DataFrame:
+    """Monthly ratio indicators with numerator, denominator and definition.
+
+    The gap mart is scanned once: every measure is summed in one grouped aggregation and the
+    indicators are then unpivoted.
+    """
+    measures = sorted({m for i in indicators for m in (i.numerator, i.denominator)})
+    return stack_indicators(period_totals(gap_rows, measures), indicators)

@@ -160,7 +160,7 @@ def replayed_rows_report(raws: dict[str, DataFrame], state: DataFrame) -> DataFr
 
 
 def batch_audit(raws: dict[str, DataFrame], state: DataFrame) -> DataFrame:
-    """Each load-log row against the raw rows of its batch, plus batches stored without a log row."""
+    """Each load-log row against the raw rows of its batch, and batches stored without one."""
     frames = [
         raw.groupBy(F.col(specs.BATCH_ID).alias("batch_id")).agg(
             F.count(F.lit(1)).alias("raw_rows"), F.max(specs.CURSOR).alias("max_updated_at")

@@ -63,6 +63,18 @@ def validate_source_rows(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def count_to_watermark(source: DataFrame, watermark: datetime) -> DataFrame:
+    """One row: source rows changed at or below the watermark (null cursors not counted)."""
+    return source.agg(
+        F.count_if(F.col(specs.CURSOR) <= ts_lit(watermark)).alias("source_rows")
+    )
+
+
+def distinct_keys(raw: DataFrame, key: str = specs.KEY) -> DataFrame:
+    """One row: the exact number of distinct ids across all versions and loads."""
+    return raw.agg(F.count_distinct(key).alias("raw_distinct_ids"))
+
+
 def reconcile(
     table: str, source: DataFrame, raw: DataFrame, watermark: datetime
 ) -> DataFrame:
@@ -75,12 +87,10 @@ def reconcile(
     """
     wm = ts_lit(watermark)
     none = F.lit(None).cast("bigint")
-    src = source.agg(F.count_if(F.col(specs.CURSOR) <= wm).alias("source_rows")).select(
+    src = count_to_watermark(source, watermark).select(
         "source_rows", none.alias("raw_distinct_ids")
     )
-    ids = raw.agg(F.count_distinct(specs.KEY).alias("raw_distinct_ids")).select(
-        none.alias("source_rows"), "raw_distinct_ids"
-    )
+    ids = distinct_keys(raw).select(none.alias("source_rows"), "raw_distinct_ids")
     both = src.unionByName(ids).agg(
         F.max("source_rows").alias("source_rows"),
         F.max("raw_distinct_ids").alias("raw_distinct_ids"),

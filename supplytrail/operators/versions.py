@@ -92,7 +92,9 @@ def change_log(raw: DataFrame, tracked: list[str], key: str = specs.KEY) -> Data
     """
     v = versions(raw, tracked, key)
     w = Window.partitionBy(key).orderBy(specs.CURSOR)
-    kinds = {c: ("date" if c == "fecha" else "quantity" if c == "cantidad" else "text") for c in tracked}
+    kinds = {
+        c: ("date" if c == "fecha" else "quantity" if c == "cantidad" else "text") for c in tracked
+    }
     prev = v.select(
         key,
         specs.CURSOR,

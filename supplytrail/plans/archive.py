@@ -52,7 +52,8 @@ def export_archive(
     def copy(row) -> tuple:
         at = from_micros(row["at"])
         relative = archive_dir(spec.name, row["batch_id"], at)
-        staged = read_parquet(spark, f"{staging}/{BATCH_PARTITION}={row['batch_id']}", spec.raw_schema)
+        folder = f"{staging}/{BATCH_PARTITION}={row['batch_id']}"
+        staged = read_parquet(spark, folder, spec.raw_schema)
         (
             staged.sortWithinPartitions(specs.CURSOR, specs.KEY)
             .write.mode("errorifexists")
@@ -64,7 +65,8 @@ def export_archive(
     with ThreadPoolExecutor(max_workers=EXPORT_THREADS) as pool:
         written = list(pool.map(copy, batches))
     return spark.createDataFrame(
-        written, "table_name string, batch_id string, ingested_at timestamp, path string, rows bigint"
+        written,
+        "table_name string, batch_id string, ingested_at timestamp, path string, rows bigint",
     )
 
 
@@ -98,7 +100,11 @@ def archive_audit(archives: dict[str, DataFrame], raws: dict[str, DataFrame]) ->
         .otherwise("ok")
     )
     return joined.select(
-        "table_name", "batch_id", a.alias("archive_rows"), r.alias("raw_rows"), status.alias("status")
+        "table_name",
+        "batch_id",
+        a.alias("archive_rows"),
+        r.alias("raw_rows"),
+        status.alias("status"),
     )
 
 

@@ -83,7 +83,8 @@ class CurrentStateStore:
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.fieldNames())
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows.select(*self.schema.fieldNames())
 
     def read(self) -> DataFrame:
         return self._read(self.folders())
@@ -103,10 +104,10 @@ class CurrentStateStore:
         )
         ids = incoming.select(*self.keys)
         old = stored.join(ids, on=self.keys, how="left_semi")
-        ranked = newest_per_key(
-            old.withColumn("_old", F.lit(True)).unionByName(incoming.withColumn("_old", F.lit(False))),
-            self.keys,
+        both = old.withColumn("_old", F.lit(True)).unionByName(
+            incoming.withColumn("_old", F.lit(False))
         )
+        ranked = newest_per_key(both, self.keys)
         became = ranked.where(~F.col("_old")).drop("_old")
         replaced = old.join(became.select(*self.keys), on=self.keys, how="left_semi")
         rows = stored.join(ids, on=self.keys, how="left_anti").unionByName(

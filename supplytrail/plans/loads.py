@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 
 from supplytrail import specs
 from supplytrail.functions.columns import utc_date
+from supplytrail.operators.ingest import (
+    changed_since,
+    incremental_extract,
+    normalize_types,
+    stamp_lineage,
+    watermark_advance,
+)
 from supplytrail.operators.logs import current_watermarks
 from supplytrail.operators.quality import rejected_rows, valid_rows
 from supplytrail.operators.versions import latest_version
@@ -60,14 +67,7 @@ def watermark_of(spark: SparkSession, warehouse: Warehouse, table: str) -> datet
 
 def to_raw_shape(rows: DataFrame, spec: TableSpec, batch_id: str, at: datetime) -> DataFrame:
     """Source rows in raw form: declared columns, quantity as double, then load time and batch."""
-    cols = [
-        F.col(c).cast("double").alias(c) if c == "cantidad" else F.col(c) for c in spec.columns
-    ]
-    return rows.select(
-        *cols,
-        ts_lit(at).alias(specs.INGESTED_AT),
-        F.lit(batch_id).alias(specs.BATCH_ID),
-    )
+    return stamp_lineage(normalize_types(rows, spec), batch_id, at)
 
 
 @dataclass(frozen=True)
@@ -128,8 +128,8 @@ def commit_batches(
     results, state_rows = [], []
     wm = previous_watermark or EPOCH
     for a in archived:
-        if previous_watermark is not None and a.max_cursor is not None:
-            wm = max(wm, a.max_cursor)
+        if previous_watermark is not None:
+            wm = watermark_advance(wm, a.max_cursor)
         state_rows.append((spec.name, wm, a.batch_id, a.at, a.rows))
         results.append(LoadResult(spec.name, a.rows, a.batch_id, a.path, wm))
     if previous_watermark is not None:
@@ -176,12 +176,12 @@ def incremental_load(
     a plain comparison with a literal, so it reaches the source as a pushed filter.
     """
     wm = watermark_of(spark, warehouse, spec.name)
-    above = F.col(specs.CURSOR) > ts_lit(wm)
-    if upper is not None:
-        above = above & (F.col(specs.CURSOR) <= ts_lit(upper))
-    candidates = source.where(above | F.col(specs.CURSOR).isNull())
-    quarantine_invalid(warehouse, spec, candidates, batch_id, at)
-    batch = to_raw_shape(valid_rows(source.where(above)), spec, batch_id, at)
+    changed = incremental_extract(source, wm, upper)
+    # Rows without a cursor can never be extracted; they are reported with the changed rows,
+    # in the same scan of the source.
+    reported = source.where(changed_since(wm, upper) | F.col(specs.CURSOR).isNull())
+    quarantine_invalid(warehouse, spec, reported, batch_id, at)
+    batch = to_raw_shape(valid_rows(changed), spec, batch_id, at)
     if batch.isEmpty():
         return LoadResult(spec.name, 0, batch_id, None, wm)
     return store_batch(spark, warehouse, spec, batch, batch_id, at, wm)
@@ -306,10 +306,8 @@ def history_backfill(
         i, start = item
         at = first_load + timedelta(seconds=i)
         lower = max(start, watermark)
-        in_window = (F.col(specs.CURSOR) > ts_lit(lower)) & (
-            F.col(specs.CURSOR) <= ts_lit(_next_month(start))
-        )
-        batch = to_raw_shape(valid.where(in_window), spec, batch_id_for(spec.name, at), at)
+        in_window = incremental_extract(valid, lower, _next_month(start))
+        batch = to_raw_shape(in_window, spec, batch_id_for(spec.name, at), at)
         if lower > start and batch.isEmpty():
             return None
         return archive_batch(warehouse, spec, batch, batch_id_for(spec.name, at), at, replace=True)

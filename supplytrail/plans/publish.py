@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from supplytrail import specs
+from supplytrail.operators.ingest import cluster_rows
 from supplytrail.sources.warehouse import MAX_RECORDS_PER_FILE, PUBLISH_LOG_SCHEMA, Warehouse
 
 MONTH_PARTITION = "_month"
@@ -37,7 +38,7 @@ def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: st
             MONTH_PARTITION, F.date_format(F.col(by_month), "yyyyMM").cast("int")
         ).repartition(MONTH_PARTITION)
     if sort_keys:
-        writer_df = writer_df.sortWithinPartitions(*sort_keys)
+        writer_df = cluster_rows(writer_df, sort_keys)
     writer = (
         writer_df.write.mode("errorifexists")
         .option("compression", "zstd")

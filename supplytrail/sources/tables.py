@@ -1,15 +1,18 @@
 """Reading tables with declared schemas.
 
-A *table set* is a folder holding one Parquet file or directory per table, named ``<table>.parquet``:
-the four source snapshots, their ``raw_`` histories, the load log, the source count log and the
-item catalog. Every read declares its schema, so nothing is inferred and a renamed or retyped
-column fails loudly instead of silently changing results.
+A *table set* is a folder holding one Parquet file or directory per table, named
+``<table>.parquet``: the four source snapshots, their ``raw_`` histories, the load log, the
+source count log and the item catalog. Every read declares its schema, so nothing is inferred
+and a renamed or retyped column fails loudly instead of silently changing results.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
@@ -80,3 +83,26 @@ class TableSet:
             if "PATH_NOT_FOUND" in str(exc):
                 return None
             raise
+
+
+# Rows fetched per round trip from a database; keeps executor memory bounded per partition.
+JDBC_FETCH_SIZE = 50_000
+
+
+def source_scan(
+    spark: SparkSession, source: str | Mapping[str, str], spec: TableSpec
+) -> DataFrame:
+    """A source table's declared columns, from a folder of Parquet tables or from a database.
+
+    ``source`` is either a folder holding ``<table>.parquet`` or a mapping of JDBC options (at
+    least ``url``; add ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
+    for a parallel read). Columns are cast to their declared types; a cursor filter applied
+    afterwards reaches the database query as a pushed filter.
+    """
+    if isinstance(source, str):
+        return TableSet(spark, source).source(spec)
+    options = {"dbtable": spec.name, "fetchsize": str(JDBC_FETCH_SIZE), **source}
+    raw = spark.read.format("jdbc").options(**options).load()
+    return raw.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.source_schema.fields]
+    )

@@ -284,6 +284,24 @@ class Warehouse:
             return empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
+    def register_views(self, spark: SparkSession) -> list[str]:
+        """Register the raw histories and the current marts as temporary views for SQL users.
+
+        Views resolve the current mart version when registered; register again after a publish.
+        """
+        names = []
+        for spec in specs.SOURCE_TABLES:
+            self.raw(spark, spec).createOrReplaceTempView(spec.raw_name)
+            names.append(spec.raw_name)
+        for mart, schema in (
+            (specs.MART_EVENTS, specs.EVENT_SCHEMA),
+            (specs.MART_GAP, specs.GAP_SCHEMA),
+            (specs.MART_INDICATORS, specs.INDICATOR_SCHEMA),
+        ):
+            self.read_mart(spark, mart, schema).createOrReplaceTempView(mart)
+            names.append(mart)
+        return names
+
     def new_version(self, mart: str, at: datetime) -> tuple[str, str]:
         version = f"v{utc_micros(at):016d}_{uuid.uuid4().hex[:8]}"
         return version, self.path("marts", mart, version)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrail import specs
+from supplytrail.operators.ingest import changed_since
 from supplytrail.operators.quality import valid_rows
 from supplytrail.plans.loads import (
     archive_batch,
@@ -27,7 +28,7 @@ from supplytrail.plans.loads import (
     watermark_of,
 )
 from supplytrail.sources.tables import read_parquet
-from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit, utc_micros
+from supplytrail.sources.warehouse import Warehouse, from_micros, utc_micros
 from supplytrail.specs import TableSpec
 
 _PIN_SCHEMA = T.StructType([T.StructField("w", T.LongType())])
@@ -45,7 +46,9 @@ def source_stream(
     )
 
 
-def pinned_watermark(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, name: str) -> datetime:
+def pinned_watermark(
+    spark: SparkSession, warehouse: Warehouse, spec: TableSpec, name: str
+) -> datetime:
     """The watermark the stream filters by: taken from the load log at its first start only."""
     path = warehouse.path("streams", name, "start_watermark")
     if warehouse.holds(path):
@@ -70,10 +73,11 @@ def ingest_micro_batch(
     start_watermark: datetime,
 ) -> int:
     """Load one micro-batch of source rows; safe to repeat with the same batch id."""
-    above = F.col(specs.CURSOR) > ts_lit(start_watermark)
+    above = changed_since(start_watermark)
     rows = rows.persist()
     try:
-        quarantine_invalid(warehouse, spec, rows.where(above | F.col(specs.CURSOR).isNull()), batch_id, at)
+        reported = rows.where(above | F.col(specs.CURSOR).isNull())
+        quarantine_invalid(warehouse, spec, reported, batch_id, at)
         batch = to_raw_shape(valid_rows(rows.where(above)), spec, batch_id, at)
         if batch.isEmpty():
             return 0

@@ -85,3 +85,14 @@ def test_pepper_stays_out_of_plans(spark, capsys):
     assert "paciente_ref" in printed or "sha2" in printed
     assert secret not in printed
     assert "HIST-1001" not in {r["paciente_ref"] for r in usage.collect()}
+
+
+def test_analyst_views(spark, scratch):
+    wh = Warehouse(scratch, fresh=True)
+    publish_mart(spark, wh, specs.MART_GAP, plan.build_traceability_gap(_charts(spark), AT))
+    names = wh.register_views(spark)
+    assert specs.MART_GAP in names and "raw_hc_registros" in names
+    got = spark.sql(
+        "SELECT insumo_codigo, motivo, qty_entrega, qty_hc FROM trazabilidad_gap"
+    ).collect()
+    assert [(r["insumo_codigo"], r["motivo"]) for r in got] == [("JER-21G", "sin_entrega")]
