@@ -37,11 +37,19 @@ LOG_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class StagedUpsert:
-    """New bucket folders written aside, and what the upsert changed."""
+    """New bucket folders written aside, and what the upsert changed.
+
+    ``became_current`` and ``replaced`` are served from a cache held until ``release``.
+    """
 
     folders: list[str]
     became_current: DataFrame
     replaced: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,7 +115,8 @@ class CurrentStateStore:
         both = old.withColumn("_old", F.lit(True)).unionByName(
             incoming.withColumn("_old", F.lit(False))
         )
-        ranked = newest_per_key(both, self.keys)
+        # Used by the write below and by the caller's change report: computed once.
+        ranked = newest_per_key(both, self.keys).persist()
         became = ranked.where(~F.col("_old")).drop("_old")
         replaced = old.join(became.select(*self.keys), on=self.keys, how="left_semi")
         rows = stored.join(ids, on=self.keys, how="left_anti").unionByName(
@@ -125,7 +134,7 @@ class CurrentStateStore:
         fresh = partition_folders(self.spark, [target], BUCKET)
         kept = {b: p for b, p in by_bucket.items() if b not in touched}
         merged = [p for _, p in sorted({**kept, **fresh}.items())]
-        return StagedUpsert(merged, became.drop(BUCKET), replaced.drop(BUCKET))
+        return StagedUpsert(merged, became.drop(BUCKET), replaced.drop(BUCKET), (ranked,))
 
     def commit(self, sequence: int, folders: list[str]) -> None:
         row = self.spark.createDataFrame(
@@ -142,4 +151,5 @@ class CurrentStateStore:
             return StagedUpsert(list(last["paths"]), empty, empty)
         staged = self.stage(batch, self.folders(), f"s{sequence:012d}_{uuid.uuid4().hex[:8]}")
         self.commit(sequence, staged.folders)
+        staged.release()
         return staged

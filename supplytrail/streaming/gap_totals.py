@@ -127,6 +127,8 @@ class GapStore:
         tot_paths = [] if last is None else list(last["totals_paths"])
         spark = self.spark
         version = f"e{epoch:012d}_{uuid.uuid4().hex[:8]}"
+        # The micro-batch feeds several steps; read it from the source once.
+        batch = batch.persist()
         staged = self.current.stage(batch, cur_paths, version)
 
         def contribution(rows: DataFrame, sign: int) -> DataFrame:
@@ -220,6 +222,8 @@ class GapStore:
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         delta.unpersist()
+        staged.release()
+        batch.unpersist()
 
 
 def gap_from_totals(totals: DataFrame) -> DataFrame:
