@@ -184,7 +184,9 @@ def incremental_load(
     batch = to_raw_shape(valid_rows(changed), spec, batch_id, at)
     if batch.isEmpty():
         return LoadResult(spec.name, 0, batch_id, None, wm)
-    return store_batch(spark, warehouse, spec, batch, batch_id, at, wm)
+    # A retry under the same batch id rewrites that batch's own archive folder and raw
+    # partition, so a load stopped half-way can be run again as it was.
+    return store_batch(spark, warehouse, spec, batch, batch_id, at, wm, replace_archive=True)
 
 
 def full_snapshot_load(
@@ -203,7 +205,7 @@ def full_snapshot_load(
     batch = to_raw_shape(valid_rows(source), spec, batch_id, at)
     if batch.isEmpty():
         return LoadResult(spec.name, 0, batch_id, None, watermark_of(spark, warehouse, spec.name))
-    return store_batch(spark, warehouse, spec, batch, batch_id, at, EPOCH)
+    return store_batch(spark, warehouse, spec, batch, batch_id, at, EPOCH, replace_archive=True)
 
 
 def changed_rows(source: DataFrame, raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -255,7 +257,9 @@ def hash_change_capture(
     staged.write.mode("errorifexists").option("compression", "zstd").parquet(capture_path)
     kept = spark.read.parquet(capture_path)
     if not kept.isEmpty():
-        store_batch(spark, warehouse, spec, kept.drop("change_kind"), batch_id, at, None)
+        store_batch(
+            spark, warehouse, spec, kept.drop("change_kind"), batch_id, at, None, replace_archive=True
+        )
     return kept
 
 

@@ -206,3 +206,15 @@ def test_hash_capture_and_full_snapshot(spark, scratch):
     again = L.full_snapshot_load(spark, wh, changed, spec, RUN3, "full2")
     assert again.rows == 4
     assert latest_version(wh.raw(spark, spec)).count() == 4
+
+
+def test_retry_under_the_same_batch_id(spark, scratch):
+    wh = Warehouse(scratch)
+    spec = specs.COMPRAS
+    src = small_sources(spark)["compras"]
+    # The first attempt wrote its archive folder and stopped before raw and the log row.
+    L.archive_batch(wh, spec, L.to_raw_shape(src, spec, "same", RUN1), "same", RUN1)
+    again = L.incremental_load(spark, wh, src, spec, RUN1, "same")
+    assert again.rows == 3
+    assert wh.raw(spark, spec).count() == 3
+    assert wh.read_archive(spark, spec).count() == 3
