@@ -257,9 +257,8 @@ def hash_change_capture(
     staged.write.mode("errorifexists").option("compression", "zstd").parquet(capture_path)
     kept = spark.read.parquet(capture_path)
     if not kept.isEmpty():
-        store_batch(
-            spark, warehouse, spec, kept.drop("change_kind"), batch_id, at, None, replace_archive=True
-        )
+        rows = kept.drop("change_kind")
+        store_batch(spark, warehouse, spec, rows, batch_id, at, None, replace_archive=True)
     return kept
 
 
