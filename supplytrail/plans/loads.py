@@ -20,6 +20,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplytrail import specs
 from supplytrail.functions.columns import utc_date
@@ -252,10 +253,14 @@ def hash_change_capture(
         F.lit(batch_id).alias(specs.BATCH_ID),
         "change_kind",
     )
-    # Materialize the capture once: it is both appended to raw and returned to the caller.
+    # Materialize the capture once: it is both appended to raw and returned to the caller. A
+    # retry under the same batch id replaces the capture of that batch.
     capture_path = warehouse.path("captures", spec.name, batch_id)
-    staged.write.mode("errorifexists").option("compression", "zstd").parquet(capture_path)
-    kept = spark.read.parquet(capture_path)
+    staged.write.mode("overwrite").option("compression", "zstd").parquet(capture_path)
+    schema = T.StructType(
+        list(spec.raw_schema.fields) + [T.StructField("change_kind", T.StringType(), True)]
+    )
+    kept = read_parquet(spark, capture_path, schema)
     if not kept.isEmpty():
         rows = kept.drop("change_kind")
         store_batch(spark, warehouse, spec, rows, batch_id, at, None, replace_archive=True)
