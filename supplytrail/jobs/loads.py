@@ -23,7 +23,7 @@ from supplytrail.jobs.common import (
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import archive as A
 from supplytrail.plans import loads as L
-from supplytrail.plans.refresh import RunOptions
+from supplytrail.plans.refresh import RUN_SUMMARY_SCHEMA, RunOptions
 from supplytrail.plans.refresh import refresh_warehouse as run_refresh
 from supplytrail.sources.tables import empty_frame, read_parquet, source_scan
 
@@ -133,7 +133,7 @@ def refresh_warehouse(
     # The summary is tiny; store it with the run so the result does not recompute the run.
     path = wh.path("state", "run_summary")
     summary.coalesce(1).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(
+    return spark.read.schema(RUN_SUMMARY_SCHEMA).parquet(path).select(
         "table_name",
         "rows_loaded",
         "watermark",

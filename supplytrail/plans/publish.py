@@ -57,7 +57,8 @@ def partition_folders(spark: SparkSession, paths: list[str], column: str) -> dic
     if not paths:
         return found
     try:
-        files = spark.read.parquet(*paths).inputFiles()
+        # A declared one-column schema: listing the files needs no footer to be read.
+        files = spark.read.schema("_listing int").parquet(*paths).inputFiles()
     except AnalysisException as exc:
         # A version written from an empty frame holds no data files, hence no folders.
         if "UNABLE_TO_INFER_SCHEMA" in str(exc):

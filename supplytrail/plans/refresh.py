@@ -33,6 +33,12 @@ RUN_SUMMARY_SCHEMA = (
 )
 
 
+CHECKS_SCHEMA = (
+    "table_name string, watermark timestamp, source_rows bigint, raw_distinct_ids bigint, "
+    "difference bigint, severity string, passed boolean, checked_at timestamp"
+)
+
+
 class RunBlocked(RuntimeError):
     """Raised when the quality gate stops a run; the published marts were left unchanged."""
 
@@ -79,7 +85,9 @@ def refresh_warehouse(
     checks.withColumn("checked_at", ts_lit(at)).coalesce(1).write.mode("append").parquet(
         checks_path
     )
-    recorded = spark.read.parquet(checks_path).where(F.col("checked_at") == ts_lit(at))
+    recorded = spark.read.schema(CHECKS_SCHEMA).parquet(checks_path).where(
+        F.col("checked_at") == ts_lit(at)
+    )
     gate = quality_gate(recorded).first()
     proceed = bool(gate["proceed"])
 
