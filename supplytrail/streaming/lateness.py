@@ -2,7 +2,9 @@
 
 Rows are timed by their business date. The stream keeps a watermark ``lateness`` behind the
 newest business date it has seen: daily totals per item are emitted once the watermark passes
-the day, and rows for days already closed are dropped, which bounds the state kept. Closed days
+the day, and rows for days already closed are dropped, which bounds the state kept. A row is
+judged against the watermark reached by the previous micro-batch, so a row that arrives in the
+very batch that moves the watermark past its day still counts. Closed days
 are appended to a Parquet sink; month totals are read from it, and a month is closed once the
 watermark has passed its last day.
 """
