@@ -37,7 +37,7 @@ def stream_gap_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap figures maintained from streams of the four raw histories."""
     wh = empty_warehouse(spark, "stream-gap")
     streams = {t.name: _raw_stream(spark, tables_dir, t) for t in specs.SOURCE_TABLES}
-    G.start_gap_totals(spark, wh, G.versions_stream(streams), "gap_totals").awaitTermination()
+    G.start_gap_totals(spark, wh, G.stage_versions(streams), "gap_totals").awaitTermination()
     return G.gap_from_totals(G.GapStore(spark, wh, "gap_totals").totals())
 
 

@@ -4,9 +4,9 @@
 raw, gates on the result and rebuilds the three marts, each published whole. Only counts,
 watermarks and verdicts reach the driver.
 
-``refresh_gap_months`` recomputes only the item-months touched by new raw rows (and by the
-previous current version of each updated id, since an update can move a row to another month or
-item) and publishes a version that rewrites only those months.
+``refresh_gap_months`` folds new raw rows into a gap store, which withdraws the contribution of
+each replaced version (an update can move a row to another month or item), and publishes a
+version that rewrites only the months touched.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplytrail import specs
-from supplytrail.functions.columns import month_start
-from supplytrail.operators.gap import checked_pepper, privacy_enabled, traceability_gap
+from supplytrail.operators.gap import checked_pepper, privacy_enabled
 from supplytrail.operators.quality import quality_gate, reconcile, source_counts_snapshot
-from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
+from supplytrail.plans.gap_store import GapStore, gap_from_totals, stage_versions
 from supplytrail.plans.loads import incremental_load
 from supplytrail.plans.publish import publish_mart, publish_months
 from supplytrail.sources.warehouse import Warehouse, ts_lit
@@ -117,55 +116,24 @@ def refresh_warehouse(
     )
 
 
-def touched_keys(before: DataFrame, batch: DataFrame) -> DataFrame:
-    """(item, month) keys touched by a batch: its rows, and the previous current version of
-    every id it carries. Small next to the history: at most two keys per batch row."""
-    ids = batch.select(specs.KEY).distinct()
-    previous = latest_version(before).join(ids, on=specs.KEY, how="left_semi")
-    keys = batch.select("insumo_codigo", month_start("fecha").alias("periodo")).unionByName(
-        previous.select("insumo_codigo", month_start("fecha").alias("periodo"))
-    )
-    return keys.distinct()
-
-
 def refresh_gap_months(
     spark: SparkSession,
     warehouse: Warehouse,
-    before: dict[str, DataFrame],
+    store: GapStore,
     batches: dict[str, DataFrame],
     built_at: datetime,
+    sequence: int,
 ) -> DataFrame:
-    """Recompute the gap rows of touched item-months and rewrite only the touched months.
+    """Fold new raw batches into the gap store and republish only the months they touched.
 
-    ``before`` is each table's raw history before the new batches. The current version of an id
-    is chosen over the whole history, so a newer batch row cannot be beaten by an older one, and
-    a row that moved away from an item-month stops counting there. The result equals a full
-    rebuild over all rows.
+    The store withdraws the contribution of every version a batch replaces (also when the update
+    moved the row to another month or item) and adds the new one, so the touched months are those
+    of the new rows and of the versions they replaced. Their gap rows are rebuilt from the stored
+    totals of those months alone; untouched months keep their published folders. The result
+    equals a full rebuild over all rows. Work is proportional to the batch and the touched months.
     """
-    touched = None
-    for name, batch in batches.items():
-        keys = touched_keys(before[name], batch)
-        touched = keys if touched is None else touched.unionByName(keys)
-    touched = touched.distinct().cache()
-    months = {
-        r["m"]
-        for r in touched.select(F.date_format("periodo", "yyyyMM").cast("int").alias("m"))
-        .distinct()
-        .collect()
-    }
-    after = {name: before[name].unionByName(batches[name]) for name in before}
-    current = plan.current_by_stage(after)
-    # Every row of a touched month is rebuilt, so the month folder can be rewritten whole.
-    month_keys = touched.select("periodo").distinct()
-    in_months = {
-        stage: rows.join(
-            F.broadcast(month_keys), on=month_start("fecha") == F.col("periodo"), how="left_semi"
-        )
-        for stage, rows in current.items()
-    }
-    rebuilt = traceability_gap(in_months).withColumn("_built_at", ts_lit(built_at))
-    result = publish_months(
-        spark, warehouse, specs.MART_GAP, rebuilt, months, by_month="periodo"
+    months = store.apply(stage_versions(batches), sequence)
+    rebuilt = gap_from_totals(store.totals_of_months(months)).withColumn(
+        "_built_at", ts_lit(built_at)
     )
-    touched.unpersist()
-    return result
+    return publish_months(spark, warehouse, specs.MART_GAP, rebuilt, months, by_month="periodo")

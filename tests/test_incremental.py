@@ -11,6 +11,7 @@ from supplytrail import specs
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
 from supplytrail.plans.current_state import CurrentStateStore
+from supplytrail.plans.gap_store import GapStore, stage_versions
 from supplytrail.plans.publish import publish_mart
 from supplytrail.plans.refresh import refresh_gap_months
 from supplytrail.sources.warehouse import Warehouse
@@ -59,7 +60,9 @@ def test_gap_refresh_matches_full_rebuild(spark, scratch):
     added = raw_version(9, "ITM-1", date(2026, 8, 9), 1, A + timedelta(days=2), A + timedelta(days=2), "b2")
     batches = dict(empty)
     batches["entregas_farmacia"] = raw_rows(spark, specs.ENTREGAS, [moved, added])
-    refresh_gap_months(spark, wh, before, batches, A)
+    store = GapStore(spark, wh, "gap").create()
+    store.apply(stage_versions(before), 1)
+    refresh_gap_months(spark, wh, store, batches, A, 2)
     got = wh.read_mart(spark, specs.MART_GAP, specs.GAP_SCHEMA)
     after = {k: before[k].unionByName(batches[k]) for k in before}
     want = plan.build_traceability_gap(after, A)

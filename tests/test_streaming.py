@@ -79,8 +79,8 @@ def test_gap_totals_withdraw_replaced_versions(spark, scratch):
             for t in specs.SOURCE_TABLES
         }
 
-    G.start_gap_totals(spark, wh, G.versions_stream(streams()), "gap").awaitTermination()
-    G.start_gap_totals(spark, wh, G.versions_stream(streams()), "gap").awaitTermination()
+    G.start_gap_totals(spark, wh, G.stage_versions(streams()), "gap").awaitTermination()
+    G.start_gap_totals(spark, wh, G.stage_versions(streams()), "gap").awaitTermination()
     got = rows(G.gap_from_totals(G.GapStore(spark, wh, "gap").totals()).toPandas())
     everything = {t.name: raw_rows(spark, t, []) for t in specs.SOURCE_TABLES}
     everything["entregas_farmacia"] = raw_rows(spark, specs.ENTREGAS, [r for part in given for r in part])
