@@ -19,7 +19,7 @@ from supplytrail.sources.warehouse import BATCH_PARTITION, Warehouse, archive_di
 from supplytrail.specs import TableSpec
 
 # Batch copies run as concurrent Spark jobs; each is small, so a few run side by side.
-EXPORT_THREADS = 16
+EXPORT_THREADS = 32
 
 
 def export_archive(
