@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from supplytrail.functions.columns import EXACT, exact, month_start
+from supplytrail.functions.columns import EXACT, MICROS_PER_DAY, exact, month_start, utc_date
 from supplytrail.sources.warehouse import Warehouse
 
 DAY_SINK_SCHEMA = (
@@ -32,7 +32,9 @@ def start_daily_dispensing(
     lateness: str = "7 days",
 ) -> StreamingQuery:
     """Daily dispensed quantity per item, closed ``lateness`` after the day, appended to a sink."""
-    timed = dispensings.withColumn("_event", F.to_timestamp(F.col("fecha")))
+    # Midnight UTC of the business date, whatever the session time zone.
+    midnight = F.unix_date("fecha").cast("long") * F.lit(MICROS_PER_DAY)
+    timed = dispensings.withColumn("_event", F.timestamp_micros(midnight))
     daily = (
         timed.withWatermark("_event", lateness)
         .groupBy("insumo_codigo", F.window("_event", "1 day").alias("_day"))
@@ -60,7 +62,7 @@ def monthly_from_days(spark: SparkSession, warehouse: Warehouse, name: str) -> D
     """Month totals per item from the closed days in the sink."""
     days = spark.read.schema(DAY_SINK_SCHEMA).parquet(warehouse.path("streams", name, "daily"))
     return days.groupBy(
-        "insumo_codigo", month_start(F.to_date("day_start")).alias("periodo")
+        "insumo_codigo", month_start(utc_date("day_start")).alias("periodo")
     ).agg(
         F.sum("lines").alias("lines"),
         F.sum("cantidad").cast(EXACT).cast("double").alias("cantidad"),

@@ -10,6 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from supplytrail.session import configure_session
+
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
@@ -25,6 +27,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    configure_session(session)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="supplytrail-test-"))
     yield session
