@@ -8,6 +8,7 @@ from supplytrail.functions.columns import (
     exact_sum,
     hours_between,
     is_blank,
+    month_bucket,
     month_start,
     peppered_hash,
     safe_ratio,
@@ -23,6 +24,7 @@ __all__ = [
     "exact_sum",
     "hours_between",
     "is_blank",
+    "month_bucket",
     "month_start",
     "peppered_hash",
     "safe_ratio",

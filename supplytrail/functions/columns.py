@@ -35,6 +35,12 @@ def month_start(date: str | Column) -> Column:
     return F.trunc(col_of(date), "month")
 
 
+def month_bucket(date: str | Column) -> Column:
+    """Month of a date as the integer yyyymm, for partition folders."""
+    d = col_of(date)
+    return F.year(d) * 100 + F.month(d)
+
+
 def trace_key(item: str | Column, date: str | Column) -> Column:
     """Trace id such as ``JER-21G-2026-08``: item code, a dash, and the month as yyyy-MM."""
     return F.concat(col_of(item), F.lit("-"), F.date_format(col_of(date), "yyyy-MM"))

@@ -84,6 +84,20 @@ def with_pepper(spark: SparkSession, df: DataFrame, pepper: str) -> DataFrame:
     return df.join(F.broadcast(pepper_row), how="inner", on=F.lit(True))
 
 
+def pseudonymize(
+    spark: SparkSession, df: DataFrame, column: str, enabled: str | None, pepper: str | None
+) -> DataFrame:
+    """Replace ``column`` by its peppered SHA-256 when the switch is on; copy it otherwise.
+
+    With the switch on, a blank pepper is refused before any job starts. Null stays null and
+    empty or blank values are hashed as they are.
+    """
+    if not privacy_enabled(enabled):
+        return df
+    peppered = with_pepper(spark, df, checked_pepper(pepper))
+    return peppered.withColumn(column, peppered_hash(column, "_pepper")).drop("_pepper")
+
+
 def event_chain(
     spark: SparkSession,
     current_by_stage: dict[str, DataFrame],
@@ -97,16 +111,14 @@ def event_chain(
     With privacy on, the patient chart number of the charting stage becomes the lower-case hex
     SHA-256 of the number followed by the pepper; null stays null and other stages keep ''.
     """
-    hashing = privacy_enabled(privacy)
-    secret = checked_pepper(pepper) if hashing else None
+    if privacy_enabled(privacy):
+        checked_pepper(pepper)
     frames = []
     for stage in stages:
         rows = current_by_stage[stage.stage]
-        patient = None
-        if hashing and stage.patient_column is not None:
-            rows = with_pepper(spark, rows, secret)
-            patient = peppered_hash(stage.patient_column, "_pepper")
-        frames.append(conform_stage(rows, stage, patient))
+        if stage.patient_column is not None:
+            rows = pseudonymize(spark, rows, stage.patient_column, privacy, pepper)
+        frames.append(conform_stage(rows, stage))
     return union_stages(frames).withColumn("_built_at", ts_lit(built_at))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
-from supplytrail.functions.columns import EXACT, exact, month_start
+from supplytrail.functions.columns import EXACT, exact, month_bucket, month_start
 from supplytrail.operators.gap import classify_gap
 from supplytrail.plans.current_state import CurrentStateStore
 from supplytrail.plans.publish import partition_folders
@@ -170,7 +170,7 @@ class GapStore:
         delta = sums.join(name_maps, on=["insumo_codigo", "periodo"], how="left").persist()
         months = {
             r["m"]
-            for r in delta.select(F.date_format("periodo", "yyyyMM").cast("int").alias("m"))
+            for r in delta.select(month_bucket("periodo").alias("m"))
             .distinct()
             .collect()
         }
@@ -203,7 +203,7 @@ class GapStore:
 
         new_totals_path = f"{self.root}/totals/{version}"
         (
-            new_totals.withColumn(MONTH, F.date_format("periodo", "yyyyMM").cast("int"))
+            new_totals.withColumn(MONTH, month_bucket("periodo"))
             .repartition(MONTH)
             .write.mode("errorifexists")
             .partitionBy(MONTH)

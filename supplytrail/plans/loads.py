@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
-from supplytrail.functions.columns import utc_date
+from supplytrail.functions.columns import month_bucket, utc_date
 from supplytrail.operators.ingest import (
     changed_since,
     incremental_extract,
@@ -344,7 +344,7 @@ def merge_batches_in_order(
     round rewrites only the buckets its ids fall in. The rule is idempotent, so merging a batch
     twice or out of order changes nothing.
     """
-    load_month = F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM").cast("int")
+    load_month = month_bucket(utc_date(specs.INGESTED_AT))
     months = [r["m"] for r in raw.select(load_month.alias("m")).distinct().orderBy("m").collect()]
     store = CurrentStateStore(
         spark, warehouse.path("current", name), spec.raw_schema, [specs.KEY]

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from supplytrail import specs
+from supplytrail.functions.columns import month_bucket
 from supplytrail.operators.ingest import cluster_rows
 from supplytrail.sources.warehouse import MAX_RECORDS_PER_FILE, PUBLISH_LOG_SCHEMA, Warehouse
 
@@ -35,7 +36,7 @@ def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: st
         # One task per month folder: a month of a mart is small (one row per item at most), and
         # it keeps each folder to a single file.
         writer_df = writer_df.withColumn(
-            MONTH_PARTITION, F.date_format(F.col(by_month), "yyyyMM").cast("int")
+            MONTH_PARTITION, month_bucket(by_month)
         ).repartition(MONTH_PARTITION)
     if sort_keys:
         writer_df = cluster_rows(writer_df, sort_keys)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
-from supplytrail.functions.columns import utc_date
+from supplytrail.functions.columns import month_bucket, utc_date
 from supplytrail.sources.tables import empty_frame, read_parquet
 from supplytrail.specs import TableSpec
 
@@ -186,10 +186,9 @@ class Warehouse:
         it carries, so retrying a batch after a lost executor or a crash rewrites the same rows
         instead of storing them twice.
         """
-        month = F.date_format(utc_date(specs.INGESTED_AT), "yyyyMM")
         (
             batch.select(*spec.raw_columns)
-            .withColumn(LOAD_MONTH, month.cast("int"))
+            .withColumn(LOAD_MONTH, month_bucket(utc_date(specs.INGESTED_AT)))
             .withColumn(BATCH_PARTITION, F.col(specs.BATCH_ID))
             .sortWithinPartitions(specs.KEY, specs.INGESTED_AT)
             .write.mode("overwrite")
@@ -284,22 +283,29 @@ class Warehouse:
             return empty_frame(spark, schema)
         return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
+    def scan(self, spark: SparkSession, name: str) -> DataFrame:
+        """A raw history (``raw_<table>``) or the current version of a mart, by name."""
+        for spec in specs.SOURCE_TABLES:
+            if name == spec.raw_name:
+                return self.raw(spark, spec)
+        marts = {
+            specs.MART_EVENTS: specs.EVENT_SCHEMA,
+            specs.MART_GAP: specs.GAP_SCHEMA,
+            specs.MART_INDICATORS: specs.INDICATOR_SCHEMA,
+        }
+        if name in marts:
+            return self.read_mart(spark, name, marts[name])
+        raise KeyError(f"unknown warehouse table {name!r}")
+
     def register_views(self, spark: SparkSession) -> list[str]:
         """Register the raw histories and the current marts as temporary views for SQL users.
 
         Views resolve the current mart version when registered; register again after a publish.
         """
-        names = []
-        for spec in specs.SOURCE_TABLES:
-            self.raw(spark, spec).createOrReplaceTempView(spec.raw_name)
-            names.append(spec.raw_name)
-        for mart, schema in (
-            (specs.MART_EVENTS, specs.EVENT_SCHEMA),
-            (specs.MART_GAP, specs.GAP_SCHEMA),
-            (specs.MART_INDICATORS, specs.INDICATOR_SCHEMA),
-        ):
-            self.read_mart(spark, mart, schema).createOrReplaceTempView(mart)
-            names.append(mart)
+        names = [t.raw_name for t in specs.SOURCE_TABLES]
+        names += [specs.MART_EVENTS, specs.MART_GAP, specs.MART_INDICATORS]
+        for name in names:
+            self.scan(spark, name).createOrReplaceTempView(name)
         return names
 
     def new_version(self, mart: str, at: datetime) -> tuple[str, str]:
