@@ -96,6 +96,22 @@ def stock_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stock_balance(_gap(spark, tables_dir))
 
 
+NEGATIVE_STOCK_ITEMS_SQL = f"""WITH b AS ({STOCK_BALANCE_SQL}), n AS (
+    SELECT * FROM b WHERE running_balance < 0
+)
+SELECT insumo_codigo,
+    min(periodo) OVER (PARTITION BY insumo_codigo) AS first_negative,
+    running_balance AS lowest_balance, periodo AS lowest_month,
+    count(*) OVER (PARTITION BY insumo_codigo) AS negative_months
+FROM n
+QUALIFY row_number() OVER (PARTITION BY insumo_codigo ORDER BY running_balance, periodo) = 1"""
+
+
+def negative_stock_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose cumulative dispensing exceeded cumulative purchases in some month."""
+    return R.negative_stock_items(_gap(spark, tables_dir))
+
+
 ITEM_COVERAGE_SQL = f"""WITH {_GAP}, t AS (
     SELECT insumo_codigo, count(*) AS months,
         count(*) FILTER (WHERE motivo = 'completo') AS complete_months,

@@ -83,6 +83,37 @@ def stock_balance(gap: DataFrame) -> DataFrame:
     )
 
 
+def negative_stock_items(gap: DataFrame) -> DataFrame:
+    """Items whose cumulative dispensing ran ahead of cumulative purchases in some month.
+
+    A negative running balance means stock left the pharmacy that the purchase record does not
+    account for (missing purchases or receipts, or a code written differently). One row per such
+    item: the first month below zero, the lowest balance and its month (earliest on ties), and
+    how many months ended below zero.
+    """
+    balance = stock_balance(gap).where(F.col("running_balance") < 0)
+    lowest = Window.partitionBy("insumo_codigo").orderBy("running_balance", "periodo")
+    item = Window.partitionBy("insumo_codigo")
+    return (
+        balance.select(
+            "insumo_codigo",
+            "periodo",
+            "running_balance",
+            F.row_number().over(lowest).alias("_r"),
+            F.min("periodo").over(item).alias("first_negative"),
+            F.count(F.lit(1)).over(item).alias("negative_months"),
+        )
+        .where("_r = 1")
+        .select(
+            "insumo_codigo",
+            "first_negative",
+            F.col("running_balance").alias("lowest_balance"),
+            F.col("periodo").alias("lowest_month"),
+            "negative_months",
+        )
+    )
+
+
 def item_coverage(gap: DataFrame) -> DataFrame:
     """Per item over all months: totals, coverage ratios and number of complete months."""
     totals = gap.groupBy("insumo_codigo").agg(

@@ -24,6 +24,7 @@ CASES = {
     "gaps_by_reason": (reports.gaps_by_reason, reports.GAPS_BY_REASON_SQL),
     "stage_control_total": (reports.stage_control_total, reports.STAGE_CONTROL_TOTAL_SQL),
     "stock_balance": (reports.stock_balance, reports.STOCK_BALANCE_SQL),
+    "negative_stock_items": (reports.negative_stock_items, reports.NEGATIVE_STOCK_ITEMS_SQL),
     "item_coverage": (reports.item_coverage, reports.ITEM_COVERAGE_SQL),
     "gap_streaks": (reports.gap_streaks, reports.GAP_STREAKS_SQL),
     "top_gap_items": (reports.top_gap_items, reports.TOP_GAP_ITEMS_SQL),

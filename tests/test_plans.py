@@ -35,3 +35,11 @@ def test_top_items_limit_before_shuffle(spark, sf001):
 
     text = plan_text(top_gap_items(plan.gap_rows(raws(spark, sf001))))
     assert "WindowGroupLimit" in text
+
+
+def test_gap_aggregation_is_partial_before_its_shuffle(spark, sf001):
+    """A hot item is pre-aggregated in every input partition before rows move."""
+    plan_string = plan_text(plan.gap_rows(raws(spark, sf001)))
+    final, _, partial = plan_string.partition("Exchange hashpartitioning(insumo_codigo")
+    assert "Aggregate" in partial.split("Exchange")[0]
+    assert "Aggregate" in final
