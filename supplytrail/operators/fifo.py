@@ -1,8 +1,9 @@
 """First-in, first-out allocation of dispensed quantity to purchase lots, per item.
 
-Running sums are computed in two levels so that a hot item is never one serial task: quantities
-are first summed per (item, day) with partial aggregation, the day totals are prefix-summed per
-item (an item has at most one row per calendar day), and rows add their within-day running sum.
+Running sums are computed in three levels so that neither a hot item nor a hot item-day is one
+serial task: rows get a running sum within a block of ids of one item and day; block totals are
+prefix-summed within the day (a day has few blocks); day totals are prefix-summed per item (an
+item has at most one row per calendar day); each row then adds the offsets of its day and block.
 
 The lot-exhaustion lookup ("first dispensing whose running total reaches the lot's end") is a
 range join. The running maximum of the dispensing total per day is monotone, so each day that
@@ -21,6 +22,8 @@ from supplytrail.functions.columns import EXACT, exact
 ITEM = "insumo_codigo"
 DAY = "fecha"
 TIE = "id"
+# Ids per block: the unit of serial work inside one item and day.
+ID_BLOCK = 1 << 20
 
 
 def running_totals(rows: DataFrame, quantity: str = "cantidad") -> tuple[DataFrame, DataFrame]:
@@ -29,23 +32,38 @@ def running_totals(rows: DataFrame, quantity: str = "cantidad") -> tuple[DataFra
     Returns ``(rows + _q, _cum)`` and ``(item, day, _day_total, _day_max, _offset)`` where
     ``_offset`` is the item's total before the day and ``_day_max`` the largest within-day sum.
     """
-    q = rows.withColumn("_q", exact(quantity))
+    zero = F.lit(0).cast(EXACT)
+    q = rows.withColumn("_q", exact(quantity)).withColumn(
+        "_blk", F.floor(F.col(TIE) / F.lit(ID_BLOCK))
+    )
     within = (
-        Window.partitionBy(ITEM, DAY)
+        Window.partitionBy(ITEM, DAY, "_blk")
         .orderBy(TIE)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     q = q.withColumn("_within", F.sum("_q").over(within))
-    days = q.groupBy(ITEM, DAY).agg(
-        F.sum("_q").alias("_day_total"), F.max("_within").alias("_day_max")
+    blocks = q.groupBy(ITEM, DAY, "_blk").agg(
+        F.sum("_q").alias("_blk_total"), F.max("_within").alias("_blk_max")
+    )
+    earlier_blocks = (
+        Window.partitionBy(ITEM, DAY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = blocks.withColumn(
+        "_blk_offset", F.coalesce(F.sum("_blk_total").over(earlier_blocks), zero)
     )
-    before = (
+    days = blocks.groupBy(ITEM, DAY).agg(
+        F.sum("_blk_total").alias("_day_total"),
+        F.max(F.col("_blk_offset") + F.col("_blk_max")).alias("_day_max"),
+    )
+    earlier_days = (
         Window.partitionBy(ITEM).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     )
-    zero = F.lit(0).cast(EXACT)
-    days = days.withColumn("_offset", F.coalesce(F.sum("_day_total").over(before), zero))
-    out = q.join(days.select(ITEM, DAY, "_offset"), on=[ITEM, DAY]).withColumn(
-        "_cum", F.col("_offset") + F.col("_within")
+    days = days.withColumn("_offset", F.coalesce(F.sum("_day_total").over(earlier_days), zero))
+    base = blocks.join(days.select(ITEM, DAY, "_offset"), on=[ITEM, DAY]).select(
+        ITEM, DAY, "_blk", (F.col("_offset") + F.col("_blk_offset")).alias("_base")
+    )
+    out = q.join(base, on=[ITEM, DAY, "_blk"]).withColumn(
+        "_cum", F.col("_base") + F.col("_within")
     )
     return out, days
 

@@ -127,33 +127,39 @@ def logged_batches(state: DataFrame) -> DataFrame:
 
 
 def replayed_rows_report(raws: dict[str, DataFrame], state: DataFrame) -> DataFrame:
-    """Per table and batch: rows, versions already stored by an earlier load, and exact copies."""
-    frames = []
-    for name, raw in raws.items():
-        first_load = F.min(specs.INGESTED_AT).over(Window.partitionBy(specs.KEY, specs.CURSOR))
-        frames.append(
-            raw.select(
-                F.lit(name).alias("table_name"),
-                F.col(specs.BATCH_ID).alias("batch_id"),
-                specs.KEY,
-                specs.CURSOR,
-                (F.col(specs.INGESTED_AT) > first_load).alias("_replayed"),
-            )
-        )
-    rows = frames[0]
+    """Per table and batch: rows, versions already stored by an earlier load, and exact copies.
+
+    Rows are first collapsed per (batch, id, updated_at) with partial aggregation, so a large
+    group of copies shrinks before it moves; the earliest load of each version is then found over
+    those collapsed rows (one per load that stored the version).
+    """
+    frames = [
+        raw.groupBy(
+            F.lit(name).alias("table_name"),
+            F.col(specs.BATCH_ID).alias("batch_id"),
+            specs.KEY,
+            specs.CURSOR,
+        ).agg(F.count(F.lit(1)).alias("_n"), F.min(specs.INGESTED_AT).alias("_at"))
+        for name, raw in raws.items()
+    ]
+    per_version = frames[0]
     for f in frames[1:]:
-        rows = rows.unionByName(f)
-    per_batch = rows.groupBy("table_name", "batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("_replayed").alias("replayed_versions"),
-        F.count_distinct(specs.KEY, specs.CURSOR).alias("_versions"),
+        per_version = per_version.unionByName(f)
+    first_load = F.min("_at").over(Window.partitionBy("table_name", specs.KEY, specs.CURSOR))
+    marked = per_version.withColumn("_replayed", F.col("_at") > first_load)
+    per_batch = marked.groupBy("table_name", "batch_id").agg(
+        F.sum("_n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_replayed"), F.col("_n"))), F.lit(0)).alias(
+            "replayed_versions"
+        ),
+        F.count(F.lit(1)).alias("_versions"),
     )
     logged = logged_batches(state).withColumn("logged", F.lit(True))
     return per_batch.join(logged, on=["table_name", "batch_id"], how="left").select(
         "table_name",
         "batch_id",
         "rows",
-        "replayed_versions",
+        F.col("replayed_versions").cast("bigint").alias("replayed_versions"),
         (F.col("rows") - F.col("_versions")).alias("exact_copies"),
         F.coalesce("logged", F.lit(False)).alias("logged"),
     )

@@ -39,11 +39,16 @@ def test_matches_direct_allocation(spark):
     for n in range(120):
         item = f"I{rng.randint(0, 3)}"
         qty = rng.choice([0, 5, 10, 20, 7.5, -3])
-        purchases.append(Row(id=n, insumo_codigo=item, fecha=base + timedelta(days=rng.randint(0, 40)), cantidad=float(qty)))
+        rid = n + (n % 2) * (3 << 20)
+        day = base + timedelta(days=rng.randint(0, 40))
+        purchases.append(Row(id=rid, insumo_codigo=item, fecha=day, cantidad=float(qty)))
     for n in range(400):
         item = f"I{rng.randint(0, 3)}"
         qty = rng.choice([1, 2, 3, 0.5, -1])
-        dispensings.append(Row(id=1000 + n, insumo_codigo=item, fecha=base + timedelta(days=rng.randint(0, 60)), cantidad=float(qty)))
+        # Ids spread over several id blocks, so one item-day spans blocks too.
+        rid = 1000 + n + (n % 3) * (1 << 20)
+        day = base + timedelta(days=rng.randint(0, 60))
+        dispensings.append(Row(id=rid, insumo_codigo=item, fecha=day, cantidad=float(qty)))
     schema = "id bigint, insumo_codigo string, fecha date, cantidad double"
     got = fifo_lots(spark.createDataFrame(purchases, schema), spark.createDataFrame(dispensings, schema))
     expected = brute_force(purchases, dispensings)
