@@ -39,10 +39,12 @@ def export_archive(
         .collect()
     )
     staging = warehouse.path("staging", "archive-export", spec.name)
+    # Range partitioning on (batch, id) spreads a large batch (an initial full load can be a
+    # third of the history) over many tasks and packs small batches into few files.
     (
         raw.select(*spec.raw_columns)
         .withColumn(BATCH_PARTITION, F.col(specs.BATCH_ID))
-        .repartition(BATCH_PARTITION)
+        .repartitionByRange(BATCH_PARTITION, specs.KEY)
         .write.mode("errorifexists")
         .option("compression", "zstd")
         .partitionBy(BATCH_PARTITION)
