@@ -9,7 +9,7 @@ Every load follows the same order, so a stop at any point leaves the warehouse c
 4. only then is the load-log row written. A load stopped before this step is repeated from the
    previous watermark; repeated rows are absorbed by the latest-version rule downstream.
 
-Only watermarks and counts travel through the driver, as microseconds since the epoch.
+Only watermarks and counts travel through the Spark driver, as microseconds since the epoch.
 """
 
 from __future__ import annotations

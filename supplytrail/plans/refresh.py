@@ -2,7 +2,7 @@
 
 ``refresh_warehouse`` snapshots the source sizes, loads the four tables, reconciles each against
 raw, gates on the result and rebuilds the three marts, each published whole. Only counts,
-watermarks and verdicts reach the driver.
+watermarks and verdicts reach the Spark driver.
 
 ``refresh_gap_months`` folds new raw rows into a gap store, which withdraws the contribution of
 each replaced version (an update can move a row to another month or item), and publishes a

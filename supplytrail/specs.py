@@ -1,7 +1,7 @@
 """Declared shapes of the source tables, the warehouse tables and the four traceability stages.
 
 Every table is read with a declared schema, never an inferred one. The four-stage hospital preset
-below is the output contract of the marts: stage labels, event-key prefixes and which column
+below fixes what the marts show their readers: stage labels, event-key prefixes and which column
 becomes the event's document or patient reference.
 """
 
