@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
-from supplytrail.plans.publish import partition_folders
+from supplytrail.plans.publish import partition_folders, write_partitioned
 from supplytrail.sources.tables import empty_frame, read_parquet
 
 BUCKET = "_bucket"
@@ -123,15 +123,7 @@ class CurrentStateStore:
             ranked.drop("_old")
         )
         target = f"{self.root}/{version}"
-        (
-            rows.select(*self.schema.fieldNames(), BUCKET)
-            .repartition(BUCKET)
-            .write.mode("errorifexists")
-            .option("compression", "zstd")
-            .partitionBy(BUCKET)
-            .parquet(target)
-        )
-        fresh = partition_folders(self.spark, [target], BUCKET)
+        _, fresh = write_partitioned(rows.select(*self.schema.fieldNames(), BUCKET), target, BUCKET)
         kept = {b: p for b, p in by_bucket.items() if b not in touched}
         merged = [p for _, p in sorted({**kept, **fresh}.items())]
         return StagedUpsert(merged, became.drop(BUCKET), replaced.drop(BUCKET), (ranked,))

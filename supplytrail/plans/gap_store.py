@@ -31,7 +31,7 @@ from supplytrail import specs
 from supplytrail.functions.columns import EXACT, exact, month_bucket, month_start
 from supplytrail.operators.gap import classify_gap
 from supplytrail.plans.current_state import CurrentStateStore
-from supplytrail.plans.publish import partition_folders
+from supplytrail.plans.publish import partition_folders, write_partitioned
 from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse
 
@@ -202,14 +202,9 @@ class GapStore:
         ).where(F.col("events") > 0)
 
         new_totals_path = f"{self.root}/totals/{version}"
-        (
-            new_totals.withColumn(MONTH, month_bucket("periodo"))
-            .repartition(MONTH)
-            .write.mode("errorifexists")
-            .partitionBy(MONTH)
-            .parquet(new_totals_path)
+        _, fresh_months = write_partitioned(
+            new_totals.withColumn(MONTH, month_bucket("periodo")), new_totals_path, MONTH
         )
-        fresh_months = partition_folders(spark, [new_totals_path], MONTH)
         kept_months = {m: p for m, p in month_dirs.items() if m not in months}
         commit = spark.createDataFrame(
             [

@@ -28,31 +28,67 @@ from supplytrail.sources.warehouse import MAX_RECORDS_PER_FILE, PUBLISH_LOG_SCHE
 MONTH_PARTITION = "_month"
 
 
-def _write(built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: str | None) -> int:
-    counted = Observation(f"publish_{abs(hash(path))}")
-    out = built.observe(counted, F.count(F.lit(1)).alias("rows"))
-    writer_df = out
+def write_partitioned(
+    rows: DataFrame,
+    path: str,
+    column: str,
+    sort_keys: tuple[str, ...] = (),
+) -> tuple[int, dict[int, str]]:
+    """Write rows partitioned by an integer column, one task per partition value.
+
+    Returns the row count and the folder of every partition value written. Both are observed
+    while writing, so no listing of the written folders is needed afterwards.
+    """
+    seen = Observation(f"partitioned_{abs(hash(path))}")
+    observed = rows.observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.collect_set(column).alias("values")
+    )
+    out = observed.repartition(column)
+    if sort_keys:
+        out = cluster_rows(out, sort_keys)
+    (
+        out.write.mode("errorifexists")
+        .option("compression", "zstd")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy(column)
+        .parquet(path)
+    )
+    stats = seen.get
+    folders = {int(v): f"{path}/{column}={int(v)}" for v in (stats["values"] or [])}
+    return int(stats["rows"]), folders
+
+
+def _write(
+    built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: str | None
+) -> tuple[int, dict[int, str]]:
     if by_month is not None:
         # One task per month folder: a month of a mart is small (one row per item at most), and
         # it keeps each folder to a single file.
-        writer_df = writer_df.withColumn(
-            MONTH_PARTITION, month_bucket(by_month)
-        ).repartition(MONTH_PARTITION)
+        with_month = built.withColumn(MONTH_PARTITION, month_bucket(by_month))
+        return write_partitioned(with_month, path, MONTH_PARTITION, sort_keys)
+    counted = Observation(f"publish_{abs(hash(path))}")
+    out = built.observe(counted, F.count(F.lit(1)).alias("rows"))
     if sort_keys:
-        writer_df = cluster_rows(writer_df, sort_keys)
-    writer = (
-        writer_df.write.mode("errorifexists")
+        out = cluster_rows(out, sort_keys)
+    (
+        out.write.mode("errorifexists")
         .option("compression", "zstd")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .parquet(path)
     )
-    if by_month is not None:
-        writer = writer.partitionBy(MONTH_PARTITION)
-    writer.parquet(path)
-    return int(counted.get["rows"])
+    return int(counted.get["rows"]), {}
 
 
 def partition_folders(spark: SparkSession, paths: list[str], column: str) -> dict[int, str]:
-    """Folders of an integer partition column below ``paths``, from the file listing alone."""
+    """Folders of an integer partition column below ``paths``.
+
+    Paths that already name partition folders (as the logs of partitioned versions do) are read
+    from their names; other paths are listed.
+    """
+    leaf = re.compile(r"^(.*/" + re.escape(column) + r"=(-?\d+))/?$")
+    named = [leaf.match(p) for p in paths]
+    if paths and all(named):
+        return {int(m.group(2)): m.group(1) for m in named}
     pattern = re.compile(r"^(.*/" + re.escape(column) + r"=(-?\d+))/[^/]+$")
     found: dict[int, str] = {}
     if not paths:
@@ -109,8 +145,11 @@ def publish_mart(
     published_at = datetime.now(timezone.utc)
     version, path = warehouse.new_version(name, published_at)
     keys = sort_keys if sort_keys is not None else specs.MART_SORT.get(name, ())
-    rows = _write(built, path, keys, by_month)
-    return _log(spark, warehouse, name, version, [path], rows, published_at)
+    rows, months = _write(built, path, keys, by_month)
+    # A month-partitioned version is logged as its month folders, so a later month-level
+    # refresh knows them without listing files.
+    folders = [p for _, p in sorted(months.items())] if by_month is not None else [path]
+    return _log(spark, warehouse, name, version, folders, rows, published_at)
 
 
 def publish_months(
@@ -132,8 +171,7 @@ def publish_months(
     keys = sort_keys if sort_keys is not None else specs.MART_SORT.get(name, ())
     previous = month_folders(spark, warehouse.current_mart_paths(spark, name) or [])
     kept = {m: p for m, p in previous.items() if m not in touched_months}
-    written = _write(rebuilt, path, keys, by_month)
-    fresh = month_folders(spark, [path]) if written else {}
+    written, fresh = _write(rebuilt, path, keys, by_month)
     folders = [p for _, p in sorted({**kept, **fresh}.items())]
     schema = rebuilt.schema
     total = written
