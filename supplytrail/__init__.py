@@ -1,0 +1,3 @@
+"""Incremental warehouse loading and multi-stage traceability analytics of hospital supplies, on Spark."""
+
+__version__ = "0.1.0"

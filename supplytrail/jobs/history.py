@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplytrail import specs
-from supplytrail.jobs.common import raws, tables
+from supplytrail.jobs.common import empty_warehouse, raws, tables
 from supplytrail.jobs.marts import _current
 from supplytrail.operators import logs
 from supplytrail.operators import versions as V
+from supplytrail.plans.loads import merge_batches_in_order
 
 SOURCE_NAMES = [t.name for t in specs.SOURCE_TABLES]
 
@@ -51,9 +52,6 @@ def merge_current_state(
     spark: SparkSession, tables_dir: str, table: str = "hc_registros"
 ) -> DataFrame:
     """Upsert the raw batches in load order into a stored current-state table and return it."""
-    from supplytrail.jobs.common import empty_warehouse
-    from supplytrail.plans.loads import merge_batches_in_order
-
     spec = specs.TABLES_BY_NAME[table]
     wh = empty_warehouse(spark, "current-state")
     raw = tables(spark, tables_dir).raw(spec)

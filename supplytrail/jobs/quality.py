@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplytrail import specs
-from supplytrail.jobs.common import SNAPSHOT_TIME, tables
+from supplytrail.jobs.common import SNAPSHOT_TIME, attached_warehouse, tables
 from supplytrail.operators import logs
 from supplytrail.operators import quality as Q
 from supplytrail.sources.tables import TableSet
@@ -118,8 +118,6 @@ def source_counts_snapshot(
     spark: SparkSession, tables_dir: str, captured_at: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Row count of each source table under one capture time, appended to the count log."""
-    from supplytrail.jobs.common import attached_warehouse
-
     ts = tables(spark, tables_dir)
     snapshot = Q.source_counts_snapshot(
         {t.name: ts.source(t) for t in specs.SOURCE_TABLES}, captured_at

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: versions, loads, gap rules, reports, checks, estimates."""

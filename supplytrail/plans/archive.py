@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from supplytrail import specs
 from supplytrail.sources.tables import read_parquet
-from supplytrail.sources.warehouse import BATCH_PARTITION, Warehouse, archive_dir, from_micros
+from supplytrail.sources.warehouse import (
+    BATCH_PARTITION,
+    Warehouse,
+    archive_dir,
+    from_micros,
+    read_archive_tree,
+)
 from supplytrail.specs import TableSpec
 
 # Batch copies run as concurrent Spark jobs; each is small, so a few run side by side.
@@ -132,8 +138,6 @@ def restore_and_compare(
     spark: SparkSession, warehouse: Warehouse, archive_root: str, live: DataFrame, spec: TableSpec
 ) -> DataFrame:
     """Restore a table's raw history from the archive into its own folder and diff it with raw."""
-    from supplytrail.sources.warehouse import read_archive_tree
-
     restored_path = warehouse.path("restored", spec.raw_name)
     read_archive_tree(spark, f"{archive_root}/source/{spec.name}", spec).write.mode(
         "errorifexists"

@@ -1,0 +1 @@
+"""Reading declared tables and the warehouse storage layout."""
