@@ -65,10 +65,11 @@ def heavy_hitters(dispensings: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Items with at least ``threshold`` of all lines, with their share.
 
     Items are few next to lines, so the per-item counts are exact (partial aggregation keeps
-    the shuffle to one row per item per partition); the grand total is a single scalar.
+    the shuffle to one row per item per partition). The small per-item table is cached and the
+    grand total is summed from it, so the lines are aggregated once.
     """
-    counts = dispensings.groupBy("insumo_codigo").agg(F.count(F.lit(1)).alias("_n"))
-    total = dispensings.count()
+    counts = dispensings.groupBy("insumo_codigo").agg(F.count(F.lit(1)).alias("_n")).persist()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return counts.select("insumo_codigo", F.lit(0.0).alias("share_est")).limit(0)
     share = F.col("_n") / F.lit(float(total))
