@@ -86,11 +86,13 @@ def dispensing_forecast(dispensings: DataFrame, history: int = 12, horizon: int
     with a bounded ``sequence`` (``history`` rows per item), not a join with a calendar.
     Forecasts are floored at 0. ``recent_avg`` is the mean of the last three months.
     """
-    monthly = dispensings.groupBy("insumo_codigo", month_start("fecha").alias("periodo")).agg(
-        F.sum(exact("cantidad")).cast("double").alias("qty")
+    # One row per item and month: small, cached so the latest month and the fit share one pass.
+    monthly = (
+        dispensings.groupBy("insumo_codigo", month_start("fecha").alias("periodo"))
+        .agg(F.sum(exact("cantidad")).cast("double").alias("qty"))
+        .persist()
     )
-    last = monthly.agg(F.max("periodo").alias("_end"))
-    end = last.first()["_end"]
+    end = monthly.agg(F.max("periodo").alias("_end")).first()["_end"]
     if end is None:
         return monthly.select(
             "insumo_codigo",
