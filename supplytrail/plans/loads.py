@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,17 +178,21 @@ def incremental_load(
     a plain comparison with a literal, so it reaches the source as a pushed filter.
     """
     wm = watermark_of(spark, warehouse, spec.name)
-    changed = incremental_extract(source, wm, upper)
-    # Rows without a cursor can never be extracted; they are reported with the changed rows,
-    # in the same scan of the source.
-    reported = source.where(changed_since(wm, upper) | F.col(specs.CURSOR).isNull())
-    quarantine_invalid(warehouse, spec, reported, batch_id, at)
-    batch = to_raw_shape(valid_rows(changed), spec, batch_id, at)
-    if batch.isEmpty():
-        return LoadResult(spec.name, 0, batch_id, None, wm)
-    # A retry under the same batch id rewrites that batch's own archive folder and raw
-    # partition, so a load stopped half-way can be run again as it was.
-    return store_batch(spark, warehouse, spec, batch, batch_id, at, wm, replace_archive=True)
+    # Rows without a cursor can never be extracted; they are reported with the changed rows.
+    # The delta is read from the source once and cached for the checks and the archive write.
+    delta = source.where(changed_since(wm, upper) | F.col(specs.CURSOR).isNull()).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        quarantine_invalid(warehouse, spec, delta, batch_id, at)
+        batch = to_raw_shape(valid_rows(delta), spec, batch_id, at)
+        if batch.isEmpty():
+            return LoadResult(spec.name, 0, batch_id, None, wm)
+        # A retry under the same batch id rewrites that batch's own archive folder and raw
+        # partition, so a load stopped half-way can be run again as it was.
+        return store_batch(spark, warehouse, spec, batch, batch_id, at, wm, replace_archive=True)
+    finally:
+        delta.unpersist()
 
 
 def full_snapshot_load(
@@ -202,11 +207,18 @@ def full_snapshot_load(
 
     Each run appends a full copy; the latest-version rule absorbs the repeats downstream.
     """
-    quarantine_invalid(warehouse, spec, source, batch_id, at)
-    batch = to_raw_shape(valid_rows(source), spec, batch_id, at)
-    if batch.isEmpty():
-        return LoadResult(spec.name, 0, batch_id, None, watermark_of(spark, warehouse, spec.name))
-    return store_batch(spark, warehouse, spec, batch, batch_id, at, EPOCH, replace_archive=True)
+    rows = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine_invalid(warehouse, spec, rows, batch_id, at)
+        batch = to_raw_shape(valid_rows(rows), spec, batch_id, at)
+        if batch.isEmpty():
+            wm = watermark_of(spark, warehouse, spec.name)
+            return LoadResult(spec.name, 0, batch_id, None, wm)
+        return store_batch(
+            spark, warehouse, spec, batch, batch_id, at, EPOCH, replace_archive=True
+        )
+    finally:
+        rows.unpersist()
 
 
 def changed_rows(source: DataFrame, raw: DataFrame, spec: TableSpec) -> DataFrame:
