@@ -218,3 +218,11 @@ def test_retry_under_the_same_batch_id(spark, scratch):
     assert again.rows == 3
     assert wh.raw(spark, spec).count() == 3
     assert wh.read_archive(spark, spec).count() == 3
+
+
+def test_blank_pepper_stops_the_run_before_any_write(spark, scratch):
+    wh = Warehouse(scratch, fresh=True)
+    with pytest.raises(ValueError):
+        run(spark, wh, small_sources(spark), RUN1, privacy="on", pepper="   ")
+    assert wh.ingest_state(spark).count() == 0
+    assert wh.source_row_counts(spark).count() == 0
