@@ -18,11 +18,10 @@ from supplytrail.functions.columns import (
     exact_sum,
     is_blank,
     month_start,
-    peppered_hash,
     safe_ratio,
     utc_date,
 )
-from supplytrail.operators.gap import checked_pepper, with_pepper
+from supplytrail.operators.gap import pseudonymize
 
 
 
@@ -310,18 +309,12 @@ def clinician_charting(charts: DataFrame) -> DataFrame:
 def patient_item_usage(spark: SparkSession, charts: DataFrame, pepper: str) -> DataFrame:
     """Charted quantity and first and last date per pseudonymized patient and item.
 
-    Only the peppered hash of the chart number leaves this function. The pepper travels as data
-    in a one-row broadcast frame, so it is not printed in query plans.
+    Only the peppered hash of the chart number leaves this function; the pepper travels as data,
+    so it is not printed in query plans. A blank pepper is refused before any job starts.
     """
-    secret = checked_pepper(pepper)
     named = charts.where(~is_blank("nro_historia"))
-    hashed = with_pepper(spark, named, secret).select(
-        peppered_hash("nro_historia", "_pepper").alias("paciente_ref"),
-        "insumo_codigo",
-        "cantidad",
-        "fecha",
-    )
-    return hashed.groupBy("paciente_ref", "insumo_codigo").agg(
+    hashed = pseudonymize(spark, named, "nro_historia", "on", pepper)
+    return hashed.groupBy(F.col("nro_historia").alias("paciente_ref"), "insumo_codigo").agg(
         F.count(F.lit(1)).alias("entries"),
         exact_sum("cantidad").alias("cantidad"),
         F.min("fecha").alias("first_fecha"),
