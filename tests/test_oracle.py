@@ -85,9 +85,23 @@ def test_recent_row_counts_order(spark, sf001):
     assert ok, message
 
 
-@pytest.mark.parametrize(
-    "name", ["build_traceability_gap", "late_entries_report", "gap_streaks", "insurer_billing"]
-)
+ODD_CASES = [
+    "build_traceability_gap",
+    "late_entries_report",
+    "gap_streaks",
+    "insurer_billing",
+    "reconcile_source_raw",
+    "key_level_reconciliation",
+    "validate_source_rows",
+    "replayed_rows_report",
+    "change_log",
+    "item_label_conflicts",
+    "clinician_charting",
+    "source_growth",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
 def test_odd_tables(spark, data_root, name):
     """The small copy with nulls, repeated rows and repeated keys gives the same answers."""
     odd = f"{data_root}/odd"
