@@ -14,9 +14,11 @@ from supplytrail.operators.fifo import fifo_lots
 def brute_force(purchases: list[Row], dispensings: list[Row]) -> dict[int, tuple]:
     out = {}
     items = {p.insumo_codigo for p in purchases}
+    def in_order(rows, item):
+        return sorted((r for r in rows if r.insumo_codigo == item), key=lambda r: (r.fecha, r.id))
+
     for item in items:
-        lots = sorted((p for p in purchases if p.insumo_codigo == item), key=lambda p: (p.fecha, p.id))
-        gives = sorted((d for d in dispensings if d.insumo_codigo == item), key=lambda d: (d.fecha, d.id))
+        lots, gives = in_order(purchases, item), in_order(dispensings, item)
         running, sums = Decimal(0), []
         for d in gives:
             running += Decimal(str(d.cantidad))
@@ -28,7 +30,8 @@ def brute_force(purchases: list[Row], dispensings: list[Row]) -> dict[int, tuple
             end = start + Decimal(str(p.cantidad))
             consumed = min(end, max(start, total)) - start
             hit = next((f for s, f in sums if s >= end), None)
-            out[p.id] = (float(consumed), float(Decimal(str(p.cantidad)) - consumed), None if p.cantidad == 0 else hit)
+            remaining = Decimal(str(p.cantidad)) - consumed
+            out[p.id] = (float(consumed), float(remaining), None if p.cantidad == 0 else hit)
     return out
 
 
@@ -50,7 +53,8 @@ def test_matches_direct_allocation(spark):
         day = base + timedelta(days=rng.randint(0, 60))
         dispensings.append(Row(id=rid, insumo_codigo=item, fecha=day, cantidad=float(qty)))
     schema = "id bigint, insumo_codigo string, fecha date, cantidad double"
-    got = fifo_lots(spark.createDataFrame(purchases, schema), spark.createDataFrame(dispensings, schema))
+    lots = spark.createDataFrame(purchases, schema)
+    got = fifo_lots(lots, spark.createDataFrame(dispensings, schema))
     expected = brute_force(purchases, dispensings)
     rows = got.collect()
     assert len(rows) == len(purchases)
