@@ -32,7 +32,8 @@ def test_late_rows_are_dropped_after_the_bound(spark, scratch):
         raw_rows(spark, spec, part).coalesce(1).write.parquet(f"{folder}/p{n}")
         # Files are taken in modification order; keep the arrival order unambiguous.
         time.sleep(1.1)
-    stream = spark.readStream.schema(spec.raw_schema).option("maxFilesPerTrigger", 1).parquet(folder + "/*")
+    reader = spark.readStream.schema(spec.raw_schema).option("maxFilesPerTrigger", 1)
+    stream = reader.parquet(folder + "/*")
     wh = Warehouse(f"{scratch}/wh")
     LT.start_daily_dispensing(spark, wh, stream, "daily", "7 days").awaitTermination()
     months = {r["periodo"]: r for r in LT.monthly_from_days(spark, wh, "daily").collect()}
@@ -42,7 +43,8 @@ def test_late_rows_are_dropped_after_the_bound(spark, scratch):
 
 def test_forecast_matches_least_squares(spark):
     rows = []
-    monthly = {0: 10.0, 1: 12.0, 2: 15.0, 3: 15.0, 5: 20.0}  # month offset -> quantity; month 4 empty
+    # Month offset -> quantity; month 4 has no dispensing.
+    monthly = {0: 10.0, 1: 12.0, 2: 15.0, 3: 15.0, 5: 20.0}
     for k, qty in monthly.items():
         day = date(2026, 1 + k, 10)
         rows.append(raw_version(k + 1, "ITM-F", day, qty, A0, A0))
@@ -78,7 +80,10 @@ def test_anomaly_scores_match_z_scores(spark):
 def test_archive_round_trip(spark, scratch):
     spec = specs.FACTURACION
     at = [A0 + timedelta(days=d) for d in range(3)]
-    rows = [raw_version(i, "ITM-1", date(2026, 8, 1), i, at[i % 3], at[i % 3], f"b{i % 3}") for i in range(12)]
+    rows = [
+        raw_version(i, "ITM-1", date(2026, 8, 1), i, at[i % 3], at[i % 3], f"b{i % 3}")
+        for i in range(12)
+    ]
     rows.append(rows[0])  # a chunk stored twice: exact copies must survive the round trip
     raw = raw_rows(spark, spec, rows)
     wh = Warehouse(scratch)

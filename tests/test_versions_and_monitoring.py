@@ -15,14 +15,15 @@ from supplytrail.operators import versions as V
 
 UTC = timezone.utc
 A = datetime(2026, 9, 1, tzinfo=UTC)
+DAY = timedelta(days=1)
 
 
 def test_latest_version_rules(spark):
     rows = [
         raw_version(1, "ITM-1", date(2026, 8, 1), 1, A, A, "b1"),
-        raw_version(1, "ITM-2", date(2026, 9, 1), 2, A + timedelta(days=1), A + timedelta(days=1), "b2"),
+        raw_version(1, "ITM-2", date(2026, 9, 1), 2, A + DAY, A + DAY, "b2"),
         # A replay of the newer version under a later load, and an exact copy of a chunk.
-        raw_version(1, "ITM-2", date(2026, 9, 1), 2, A + timedelta(days=1), A + timedelta(days=2), "b3"),
+        raw_version(1, "ITM-2", date(2026, 9, 1), 2, A + DAY, A + 2 * DAY, "b3"),
         raw_version(2, "ITM-1", date(2026, 8, 1), 5, A, A, "b1"),
         raw_version(2, "ITM-1", date(2026, 8, 1), 5, A, A, "b1"),
     ]
@@ -50,7 +51,8 @@ def test_audit_sample_is_repeatable(spark, sf001):
     ids = sorted(r["evento_id"] for r in one.collect())
     assert ids == sorted(r["evento_id"] for r in two.collect())
     events = reports._events(spark, sf001)
-    for stage, n in {r["stage"]: r["count"] for r in events.groupBy("stage").count().collect()}.items():
+    per_stage = {r["stage"]: r["count"] for r in events.groupBy("stage").count().collect()}
+    for stage, n in per_stage.items():
         k = one.where(F.col("stage") == stage).count()
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
 
@@ -71,10 +73,12 @@ def test_estimates_within_bounds(spark, sf001):
     for r in reports.approx_distinct_patients(spark, sf001).collect():
         n = truth[r["periodo"]]
         assert abs(r["patients_est"] - n) <= (2 if n < 40 else 0.05 * n)
-    hitters = {r["insumo_codigo"]: r["share_est"] for r in reports.heavy_hitter_items(spark, sf001).collect()}
+    found = reports.heavy_hitter_items(spark, sf001).collect()
+    hitters = {r["insumo_codigo"]: r["share_est"] for r in found}
     assert hitters and all(v >= 0.01 for v in hitters.values())
     q = reports.approx_quantity_quantiles(spark, sf001).collect()
-    dispensed = V.latest_version(ts.raw(specs.ENTREGAS)).select("insumo_codigo", "cantidad").toPandas()
+    current = V.latest_version(ts.raw(specs.ENTREGAS))
+    dispensed = current.select("insumo_codigo", "cantidad").toPandas()
     for r in q:
         values = sorted(dispensed[dispensed.insumo_codigo == r["insumo_codigo"]].cantidad)
         n = len(values)
