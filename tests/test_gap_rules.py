@@ -49,7 +49,8 @@ def test_every_reason(spark):
     for n, (bought, given, charted, billed, reason) in enumerate(EDGE_CASES):
         code = f"EDGE-{n}"
         expected[code] = reason
-        for stage, qs in zip(("compra", "entrega_farmacia", "hc", "facturacion"), (bought, given, charted, billed)):
+        stages = ("compra", "entrega_farmacia", "hc", "facturacion")
+        for stage, qs in zip(stages, (bought, given, charted, billed)):
             per_stage[stage] += _rows(code, qs, 1000 * n + 100 * len(per_stage[stage]) + 1)
     gap = plan.gap_rows(_raws(spark, per_stage)).collect()
     got = {r["insumo_codigo"]: r["motivo"] for r in gap}
@@ -98,9 +99,11 @@ def seed_raws(spark):
         for code, unit, per_buy, _, _ in SEED_ITEMS:
             updated = datetime(d.year, d.month, d.day, 18, tzinfo=UTC)
             purchases.append(
-                (len(purchases) + 1, code, code, d, per_buy, unit, "prov", "OC", updated, LOADED, "b1")
+                (len(purchases) + 1, code, code, d, per_buy, unit, "prov", "OC", updated, LOADED,
+                 "b1")
             )
-    weekdays = [date(2026, 8, 3) + timedelta(days=k) for k in range(12) if (date(2026, 8, 3) + timedelta(days=k)).weekday() < 5]
+    days = [date(2026, 8, 3) + timedelta(days=k) for k in range(12)]
+    weekdays = [d for d in days if d.weekday() < 5]
     n = 0
     for d in weekdays:
         for code, unit, _, per_give, charted in SEED_ITEMS:
@@ -110,11 +113,13 @@ def seed_raws(spark):
             dispensings.append((n, code, code, d, per_give, unit, ward, "R", updated, LOADED, "b1"))
             if charted and ward != "cirugia":
                 charts.append(
-                    (n, code, code, d, per_give, unit, "HIST-1", "Dra. Ficticia", updated + timedelta(hours=2), LOADED, "b1")
+                    (n, code, code, d, per_give, unit, "HIST-1", "Dra. Ficticia",
+                     updated + timedelta(hours=2), LOADED, "b1")
                 )
             if d <= date(2026, 8, 7):
                 bills.append(
-                    (n, code, code, d, per_give, unit, "F-1", "OS", updated + timedelta(days=1), LOADED, "b1")
+                    (n, code, code, d, per_give, unit, "F-1", "OS", updated + timedelta(days=1),
+                     LOADED, "b1")
                 )
     return {
         "compras": raw_rows(spark, specs.COMPRAS, purchases),
@@ -134,7 +139,8 @@ def test_seed_marts(spark):
     assert {k[0] for k, r in gap.items() if k[1] == 7 and r["motivo"] == "sin_entrega"} == {
         c for c, *_ in SEED_ITEMS
     }
-    aug = {k[0]: (r["qty_compra"], r["qty_entrega"], r["qty_hc"], r["qty_facturacion"], r["motivo"]) for k, r in gap.items() if k[1] == 8}
+    fields = ("qty_compra", "qty_entrega", "qty_hc", "qty_facturacion", "motivo")
+    aug = {k[0]: tuple(r[f] for f in fields) for k, r in gap.items() if k[1] == 8}
     assert aug == {
         "JER-21G": (400, 120, 84, 60, "discrepancia"),
         "SUE-1000": (160, 60, 36, 30, "discrepancia"),
@@ -143,7 +149,10 @@ def test_seed_marts(spark):
         "DIP-500": (300, 80, 48, 40, "discrepancia"),
     }
     ind = plan.build_coverage_indicators(plan.gap_rows(raws), built).collect()
-    values = {(r["indicador"], r["periodo"].month): (r["numerador"], r["denominador"], r["valor"]) for r in ind}
+    values = {
+        (r["indicador"], r["periodo"].month): (r["numerador"], r["denominador"], r["valor"])
+        for r in ind
+    }
     assert values == {
         ("cobertura_hc", 7): (0, 0, 0),
         ("cobertura_facturacion", 7): (0, 0, 0),

@@ -43,7 +43,8 @@ def test_current_state_upserts(spark, scratch):
     got = {r["id"]: r["cantidad"] for r in store.read().collect()}
     assert len(got) == 40 and got[3] == 99 and got[4] == 4
     everything = first.unionByName(newer).unionByName(older)
-    assert sorted(rows(store.read().toPandas())) == sorted(rows(latest_version(everything).toPandas()))
+    want = sorted(rows(latest_version(everything).toPandas()))
+    assert sorted(rows(store.read().toPandas())) == want
 
 
 def test_gap_refresh_matches_full_rebuild(spark, scratch):
@@ -51,13 +52,17 @@ def test_gap_refresh_matches_full_rebuild(spark, scratch):
     empty = {t.name: raw_rows(spark, t, []) for t in specs.SOURCE_TABLES}
     before = dict(empty)
     before["entregas_farmacia"] = raw_rows(
-        spark, specs.ENTREGAS, [_v(1, 5, 3, "b1"), _v(2, 6, 4, "b1"), _v(3, 7, 5, "b1", code="ITM-2")]
+        spark,
+        specs.ENTREGAS,
+        [_v(1, 5, 3, "b1"), _v(2, 6, 4, "b1"), _v(3, 7, 5, "b1", code="ITM-2")],
     )
     before["compras"] = raw_rows(spark, specs.COMPRAS, [_v(1, 3, 10, "b1")])
-    publish_mart(spark, wh, specs.MART_GAP, plan.build_traceability_gap(before, A), by_month="periodo")
+    prior = plan.build_traceability_gap(before, A)
+    publish_mart(spark, wh, specs.MART_GAP, prior, by_month="periodo")
     # The new batch moves dispensing 1 to another item and September, and adds one row.
-    moved = raw_version(1, "ITM-3", date(2026, 9, 2), 3, A + timedelta(days=2), A + timedelta(days=2), "b2")
-    added = raw_version(9, "ITM-1", date(2026, 8, 9), 1, A + timedelta(days=2), A + timedelta(days=2), "b2")
+    later = A + timedelta(days=2)
+    moved = raw_version(1, "ITM-3", date(2026, 9, 2), 3, later, later, "b2")
+    added = raw_version(9, "ITM-1", date(2026, 8, 9), 1, later, later, "b2")
     batches = dict(empty)
     batches["entregas_farmacia"] = raw_rows(spark, specs.ENTREGAS, [moved, added])
     store = GapStore(spark, wh, "gap").create()

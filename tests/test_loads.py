@@ -38,7 +38,8 @@ def small_sources(spark, extra: dict | None = None):
 
 def run(spark, wh, sources, at, **kw):
     ids = {t.name: f"{t.name}-{at:%Y%m%d}" for t in specs.SOURCE_TABLES}
-    return {r["table_name"]: r for r in refresh_warehouse(spark, wh, sources, at, ids, RunOptions(**kw)).collect()}
+    summary = refresh_warehouse(spark, wh, sources, at, ids, RunOptions(**kw))
+    return {r["table_name"]: r for r in summary.collect()}
 
 
 def control_total(spark, wh):
@@ -67,7 +68,9 @@ def test_first_run_rerun_update_delete(spark, scratch):
         "cantidad", F.when(F.col("id") == 1, F.col("cantidad") + 1).otherwise(F.col("cantidad"))
     ).withColumn(
         "updated_at",
-        F.when(F.col("id") == 1, F.lit(datetime(2026, 9, 2, 12, tzinfo=UTC))).otherwise(F.col("updated_at")),
+        F.when(F.col("id") == 1, F.lit(datetime(2026, 9, 2, 12, tzinfo=UTC))).otherwise(
+            F.col("updated_at")
+        ),
     )
     third = run(spark, wh, changed, RUN3)
     assert third["compras"]["rows_loaded"] == 1
@@ -80,7 +83,8 @@ def test_first_run_rerun_update_delete(spark, scratch):
     gone["compras"] = changed["compras"]
     fourth = run(spark, wh, gone, datetime(2026, 9, 4, 9, tzinfo=UTC))
     assert fourth["facturacion"]["severity"] == "WARN"
-    assert (fourth["facturacion"]["source_rows"], fourth["facturacion"]["raw_distinct_ids"]) == (2, 3)
+    billing = fourth["facturacion"]
+    assert (billing["source_rows"], billing["raw_distinct_ids"]) == (2, 3)
     assert all(r["marts_published"] for r in fourth.values())
 
 
@@ -119,7 +123,8 @@ def test_boundary_rewind_and_empty(spark, scratch):
     assert wh.ingest_state(spark).count() == 2
     # A later log row with an older watermark rewinds the cursor: rows above it come again.
     rewind = spark.createDataFrame(
-        [("compras", datetime(2026, 8, 1, tzinfo=UTC), "manual", RUN3, 0)], specs.INGEST_STATE_SCHEMA
+        [("compras", datetime(2026, 8, 1, tzinfo=UTC), "manual", RUN3, 0)],
+        specs.INGEST_STATE_SCHEMA,
     )
     wh.append_state(rewind)
     again = L.incremental_load(spark, wh, more, spec, RUN3 + timedelta(hours=1), "b4")
@@ -171,7 +176,10 @@ def test_backfill_resumes_after_stop(spark, scratch):
     wh = Warehouse(scratch)
     spec = specs.COMPRAS
     rows = [
-        _row(i, f"ITM-{i % 3}", date(2026, 1 + i % 6, 5), i, datetime(2026, 1 + i % 6, 6, i, tzinfo=UTC))
+        _row(
+            i, f"ITM-{i % 3}", date(2026, 1 + i % 6, 5), i,
+            datetime(2026, 1 + i % 6, 6, i, tzinfo=UTC),
+        )
         for i in range(1, 19)
     ]
     # One change exactly at midnight on the first of a month belongs to the previous window.

@@ -40,7 +40,8 @@ def test_raw_ingest_exactly_once_across_restarts(spark, scratch):
 
     RI.start_raw_ingest(spark, wh, stream(), spec, "ingest").awaitTermination()
     # The stream stops; more files arrive; it restarts from its checkpoint.
-    source_rows(spark, spec, parts[2] + [_src(6, T + timedelta(hours=4))]).coalesce(1).write.parquet(
+    arriving = parts[2] + [_src(6, T + timedelta(hours=4))]
+    source_rows(spark, spec, arriving).coalesce(1).write.parquet(
         f"{folder}/part2"
     )
     RI.start_raw_ingest(spark, wh, stream(), spec, "ingest").awaitTermination()
@@ -68,14 +69,17 @@ def test_gap_totals_withdraw_replaced_versions(spark, scratch):
     ]
     folders = {t.name: f"{scratch}/{t.raw_name}" for t in specs.SOURCE_TABLES}
     for n, part in enumerate(given):
-        raw_rows(spark, specs.ENTREGAS, part).coalesce(1).write.parquet(f"{folders['entregas_farmacia']}/p{n}")
+        target = f"{folders['entregas_farmacia']}/p{n}"
+        raw_rows(spark, specs.ENTREGAS, part).coalesce(1).write.parquet(target)
     for t in specs.SOURCE_TABLES:
         if t is not specs.ENTREGAS:
             raw_rows(spark, t, []).coalesce(1).write.parquet(f"{folders[t.name]}/p0")
 
     def streams():
         return {
-            t.name: spark.readStream.schema(t.raw_schema).option("maxFilesPerTrigger", 1).parquet(folders[t.name] + "/*")
+            t.name: spark.readStream.schema(t.raw_schema)
+            .option("maxFilesPerTrigger", 1)
+            .parquet(folders[t.name] + "/*")
             for t in specs.SOURCE_TABLES
         }
 
@@ -83,7 +87,8 @@ def test_gap_totals_withdraw_replaced_versions(spark, scratch):
     G.start_gap_totals(spark, wh, G.stage_versions(streams()), "gap").awaitTermination()
     got = rows(G.gap_from_totals(G.GapStore(spark, wh, "gap").totals()).toPandas())
     everything = {t.name: raw_rows(spark, t, []) for t in specs.SOURCE_TABLES}
-    everything["entregas_farmacia"] = raw_rows(spark, specs.ENTREGAS, [r for part in given for r in part])
+    delivered = [r for part in given for r in part]
+    everything["entregas_farmacia"] = raw_rows(spark, specs.ENTREGAS, delivered)
     want = rows(plan.gap_rows(everything).toPandas())
     assert sorted(got) == sorted(want)
     assert {(r[0], r[1]) for r in got} == {("ITM-A", "Zeta"), ("ITM-B", "Beta")}
