@@ -13,7 +13,8 @@ def members_in_chunks(keyed: DataFrame, keys: list[str], item: str, chunk: int =
 
     ``keyed`` has the bucket's key columns and an item. A bucket above ``chunk`` items is dealt
     into parts by hash, and every two of its parts come together in one row, so all pairs of items
-    of a bucket meet in some row while no row holds more than about ``2 * chunk`` items.
+    of a bucket meet in some row while no row holds more than about ``2 * chunk`` items. ``whole``
+    tells whether the row holds its bucket alone.
     """
     sizes = keyed.groupBy(*keys).agg(F.count("*").alias("n_items")).where("n_items > 1")
     parts = F.ceil(F.col("n_items") / chunk).cast("int")
@@ -28,7 +29,7 @@ def members_in_chunks(keyed: DataFrame, keys: list[str], item: str, chunk: int =
     return (
         dealt.withColumn("other", other)
         .groupBy(*keys, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-        .agg(F.collect_list(item).alias("members"))
+        .agg(F.collect_list(item).alias("members"), (F.max("parts") == 1).alias("whole"))
         .where(F.size("members") > 1)
-        .select("members")
+        .select("members", "whole")
     )

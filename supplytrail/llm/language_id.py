@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -225,3 +226,24 @@ def identify_languages(docs: DataFrame) -> DataFrame:
             )
 
     return rows.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, with the same columns.
+
+    Those without a letter go. A missing ``lang`` is filled in with the prediction. Without any
+    labelled document nothing can be told, and all documents with a letter stay as they are.
+    """
+    model = learn_languages(docs.select("doc_id", "text", "lang"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array(shared.value.predict(batch["text"].to_pylist())[0], pa.string())
+            at = batch.schema.get_field_index("lang")
+            filled = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch["lang"], found))
+            yield filled.filter(pc.not_equal(found, UNKNOWN))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -18,9 +18,12 @@ from supplytrail.llm import (
     license_scan,
     line_frequency,
     simhash,
+    substring_dedup,
+    suffix_dedup,
     tree_bpe,
     warc,
 )
+from supplytrail.llm.text import words
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +54,21 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left of every document when passages seen earlier are taken out."""
+    kept = substring_dedup.remove_repeated_passages(_documents(spark, tables_dir))
+    words_left = F.encode(F.array_join(words(F.col("text")), " "), "UTF-8")
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(words_left, 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes left of every document when strings that occur more than once are taken out."""
+    kept = suffix_dedup.remove_repeated_strings(_documents(spark, tables_dir))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near-duplicates of every document."""
     groups = simhash.similar_groups(_documents(spark, tables_dir))
