@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplytrail.jobs.common import run_folder
 from supplytrail.llm.buckets import members_in_chunks
+from supplytrail.llm.storage import stored
 from supplytrail.llm.text import join_same
 
 KEY = ["doc_id", "text_hash"]
@@ -186,10 +186,10 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
             )
 
     # Written once, since both the contexts and the places they occur at are needed.
-    folder = run_folder(docs.sparkSession, "repeats")
     known = join_same(docs, once, KEY, "left").select(*KEY, "text", "once")
-    known.mapInArrow(cut_contexts, CONTEXTS).withColumn("context_hash", F.xxhash64("context")).write.parquet(folder)
-    contexts = docs.sparkSession.read.parquet(folder)
+    contexts = stored(
+        known.mapInArrow(cut_contexts, CONTEXTS).withColumn("context_hash", F.xxhash64("context")), "contexts"
+    )
 
     distinct = contexts.groupBy("anchor", "context", "context_hash", "n_windows").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
@@ -227,7 +227,7 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
     else:
         copied = F.col("copies") > 1
     places = contexts.select(*KEY, "anchor", "context_hash", "start", "n_windows")
-    return (
+    spans = (
         places.join(judged, ["anchor", "context_hash"])
         .select(*KEY, "start", F.explode(F.when(copied, whole).otherwise(F.col("runs"))).alias("run"))
         .groupBy(*KEY)
@@ -240,6 +240,7 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
             ).alias("spans")
         )
     )
+    return stored(spans, "spans")
 
 
 def _in_portions(batch: pa.RecordBatch) -> Iterator[pa.StructArray]:
