@@ -4,7 +4,8 @@ Text is a row of units, bytes or words. In every window of the wanted length the
 smallest hash is the window's anchor. Equal windows have equal anchors, and neighbouring windows
 mostly share one, so a few anchors stand for all windows. An anchor gram that occurs once in the
 corpus rules out all its windows. For the others, the stretch of text that holds their windows (the
-context) is gathered by anchor gram, and only contexts of one gram are compared with each other.
+context) is gathered by anchor gram, and only contexts of one gram are compared with each other. Exact copies of a whole text
+are known by its digest, so only the first of them takes part.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ANCHORS = "doc_id long, text_hash long, anchor long, at int"
 CONTEXTS = "doc_id long, text_hash long, anchor long, start int, n_windows int, context binary"
 RUNS = "anchor long, context_hash long, low int, high int"
 UNITS_AT_ONCE = 2_000_000
+# Stands for the place of a gram with several places in its text.
+MANY = -1
 _BYTE_HASH = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -131,16 +134,18 @@ class Finder:
 
 
 def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
-    """``doc_id, text_hash, spans`` of every document with a repeated window.
+    """The documents with ``spans`` and ``copied``, which tell what is repeated in each.
 
-    ``docs`` has the columns ``doc_id, text_hash, text``. ``spans`` holds the first unit and the
-    unit after the last of each piece to remove; pieces may overlap.
+    ``docs`` has the columns ``doc_id, text_hash, text`` and any others. ``spans`` holds the first
+    unit and the unit after the last of each piece to remove; pieces may overlap. If ``copied`` is
+    true, all windows of the text are repeated.
     """
+    rows, docs = docs, docs.select(*KEY, "text")
     units, window, gram = finder.units, finder.window, finder.gram
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [anchors(units((text.as_py() or "").encode()).hashes, window, gram)[2:] for text in batch["text"]]
+            found = [_named_once(*anchors(units((text.as_py() or "").encode()).hashes, window, gram)[2:]) for text in batch["text"]]
             rows = np.repeat(np.arange(len(found)), [len(at) for at, _ in found])
             at, names = (np.concatenate([part[i] for part in found]) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
@@ -149,13 +154,21 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
                 ["doc_id", "text_hash", "anchor", "at"],
             )
 
-    # Anchors that occur once are sent back to their document instead of those that repeat: the
-    # counting is then a plain aggregation, whatever the number of copies.
+    # The first document of every different text, with the number of rows that have the text.
+    firsts = (
+        docs.groupBy("text_hash", F.md5(F.encode("text", "UTF-8")))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"))
+        .select(*KEY, F.lit(MANY).alias("at"), "n_rows")
+    )
+    # Anchors that occur in one text only are sent back to its first document, instead of those that
+    # repeat: the counting is then a plain aggregation, whatever the number of copies.
     once = (
         docs.mapInArrow(find_anchors, ANCHORS)
         .groupBy("anchor")
-        .agg(F.count("*").alias("n"), *[F.min(name).alias(name) for name in (*KEY, "at")])
-        .where("n = 1")
+        .agg(F.max("text_hash").alias("other"), *[F.min(name).alias(name) for name in (*KEY, "at")])
+        .where((F.col("text_hash") == F.col("other")) & (F.col("at") != MANY))
+        .select(*KEY, "at", F.lit(None).cast("long").alias("n_rows"))
+        .union(firsts)
         .groupBy(*KEY)
         .agg(F.collect_list("at").alias("once"))
     )
@@ -167,11 +180,8 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
                 data = (text.as_py() or "").encode()
                 parts = units(data)
                 first, last, at, names = anchors(parts.hashes, window, gram)
-                if not len(at):
-                    continue
-                if single.is_valid:
-                    open_ones = ~np.isin(at, single.values.to_numpy())
-                    first, last, names = first[open_ones], last[open_ones], names[open_ones]
+                open_ones = ~np.isin(at, single.values.to_numpy())
+                first, last, names = first[open_ones], last[open_ones], names[open_ones]
                 lows, highs = parts.starts[first].tolist(), parts.ends[last + window - 1].tolist()
                 columns[0] += [doc_id.as_py()] * len(first)
                 columns[1] += [text_hash.as_py()] * len(first)
@@ -186,7 +196,7 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
             )
 
     # Written once, since both the contexts and the places they occur at are needed.
-    known = join_same(docs, once, KEY, "left").select(*KEY, "text", "once")
+    known = join_same(docs, once, KEY).select(*KEY, "text", "once")
     contexts = stored(
         known.mapInArrow(cut_contexts, CONTEXTS).withColumn("context_hash", F.xxhash64("context")), "contexts"
     )
@@ -217,10 +227,10 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
         .groupBy("anchor", "context_hash")
         .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     )
-    firsts = contexts.groupBy("anchor", "context_hash").agg(
+    same_contexts = contexts.groupBy("anchor", "context_hash").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
     )
-    judged = firsts.join(runs, ["anchor", "context_hash"], "left").where("copies > 1 or runs is not null")
+    judged = same_contexts.join(runs, ["anchor", "context_hash"], "left").where("copies > 1 or runs is not null")
     whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("n_windows") - 1).alias("high")))
     if finder.keeps_first:
         copied = ~F.struct("doc_id", "start").eqNullSafe(F.col("first"))
@@ -240,7 +250,13 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
             ).alias("spans")
         )
     )
-    return stored(spans, "spans")
+    spans = firsts.select(*KEY, "n_rows", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")).union(
+        spans.select(*KEY, F.lit(None).cast("long"), "spans")
+    )
+    spans = spans.groupBy(*KEY).agg(F.max("n_rows").alias("n_rows"), F.first("spans", ignorenulls=True).alias("spans"))
+    spans = stored(spans, "spans")
+    copied = F.col("n_rows").isNull() if finder.keeps_first else F.coalesce("n_rows", F.lit(2)) > 1
+    return join_same(rows, spans, KEY, "left").withColumn("copied", copied).drop("n_rows")
 
 
 def _in_portions(batch: pa.RecordBatch) -> Iterator[pa.StructArray]:
@@ -260,10 +276,18 @@ def _in_portions(batch: pa.RecordBatch) -> Iterator[pa.StructArray]:
         at = end
 
 
-def covered_units(n_units: int, spans: pa.Scalar) -> np.ndarray:
-    """Which units lie in one of the spans."""
+def covered_units(n_units: int, window: int, spans: pa.Scalar, copied: pa.Scalar) -> np.ndarray:
+    """Which units of a text lie in a repeated window."""
+    if copied.as_py():
+        return np.full(n_units, n_units >= window)
     change = np.zeros(n_units + 1, dtype=np.int64)
     if spans.is_valid:
         np.add.at(change, spans.values.field("low").to_numpy(), 1)
         np.add.at(change, spans.values.field("high").to_numpy(), -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def _named_once(at: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gram of a text once: with its place, or ``MANY`` if it has several."""
+    names, first, counts = np.unique(names, return_index=True, return_counts=True)
+    return np.where(counts == 1, at[first], MANY), names

@@ -20,7 +20,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
-        df.write.parquet(folder)
+        df.write.option("compression", "zstd").parquet(folder)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(folder)

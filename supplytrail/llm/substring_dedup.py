@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplytrail.llm.repeats import KEY, Finder, covered_units, repeated_spans, word_units
-from supplytrail.llm.text import join_same
 
 PREFIX_WORDS = 5
 
@@ -80,10 +79,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for text, spans in zip(batch["text"], batch["spans"], strict=True):
+            for text, spans, copied in zip(batch["text"], batch["spans"], batch["copied"], strict=True):
                 data = (text.as_py() or "").encode()
                 units = word_units(data)
-                gone = covered_units(len(units.starts), spans)
+                gone = covered_units(len(units.starts), min_words, spans, copied)
                 if gone.any():
                     data = _without(data, units.starts, gone)
                 kept.append(data if text.is_valid else None)
@@ -104,8 +103,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
         .schema.add("n_words", "long")
         .add("n_removed", "long")
     )
-    spans = repeated_spans(texts.select(*KEY, "text"), finder)
-    return join_same(texts, spans, KEY, "left").select("row", "text", "spans").mapInArrow(remove, schema)
+    judged = repeated_spans(texts, finder).select("row", "text", "spans", "copied")
+    return judged.mapInArrow(remove, schema)
 
 
 def _without(data: bytes, starts: np.ndarray, gone: np.ndarray) -> bytes:

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplytrail.llm.repeats import KEY, Finder, byte_units, covered_units, gram_hashes, repeated_spans
-from supplytrail.llm.text import join_same
 
 GRAM_BYTES = 48
 
@@ -95,9 +94,9 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [[], [], [], []]
-            for text, spans in zip(batch["text"], batch["spans"], strict=True):
+            for text, spans, copied in zip(batch["text"], batch["spans"], batch["copied"], strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), dtype=np.uint8)
-                gone = covered_units(len(data), spans)
+                gone = covered_units(len(data), min_bytes, spans, copied)
                 begins = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
                 for column, value in zip(
                     columns, (data[~gone].tobytes(), len(data), int(gone.sum()), begins), strict=True
@@ -109,6 +108,6 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
                 [*KEY, "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return join_same(texts, repeated_spans(texts, finder), KEY, "left").select(*KEY, "text", "spans").mapInArrow(
+    return repeated_spans(texts, finder).mapInArrow(
         remove, "doc_id long, text_hash long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
