@@ -24,7 +24,7 @@ from supplytrail.llm.text import join_same
 
 KEY = ["doc_id", "text_hash"]
 ANCHORS = "doc_id long, text_hash long, anchor long, at int"
-CONTEXTS = "doc_id long, text_hash long, anchor long, start int, n_windows int, context binary"
+CONTEXTS = "doc_id long, text_hash long, anchor long, start int, n_windows int, lead int, context binary"
 RUNS = "anchor long, context_hash long, low int, high int"
 UNITS_AT_ONCE = 2_000_000
 # Stands for the place of a gram with several places in its text.
@@ -121,15 +121,15 @@ def true_runs(flags: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
 class Finder:
     """What to look for, and how to compare the contexts of one anchor gram.
 
-    ``compare`` takes contexts, their numbers of windows and the document and start of the first
-    occurrence of each; it returns a flag for every window in turn, true if the window is repeated.
+    ``compare`` takes contexts, their numbers of windows, the places of their anchors, and the document
+    and start of the first occurrence of each; it returns a flag for every window in turn, true if the window is repeated.
     ``keeps_first`` tells whether the first of equal contexts stays.
     """
 
     window: int
     gram: int
     units: Callable[[bytes], Units]
-    compare: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    compare: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     keeps_first: bool
 
 
@@ -175,21 +175,22 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
 
     def cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[] for _ in range(6)]
+            columns = [[] for _ in range(7)]
             for doc_id, text_hash, text, single in zip(*(batch[name] for name in (*KEY, "text", "once")), strict=True):
                 data = (text.as_py() or "").encode()
                 parts = units(data)
                 first, last, at, names = anchors(parts.hashes, window, gram)
                 open_ones = ~np.isin(at, single.values.to_numpy())
-                first, last, names = first[open_ones], last[open_ones], names[open_ones]
+                first, last, at, names = (part[open_ones] for part in (first, last, at, names))
                 lows, highs = parts.starts[first].tolist(), parts.ends[last + window - 1].tolist()
                 columns[0] += [doc_id.as_py()] * len(first)
                 columns[1] += [text_hash.as_py()] * len(first)
                 columns[2] += names.tolist()
                 columns[3] += first.tolist()
                 columns[4] += (last - first + 1).tolist()
-                columns[5] += [data[low:high] for low, high in zip(lows, highs, strict=True)]
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+                columns[5] += (at - first).tolist()
+                columns[6] += [data[low:high] for low, high in zip(lows, highs, strict=True)]
+            types = [*[pa.int64()] * 3, *[pa.int32()] * 3, pa.binary()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
                 [field.split()[0] for field in CONTEXTS.split(", ")],
@@ -201,10 +202,10 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
         known.mapInArrow(cut_contexts, CONTEXTS).withColumn("context_hash", F.xxhash64("context")), "contexts"
     )
 
-    distinct = contexts.groupBy("anchor", "context", "context_hash", "n_windows").agg(
+    distinct = contexts.groupBy("anchor", "context", "context_hash", "n_windows", "lead").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
     )
-    item = F.struct("anchor", "context_hash", "context", "n_windows", "first.doc_id", "first.start")
+    item = F.struct("anchor", "context_hash", "context", "n_windows", "lead", "first.doc_id", "first.start")
     groups = members_in_chunks(distinct.select("anchor", item.alias("item")), ["anchor"], "item")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,6 +215,7 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
                 flags = finder.compare(
                     members.field("context").to_pylist(),
                     n_windows,
+                    members.field("lead").to_numpy(),
                     members.field("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy(),
                     members.field("start").to_numpy(),
                 )
@@ -230,7 +232,11 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
     same_contexts = contexts.groupBy("anchor", "context_hash").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
     )
-    judged = same_contexts.join(runs, ["anchor", "context_hash"], "left").where("copies > 1 or runs is not null")
+    # A context can occur very often. With both sides of the last join stored, it is split by size.
+    judged = stored(
+        same_contexts.join(runs, ["anchor", "context_hash"], "left").where("copies > 1 or runs is not null"),
+        "judged",
+    )
     whole = F.array(F.struct(F.lit(0).alias("low"), (F.col("n_windows") - 1).alias("high")))
     if finder.keeps_first:
         copied = ~F.struct("doc_id", "start").eqNullSafe(F.col("first"))

@@ -39,7 +39,9 @@ def _named(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _later_windows(depth: int):
-    def compare(contexts: list[bytes], n_windows: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def compare(
+        contexts: list[bytes], n_windows: np.ndarray, leads: np.ndarray, docs: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
         numbers: dict[bytes, int] = {}
         words = np.fromiter(
             (numbers.setdefault(word, len(numbers)) for word in b" ".join(contexts).split()), dtype=np.int64

@@ -9,6 +9,7 @@ a long common prefix then stand next to each other.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,26 +60,56 @@ def suffix_order(values: np.ndarray) -> np.ndarray:
     return result
 
 
-def _repeated_windows(size: int):
-    def compare(contexts: list[bytes], n_windows: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        data = np.frombuffer(b"".join(contexts), dtype=np.uint8)
-        owner = np.repeat(np.arange(len(contexts)), n_windows)
-        begins = np.arange(len(owner)) + owner * (size - 1)
-        is_window = np.zeros(len(data), dtype=bool)
-        is_window[begins] = True
-        order = suffix_order(data.astype(np.int64) + 1)
-        order = order[is_window[order]]
-        # Only neighbours are compared, so a 64-bit hash of the prefix decides.
-        prefixes = gram_hashes(byte_units(data.tobytes()).hashes, size)[order]
-        equal = prefixes[1:] == prefixes[:-1]
-        repeated = np.zeros(len(data), dtype=bool)
-        repeated[order[1:][equal]] = True
-        repeated[order[:-1][equal]] = True
-        return repeated[begins]
+def _may_share_a_window(contexts: list[bytes], leads: np.ndarray, size: int, gram: int) -> np.ndarray:
+    """Which contexts agree with another on one side of their anchor.
+
+    A window reaches at least half of what it holds beside its anchor to the left or to the right of
+    it, so contexts that share a window share that half.
+    """
+    left = (size - gram) // 2
+    right = size - left
+    halves = [
+        (context[lead - left : lead + gram] if lead >= left else None, context[lead : lead + right])
+        for context, lead in zip(contexts, leads.tolist(), strict=True)
+    ]
+    before, after = Counter(one for one, _ in halves), Counter(other for _, other in halves)
+    return np.array(
+        [(one is not None and before[one] > 1) or (len(other) == right and after[other] > 1) for one, other in halves],
+        dtype=bool,
+    )
+
+
+def _repeated_windows(size: int, gram: int):
+    def compare(
+        contexts: list[bytes], n_windows: np.ndarray, leads: np.ndarray, docs: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        chosen = _may_share_a_window(contexts, leads, size, gram)
+        flags = np.zeros(n_windows.sum(), dtype=bool)
+        if chosen.any():
+            data = b"".join(context for context, wanted in zip(contexts, chosen, strict=True) if wanted)
+            flags[np.repeat(chosen, n_windows)] = _equal_to_a_neighbour(data, n_windows[chosen], size)
+        return flags
 
     return compare
 
 
+def _equal_to_a_neighbour(data: bytes, n_windows: np.ndarray, size: int) -> np.ndarray:
+    """For each window of contexts in a row, whether another one has the same bytes."""
+    owner = np.repeat(np.arange(len(n_windows)), n_windows)
+    begins = np.arange(len(owner)) + owner * (size - 1)
+    is_window = np.zeros(len(data), dtype=bool)
+    is_window[begins] = True
+    order = suffix_order(np.frombuffer(data, dtype=np.uint8).astype(np.int64) + 1)
+    order = order[is_window[order]]
+    # Only neighbours are compared, so a 64-bit hash of the prefix decides.
+    prefixes = gram_hashes(byte_units(data).hashes, size)[order]
+    equal = prefixes[1:] == prefixes[:-1]
+    repeated = np.zeros(len(data), dtype=bool)
+    repeated[order[1:][equal]] = True
+    repeated[order[:-1][equal]] = True
+    return repeated[begins]
+
+
 def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """``doc_id, text_hash, kept, n_bytes, n_removed, n_spans`` with all repeated strings taken out.
 
@@ -88,7 +119,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     repeat a document repeat its strings; an empty table gives an empty result. Other columns are
     ignored.
     """
-    finder = Finder(min_bytes, min(GRAM_BYTES, min_bytes), byte_units, _repeated_windows(min_bytes), keeps_first=False)
+    gram = min(GRAM_BYTES, min_bytes)
+    finder = Finder(min_bytes, gram, byte_units, _repeated_windows(min_bytes, gram), keeps_first=False)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
