@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplytrail.llm.storage import stored
 from supplytrail.llm.text import join_same, words
 
 WINDOW = 8
@@ -123,7 +124,8 @@ def frequent_line_share(docs: DataFrame, host: str, max_documents: int) -> DataF
     lines = texts.select(
         *KEY, "host", "text_chars", "at", F.length("line").alias("chars"), normal.alias("line")
     ).where("line != ''")
-    lines = lines.withColumn("line", F.xxhash64("line"))
+    # Needed twice, and much smaller than the texts.
+    lines = stored(lines.withColumn("line", F.xxhash64("line")), "lines")
     common = (
         lines.groupBy("host", "line", "text_hash")
         .agg(F.min("doc_id").alias("first_doc"))

@@ -56,7 +56,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     ]
     if revisit:
         headers += [f"WARC-Profile: {PROFILE}", f"X-Refers-To-Page-ID: {refers_to}"]
-    packer = zlib.compressobj(6, wbits=31)
+    packer = zlib.compressobj(1, wbits=31)
     return packer.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
