@@ -42,7 +42,7 @@ def month_bucket(date: str | Column) -> Column:
 
 
 def trace_key(item: str | Column, date: str | Column) -> Column:
-    """Trace id such as ``JER-21G-2026-08``: item code, a dash, and the month as yyyy-MM."""
+    """Trace id such as ``GUA-M-2026-08``: item code, a dash, and the month as yyyy-MM."""
     return F.concat(col_of(item), F.lit("-"), F.date_format(col_of(date), "yyyy-MM"))
 
 

@@ -129,7 +129,7 @@ def refresh_warehouse(
     wh = attached_warehouse(spark, tables_dir, "daily-run")
     sources = {t.name: ts.source(t) for t in specs.SOURCE_TABLES}
     batch_ids = {t.name: batch_id_for(t.name, at) for t in specs.SOURCE_TABLES}
-    summary = run_refresh(spark, wh, sources, at, batch_ids, RunOptions())
+    summary = run_refresh(spark, wh, sources, at, batch_ids, RunOptions(fail_when_blocked=False))
     # The summary is tiny; store it with the run so the result does not recompute the run.
     path = wh.path("state", "run_summary")
     summary.coalesce(1).write.mode("errorifexists").parquet(path)

@@ -23,8 +23,8 @@ from supplytrail.plans import marts as plan
 from supplytrail.plans.publish import publish_mart as publish
 from supplytrail.sources.warehouse import Warehouse
 
-# Test pepper of the pseudonymized build; real runs take it from a secret store.
-DEMO_PEPPER = "pepper"
+# The pepper in the SQL statements that check pseudonymized jobs; jobs have none of their own.
+STATEMENT_PEPPER = "pepper"
 
 
 def _current(raw: str, extra_filter: str = "") -> str:
@@ -92,7 +92,7 @@ TRACEABILITY_GAP_SQL = _gap_sql()
 GAP_ROWS_SQL = _gap_sql(built_at=False)
 EVENT_CHAIN_SQL = _events_sql()
 PSEUDONYMIZED_EVENT_CHAIN_SQL = _events_sql(
-    patient=f"sha256(nro_historia || '{DEMO_PEPPER}')"
+    patient=f"sha256(nro_historia || '{STATEMENT_PEPPER}')"
 )
 GAP_AS_OF_SQL = _gap_sql("_ingested_at <= TIMESTAMPTZ '2026-11-01 00:00:00+00'", built_at=False)
 COVERAGE_INDICATORS_SQL = f"""
@@ -135,8 +135,8 @@ def build_event_chain(
 def pseudonymize_event_chain(
     spark: SparkSession,
     tables_dir: str,
+    pepper: str,
     privacy: str = "on",
-    pepper: str = DEMO_PEPPER,
     built_at: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """The event mart with chart numbers replaced by a peppered SHA-256, published atomically."""

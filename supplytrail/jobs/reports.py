@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplytrail import specs
 from supplytrail.jobs.common import SNAPSHOT_TIME, raws, tables
 from supplytrail.jobs import marts
-from supplytrail.jobs.marts import DEMO_PEPPER, TRACEABILITY_GAP_SQL, _current, _events_sql
+from supplytrail.jobs.marts import STATEMENT_PEPPER, TRACEABILITY_GAP_SQL, _current, _events_sql
 from supplytrail.operators import approx, fifo
 from supplytrail.operators import reports as R
 from supplytrail.operators.gap import coverage_indicators
@@ -285,7 +285,7 @@ def clinician_charting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.clinician_charting(_current_stage(spark, tables_dir, specs.HC))
 
 
-PATIENT_ITEM_USAGE_SQL = f"""SELECT sha256(nro_historia || '{DEMO_PEPPER}') AS paciente_ref,
+PATIENT_ITEM_USAGE_SQL = f"""SELECT sha256(nro_historia || '{STATEMENT_PEPPER}') AS paciente_ref,
     insumo_codigo, count(*) AS entries,
     CAST(sum(CAST(cantidad AS DECIMAL(30,10))) AS DOUBLE) AS cantidad,
     min(fecha) AS first_fecha, max(fecha) AS last_fecha
@@ -294,7 +294,7 @@ GROUP BY ALL"""
 
 
 def patient_item_usage(
-    spark: SparkSession, tables_dir: str, pepper: str = DEMO_PEPPER
+    spark: SparkSession, tables_dir: str, pepper: str
 ) -> DataFrame:
     """Charted quantity per pseudonymized patient and item; no chart number is returned."""
     return R.patient_item_usage(spark, _current_stage(spark, tables_dir, specs.HC), pepper)
@@ -374,7 +374,8 @@ def heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dispensing_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next months' dispensed quantity per item, forecast from the monthly history."""
-    return approx.dispensing_forecast(_current_stage(spark, tables_dir, specs.ENTREGAS))
+    dispensings = _current_stage(spark, tables_dir, specs.ENTREGAS)
+    return approx.dispensing_forecast(dispensings, as_of=SNAPSHOT_TIME.date())
 
 
 def gap_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplytrail import specs
 from supplytrail.jobs.common import attached_warehouse, empty_warehouse
+from supplytrail.sources.tables import table_path, table_stream
 from supplytrail.specs import TableSpec
 from supplytrail.streaming import gap_totals as G
 from supplytrail.streaming import lateness as LT
@@ -14,12 +15,7 @@ from supplytrail.streaming import raw_ingest as RI
 
 
 def _raw_stream(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
-    return (
-        spark.readStream.schema(spec.raw_schema)
-        .option("pathGlobFilter", f"{spec.raw_name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    return table_stream(spark, table_path(tables_dir, spec.raw_name), spec.raw_schema)
 
 
 def stream_raw_ingest(
@@ -28,7 +24,7 @@ def stream_raw_ingest(
     """Ingest a source table's change rows as a stream; returns the rows appended to raw."""
     spec = specs.TABLES_BY_NAME[table]
     wh = attached_warehouse(spark, tables_dir, f"stream-{table}")
-    stream = RI.source_stream(spark, tables_dir, f"{table}.parquet", spec)
+    stream = table_stream(spark, table_path(tables_dir, table), spec.source_schema)
     RI.start_raw_ingest(spark, wh, stream, spec, f"ingest_{table}").awaitTermination()
     return RI.appended_rows(spark, wh, spec)
 
@@ -47,5 +43,6 @@ def stream_dispensing_with_lateness(
     """Monthly dispensed quantity per item from a stream, with late rows dropped."""
     wh = empty_warehouse(spark, "stream-dispensing")
     stream = _raw_stream(spark, tables_dir, specs.ENTREGAS)
-    LT.start_daily_dispensing(spark, wh, stream, "daily_dispensing", lateness).awaitTermination()
-    return LT.monthly_from_days(spark, wh, "daily_dispensing")
+    query = LT.start_daily_dispensing(spark, wh, stream, "daily_dispensing", lateness)
+    query.awaitTermination()
+    return LT.monthly_from_days(spark, wh, "daily_dispensing", LT.closed_until(query))

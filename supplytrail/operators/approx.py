@@ -8,6 +8,8 @@ reconciliation check always counts exactly.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,18 +80,22 @@ def heavy_hitters(dispensings: DataFrame, threshold: float = 0.01) -> DataFrame:
     )
 
 
-def dispensing_forecast(dispensings: DataFrame, history: int = 12, horizon: int = 3) -> DataFrame:
+def dispensing_forecast(
+    dispensings: DataFrame, horizon: int = 3, as_of: date | None = None
+) -> DataFrame:
     """Forecast of the next months' dispensed quantity per item from a linear trend.
 
-    The trend is a least-squares line over the item's last ``history`` months up to the latest
-    month of the table, counting months without dispensing as 0. Months are densified per item
-    with a bounded ``sequence`` (``history`` rows per item), not a join with a calendar.
+    The trend is a least-squares line over all months from the item's first one to the latest
+    month of the table, counting months without dispensing as 0. Months after ``as_of`` are typing
+    errors in the business date and are left out. Months are densified per item with a ``sequence``
+    as long as the item's history in months, not a join with a calendar.
     Forecasts are floored at 0. ``recent_avg`` is the mean of the last three months.
     """
     # One row per item and month: small, cached so the latest month and the fit share one pass.
     monthly = (
         dispensings.groupBy("insumo_codigo", month_start("fecha").alias("periodo"))
         .agg(F.sum(exact("cantidad")).cast("double").alias("qty"))
+        .where(F.lit(True) if as_of is None else F.col("periodo") <= F.lit(as_of))
         .persist()
     )
     end = monthly.agg(F.max("periodo").alias("_end")).first()["_end"]
@@ -102,11 +108,10 @@ def dispensing_forecast(dispensings: DataFrame, history: int = 12, horizon: int
             F.lit(0.0).alias("recent_avg"),
         ).limit(0)
     end_lit = F.lit(end)
-    start = F.add_months(end_lit, -(history - 1))
-    active = monthly.where(F.col("periodo") >= start).select("insumo_codigo").distinct()
-    grid = active.select(
+    first = monthly.groupBy("insumo_codigo").agg(F.min("periodo").alias("_first"))
+    grid = first.select(
         "insumo_codigo",
-        F.explode(F.sequence(start, end_lit, F.expr("INTERVAL 1 MONTH"))).alias("periodo"),
+        F.explode(F.sequence("_first", end_lit, F.expr("INTERVAL 1 MONTH"))).alias("periodo"),
     )
     series = grid.join(monthly, on=["insumo_codigo", "periodo"], how="left").select(
         "insumo_codigo",

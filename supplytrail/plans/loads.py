@@ -14,6 +14,7 @@ Only watermarks and counts travel through the Spark driver, as microseconds sinc
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -37,7 +38,7 @@ from supplytrail.operators.quality import rejected_rows, valid_rows
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans.current_state import CurrentStateStore
 from supplytrail.sources.tables import read_parquet
-from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit
+from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit, utc_micros
 from supplytrail.specs import TableSpec
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -162,6 +163,21 @@ def quarantine_invalid(
         warehouse.append_quarantine(rejected, spec, batch_id)
 
 
+def unused_batch_id(
+    spark: SparkSession, warehouse: Warehouse, spec: TableSpec, batch_id: str
+) -> str:
+    """The given batch id, or one derived from it if the warehouse already holds rows under it.
+
+    Raw rows are never deleted, so a load that is repeated with an id and finds more rows at the
+    source is a batch of its own.
+    """
+    free, attempt = batch_id, 1
+    while warehouse.has_batch(spark, spec, free):
+        free = uuid.uuid5(uuid.NAMESPACE_OID, f"{batch_id} {attempt}").hex
+        attempt += 1
+    return free
+
+
 def incremental_load(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -178,6 +194,7 @@ def incremental_load(
     a plain comparison with a literal, so it reaches the source as a pushed filter.
     """
     wm = watermark_of(spark, warehouse, spec.name)
+    batch_id = unused_batch_id(spark, warehouse, spec, batch_id)
     # Rows without a cursor can never be extracted; they are reported with the changed rows.
     # The delta is read from the source once and cached for the checks and the archive write.
     delta = source.where(changed_since(wm, upper) | F.col(specs.CURSOR).isNull()).persist(
@@ -188,8 +205,7 @@ def incremental_load(
         batch = to_raw_shape(valid_rows(delta), spec, batch_id, at)
         if batch.isEmpty():
             return LoadResult(spec.name, 0, batch_id, None, wm)
-        # A retry under the same batch id rewrites that batch's own archive folder and raw
-        # partition, so a load stopped half-way can be run again as it was.
+        # An archive folder left by an attempt that stopped before its raw rows is replaced.
         return store_batch(spark, warehouse, spec, batch, batch_id, at, wm, replace_archive=True)
     finally:
         delta.unpersist()
@@ -207,6 +223,7 @@ def full_snapshot_load(
 
     Each run appends a full copy; the latest-version rule absorbs the repeats downstream.
     """
+    batch_id = unused_batch_id(spark, warehouse, spec, batch_id)
     rows = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine_invalid(warehouse, spec, rows, batch_id, at)
@@ -257,6 +274,7 @@ def hash_change_capture(
     Returns the captured rows in raw form with ``change_kind``. The capture is archived and
     appended like any batch; there is no cursor, so no watermark is logged.
     """
+    batch_id = unused_batch_id(spark, warehouse, spec, batch_id)
     quarantine_invalid(warehouse, spec, source, batch_id, at)
     captured = changed_rows(source, warehouse.raw(spark, spec), spec)
     staged = captured.select(
@@ -265,8 +283,7 @@ def hash_change_capture(
         F.lit(batch_id).alias(specs.BATCH_ID),
         "change_kind",
     )
-    # Materialize the capture once: it is both appended to raw and returned to the caller. A
-    # retry under the same batch id replaces the capture of that batch.
+    # Materialize the capture once: it is both appended to raw and returned to the caller.
     capture_path = warehouse.path("captures", spec.name, batch_id)
     staged.write.mode("overwrite").option("compression", "zstd").parquet(capture_path)
     schema = T.StructType(
@@ -312,9 +329,9 @@ def history_backfill(
     Each non-empty window ``(start, end]`` is its own batch with its own load time and log row,
     whose watermark is the window's largest ``updated_at``. Windows are handled in rounds: the
     round's archive batches are written concurrently, then appended to raw in one job, then
-    logged. A restart reads the last written watermark and continues after it; a window cut short
-    by a stop is loaded again under the same batch id and load time, which rewrites the same raw
-    partition and archive folder. Rows that cannot be loaded are quarantined once.
+    logged. A restart reads the last written watermark and continues after it. A window stopped
+    before its log row is loaded again under the same id, which replaces its own rows; a window
+    continued above a logged watermark is a batch with an id of its own. Rows that cannot be loaded are quarantined once.
     """
     windows = list(enumerate(month_windows(source)))
     quarantine_invalid(warehouse, spec, source, batch_id_for(spec.name, first_load), first_load)
@@ -327,10 +344,13 @@ def history_backfill(
         at = first_load + timedelta(seconds=i)
         lower = max(start, watermark)
         in_window = incremental_extract(valid, lower, _next_month(start))
-        batch = to_raw_shape(in_window, spec, batch_id_for(spec.name, at), at)
+        batch_id = batch_id_for(spec.name, at)
+        if lower > start:
+            batch_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{batch_id} {utc_micros(lower)}").hex
+        batch = to_raw_shape(in_window, spec, batch_id, at)
         if lower > start and batch.isEmpty():
             return None
-        return archive_batch(warehouse, spec, batch, batch_id_for(spec.name, at), at, replace=True)
+        return archive_batch(warehouse, spec, batch, batch_id, at, replace=True)
 
     results = []
     for r in range(0, len(pending), round_size):

@@ -11,6 +11,7 @@ version that rewrites only the months touched.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -34,7 +35,8 @@ RUN_SUMMARY_SCHEMA = (
 
 CHECKS_SCHEMA = (
     "table_name string, watermark timestamp, source_rows bigint, raw_distinct_ids bigint, "
-    "difference bigint, severity string, passed boolean, checked_at timestamp"
+    "difference bigint, severity string, passed boolean, checked_at timestamp, "
+    "run_id string"
 )
 
 
@@ -46,7 +48,7 @@ class RunBlocked(RuntimeError):
 class RunOptions:
     privacy: str | None = None
     pepper: str | None = None
-    fail_when_blocked: bool = False
+    fail_when_blocked: bool = True
 
 
 def refresh_warehouse(
@@ -60,8 +62,8 @@ def refresh_warehouse(
     """The daily run. Returns one summary row per source table.
 
     Marts are rebuilt from the whole raw history even when nothing new arrived, and only when no
-    table reconciles with an ERROR; otherwise the previous marts stay published and, with
-    ``fail_when_blocked``, the run raises after recording its checks.
+    table reconciles with an ERROR; otherwise the previous marts stay published and the run
+    raises after recording its checks, unless ``fail_when_blocked`` is off.
     """
     if privacy_enabled(options.privacy):
         # Refuse a blank pepper before any job starts.
@@ -80,12 +82,14 @@ def refresh_warehouse(
             spec.name, sources[spec.name], warehouse.raw(spark, spec), loaded[spec.name].watermark
         )
         checks = one if checks is None else checks.unionByName(one)
+    # A run repeated at the same time is judged by its own checks.
+    run_id = uuid.uuid4().hex
     checks_path = warehouse.path("state", "quality_checks")
-    checks.withColumn("checked_at", ts_lit(at)).coalesce(1).write.mode("append").parquet(
-        checks_path
-    )
-    recorded = spark.read.schema(CHECKS_SCHEMA).parquet(checks_path).where(
-        F.col("checked_at") == ts_lit(at)
+    checks.withColumn("checked_at", ts_lit(at)).withColumn("run_id", F.lit(run_id)).coalesce(
+        1
+    ).write.mode("append").parquet(checks_path)
+    recorded = (
+        spark.read.schema(CHECKS_SCHEMA).parquet(checks_path).where(F.col("run_id") == run_id)
     )
     gate = quality_gate(recorded).first()
     proceed = bool(gate["proceed"])

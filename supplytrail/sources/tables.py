@@ -44,6 +44,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Files a stream takes up in one micro-batch.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A table as a stream of its files, whether it is one file or a folder of part files."""
+    # Streams take a single file only as the match of a pattern, so the last letter becomes one.
+    path = path if path.endswith("*") else f"{path[:-1]}[{path[-1]}]"
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(path)
+    )
+
+
 class TableSet:
     """The tables of one folder, read with their declared schemas."""
 
@@ -55,7 +72,15 @@ class TableSet:
         return table_path(self.dir, name)
 
     def read(self, name: str, schema: T.StructType, *, missing_ok: bool = False) -> DataFrame:
-        return read_parquet(self.spark, self.path(name), schema, missing_ok=missing_ok)
+        """A table's declared columns; one that the stored files lack is an error, not null."""
+        path = self.path(name)
+        found = read_parquet(self.spark, path, schema, missing_ok=missing_ok)
+        if found.inputFiles():
+            stored = {column.lower() for column in self.spark.read.parquet(path).columns}
+            absent = [column for column in schema.fieldNames() if column.lower() not in stored]
+            if absent:
+                raise ValueError(f"{path} has no column {', '.join(absent)}")
+        return found
 
     def source(self, spec: TableSpec) -> DataFrame:
         return self.read(spec.name, spec.source_schema)

@@ -178,6 +178,20 @@ class Warehouse:
             return empty_frame(spark, schema)
         return read_parquet(spark, path, schema, missing_ok=True)
 
+    def has_batch(self, spark: SparkSession, spec: TableSpec, batch_id: str) -> bool:
+        """Whether a batch of a table is logged or has raw rows; reads its own partition only."""
+        logged = self.ingest_state(spark).where(
+            (F.col("table_name") == spec.name) & (F.col("last_batch_id") == batch_id)
+        )
+        if not logged.isEmpty():
+            return True
+        path = self.path("raw", spec.name)
+        if not self.holds(path):
+            return False
+        partition = T.StructType([T.StructField(BATCH_PARTITION, T.StringType())])
+        rows = read_parquet(spark, path, partition, missing_ok=True)
+        return not rows.where(F.col(BATCH_PARTITION) == batch_id).isEmpty()
+
     # -- appending -------------------------------------------------------------------------------
     def append_raw(self, batch: DataFrame, spec: TableSpec) -> None:
         """Append versions to the raw history; rows are never updated or deleted.

@@ -11,6 +11,8 @@ watermark has passed its last day.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplytrail.functions.columns import EXACT, MICROS_PER_DAY, exact, month_start, utc_date
 from supplytrail.sources.warehouse import Warehouse
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAY_SINK_SCHEMA = (
     "insumo_codigo string, day_start timestamp, day_end timestamp, lines bigint, "
     "cantidad decimal(38,10)"
@@ -58,9 +61,20 @@ def start_daily_dispensing(
     )
 
 
-def monthly_from_days(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
-    """Month totals per item from the closed days in the sink."""
+def closed_until(query: StreamingQuery) -> datetime | None:
+    """The watermark a finished stream reached: all days that ended before it are closed."""
+    reached = [p["eventTime"].get("watermark") for p in query.recentProgress if p["eventTime"]]
+    moments = [datetime.fromisoformat(text) for text in reached if text]
+    return max(moments, default=None)
+
+
+def monthly_from_days(
+    spark: SparkSession, warehouse: Warehouse, name: str, until: datetime | None
+) -> DataFrame:
+    """Totals per item of the months that ended before ``until``, from the closed days."""
     days = spark.read.schema(DAY_SINK_SCHEMA).parquet(warehouse.path("streams", name, "daily"))
+    first_open = F.lit((until or EPOCH).astimezone(timezone.utc).date().replace(day=1))
+    days = days.where(utc_date("day_start") < first_open)
     return days.groupBy(
         "insumo_codigo", month_start(utc_date("day_start")).alias("periodo")
     ).agg(

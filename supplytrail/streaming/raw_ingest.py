@@ -34,18 +34,6 @@ from supplytrail.specs import TableSpec
 _PIN_SCHEMA = T.StructType([T.StructField("w", T.LongType())])
 
 
-def source_stream(
-    spark: SparkSession, folder: str, file_glob: str, spec: TableSpec, files_per_batch: int = 1
-) -> DataFrame:
-    """A source table's files as a stream with the declared schema."""
-    return (
-        spark.readStream.schema(spec.source_schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
-
-
 def pinned_watermark(
     spark: SparkSession, warehouse: Warehouse, spec: TableSpec, name: str
 ) -> datetime:
@@ -63,6 +51,23 @@ def pinned_watermark(
     return wm
 
 
+def epoch_time(spark: SparkSession, warehouse: Warehouse, name: str, epoch: int) -> datetime:
+    """The load time of an epoch, fixed when it first runs.
+
+    The time names the folders of the epoch's rows, so a replay after midnight or in another month
+    must find the same one.
+    """
+    path = warehouse.path("streams", name, "epoch_times", str(epoch))
+    stored = read_parquet(spark, path, _PIN_SCHEMA, missing_ok=True).first()
+    if stored is not None:
+        return from_micros(stored["w"])
+    at = datetime.now(timezone.utc)
+    spark.createDataFrame([(utc_micros(at),)], _PIN_SCHEMA).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return at
+
+
 def ingest_micro_batch(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -106,7 +111,7 @@ def start_raw_ingest(
 
     def each(batch: DataFrame, epoch: int) -> None:
         batch_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{checkpoint}#{epoch}").hex
-        at = datetime.now(timezone.utc)
+        at = epoch_time(spark, warehouse, name, epoch)
         ingest_micro_batch(spark, warehouse, spec, batch, batch_id, at, start_wm)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

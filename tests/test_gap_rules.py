@@ -80,82 +80,55 @@ def test_two_names_for_one_item_keep_the_smallest(spark):
     assert [r["insumo_nombre"] for r in gap] == ["Alfa"]
 
 
-# The small hospital seed: five items, six weekly purchases from 2026-07-06, ten weekdays of
-# dispensing from 2026-08-03, charting of three items except for the surgery ward, billing of
-# the first week. All values are made up for the tests.
-SEED_ITEMS = [
-    ("JER-21G", "unidad", 200, 12, True),
-    ("SUE-1000", "frasco", 80, 6, True),
-    ("ATB-AMX", "comp", 500, 20, False),
-    ("GAS-10", "paquete", 60, 4, False),
-    ("DIP-500", "ampolla", 150, 8, True),
+# Two wards' worth of three items over two months. All values are made up for the test, and the
+# expected results are worked out by hand from this table: (item, month, day, stage, quantity).
+TRAIL = [
+    ("GUA-M", 3, 2, "compras", 90),
+    ("GUA-M", 3, 9, "entregas_farmacia", 25),
+    ("GUA-M", 3, 19, "entregas_farmacia", 15),
+    ("GUA-M", 3, 9, "hc_registros", 25),
+    ("GUA-M", 3, 19, "hc_registros", 15),
+    ("GUA-M", 3, 30, "facturacion", 40),
+    ("GUA-M", 4, 7, "entregas_farmacia", 10),
+    ("VEN-10", 3, 5, "compras", 30),
+    ("VEN-10", 4, 8, "entregas_farmacia", 12),
+    ("VEN-10", 4, 8, "hc_registros", 9),
+    ("VEN-10", 4, 28, "facturacion", 12),
+    ("SON-14", 4, 14, "entregas_farmacia", 3),
+    ("SON-14", 4, 15, "facturacion", 3),
 ]
 
 
-def seed_raws(spark):
-    purchases, dispensings, charts, bills = [], [], [], []
-    mondays = [date(2026, 7, 6) + timedelta(weeks=w) for w in range(6)]
-    for d in mondays:
-        for code, unit, per_buy, _, _ in SEED_ITEMS:
-            updated = datetime(d.year, d.month, d.day, 18, tzinfo=UTC)
-            purchases.append(
-                (len(purchases) + 1, code, code, d, per_buy, unit, "prov", "OC", updated, LOADED,
-                 "b1")
-            )
-    days = [date(2026, 8, 3) + timedelta(days=k) for k in range(12)]
-    weekdays = [d for d in days if d.weekday() < 5]
-    n = 0
-    for d in weekdays:
-        for code, unit, _, per_give, charted in SEED_ITEMS:
-            n += 1
-            ward = "cirugia" if n % 3 == 2 else "guardia"
-            updated = datetime(d.year, d.month, d.day, 14, tzinfo=UTC)
-            dispensings.append((n, code, code, d, per_give, unit, ward, "R", updated, LOADED, "b1"))
-            if charted and ward != "cirugia":
-                charts.append(
-                    (n, code, code, d, per_give, unit, "HIST-1", "Dra. Ficticia",
-                     updated + timedelta(hours=2), LOADED, "b1")
-                )
-            if d <= date(2026, 8, 7):
-                bills.append(
-                    (n, code, code, d, per_give, unit, "F-1", "OS", updated + timedelta(days=1),
-                     LOADED, "b1")
-                )
-    return {
-        "compras": raw_rows(spark, specs.COMPRAS, purchases),
-        "entregas_farmacia": raw_rows(spark, specs.ENTREGAS, dispensings),
-        "hc_registros": raw_rows(spark, specs.HC, charts),
-        "facturacion": raw_rows(spark, specs.FACTURACION, bills),
-    }
-
-
-def test_seed_marts(spark):
-    raws = seed_raws(spark)
-    built = datetime(2026, 9, 1, 10, tzinfo=UTC)
-    events = plan.build_event_chain(spark, raws, built)
-    assert events.count() == 124
-    gap = {(r["insumo_codigo"], r["periodo"].month): r for r in plan.gap_rows(raws).collect()}
-    assert len(gap) == 10
-    assert {k[0] for k, r in gap.items() if k[1] == 7 and r["motivo"] == "sin_entrega"} == {
-        c for c, *_ in SEED_ITEMS
-    }
+def test_marts_of_a_small_hospital(spark):
+    rows = {table.name: [] for table in specs.SOURCE_TABLES}
+    for n, (item, month, day, table, quantity) in enumerate(TRAIL, start=1):
+        on = date(2025, month, day)
+        changed = datetime(2025, month, day, 20, tzinfo=UTC)
+        rows[table].append(
+            (n, item, item, on, quantity, "unidad", "uno", "dos", changed, LOADED, "b1")
+        )
+    raws = {name: raw_rows(spark, specs.TABLES_BY_NAME[name], given) for name, given in rows.items()}
+    built = datetime(2025, 5, 2, 7, tzinfo=UTC)
+    assert plan.build_event_chain(spark, raws, built).count() == len(TRAIL)
     fields = ("qty_compra", "qty_entrega", "qty_hc", "qty_facturacion", "motivo")
-    aug = {k[0]: tuple(r[f] for f in fields) for k, r in gap.items() if k[1] == 8}
-    assert aug == {
-        "JER-21G": (400, 120, 84, 60, "discrepancia"),
-        "SUE-1000": (160, 60, 36, 30, "discrepancia"),
-        "ATB-AMX": (1000, 200, 0, 100, "no_registrado_hc"),
-        "GAS-10": (120, 40, 0, 20, "no_registrado_hc"),
-        "DIP-500": (300, 80, 48, 40, "discrepancia"),
+    gap = {
+        (r["insumo_codigo"], r["periodo"].month): tuple(r[f] for f in fields)
+        for r in plan.gap_rows(raws).collect()
     }
-    ind = plan.build_coverage_indicators(plan.gap_rows(raws), built).collect()
-    values = {
-        (r["indicador"], r["periodo"].month): (r["numerador"], r["denominador"], r["valor"])
-        for r in ind
+    assert gap == {
+        ("GUA-M", 3): (90, 40, 40, 40, "completo"),
+        ("GUA-M", 4): (0, 10, 0, 0, "no_registrado_hc_ni_facturacion"),
+        ("VEN-10", 3): (30, 0, 0, 0, "sin_entrega"),
+        ("VEN-10", 4): (0, 12, 9, 12, "discrepancia"),
+        ("SON-14", 4): (0, 3, 0, 3, "no_registrado_hc"),
     }
-    assert values == {
-        ("cobertura_hc", 7): (0, 0, 0),
-        ("cobertura_facturacion", 7): (0, 0, 0),
-        ("cobertura_hc", 8): (168, 500, pytest.approx(0.336)),
-        ("cobertura_facturacion", 8): (250, 500, 0.5),
+    indicators = plan.build_coverage_indicators(plan.gap_rows(raws), built).collect()
+    assert {
+        (r["indicador"], r["periodo"].month): (r["numerador"], r["denominador"], r["valor"])
+        for r in indicators
+    } == {
+        ("cobertura_hc", 3): (40, 40, 1),
+        ("cobertura_facturacion", 3): (40, 40, 1),
+        ("cobertura_hc", 4): (9, 25, pytest.approx(0.36)),
+        ("cobertura_facturacion", 4): (15, 25, pytest.approx(0.6)),
     }

@@ -97,11 +97,15 @@ def test_late_commit_blocks_marts(spark, scratch):
     late = _row(99, "ITM-9", date(2026, 8, 1), 1, datetime(2026, 8, 1, tzinfo=UTC))
     sources = small_sources(spark, {"compras": [late]})
     with pytest.raises(RunBlocked):
-        run(spark, wh, sources, RUN2, fail_when_blocked=True)
+        run(spark, wh, sources, RUN2)
     assert wh.current_mart_paths(spark, specs.MART_GAP) == before
-    summary = run(spark, wh, sources, RUN3)
+    summary = run(spark, wh, sources, RUN3, fail_when_blocked=False)
     assert summary["compras"]["severity"] == "ERROR"
     assert not any(r["marts_published"] for r in summary.values())
+    # Once the late row is gone, a run at the same time passes on its own checks.
+    repaired = run(spark, wh, small_sources(spark), RUN3)
+    assert len(repaired) == 4
+    assert all(r["marts_published"] for r in repaired.values())
 
 
 def test_boundary_rewind_and_empty(spark, scratch):
@@ -228,6 +232,37 @@ def test_retry_under_the_same_batch_id(spark, scratch):
     assert wh.read_archive(spark, spec).count() == 3
 
 
+def test_repeated_load_after_the_source_grew_keeps_all_rows(spark, scratch):
+    spec = specs.COMPRAS
+    src = small_sources(spark)["compras"]
+    late = [_row(60 + i, "ITM-6", date(2026, 8, 21), 1, RUN1 - timedelta(hours=i)) for i in (1, 2)]
+    grown = src.unionByName(source_rows(spark, spec, late))
+    wh = Warehouse(f"{scratch}/changes")
+    L.incremental_load(spark, wh, src, spec, RUN1, "same")
+    assert L.incremental_load(spark, wh, grown, spec, RUN1, "same").rows == 2
+    assert wh.raw(spark, spec).count() == wh.read_archive(spark, spec).count() == 5
+    wh = Warehouse(f"{scratch}/snapshots")
+    L.full_snapshot_load(spark, wh, src, spec, RUN1, "same")
+    L.full_snapshot_load(spark, wh, grown, spec, RUN1, "same")
+    assert wh.raw(spark, spec).count() == wh.read_archive(spark, spec).count() == 8
+
+
+def test_backfill_continued_inside_a_month_keeps_all_rows(spark, scratch):
+    wh = Warehouse(scratch)
+    spec = specs.COMPRAS
+    march = [
+        _row(i, "ITM-1", date(2026, 3, 1), i, datetime(2026, 3, i, 12, tzinfo=UTC))
+        for i in range(1, 21)
+    ]
+
+    def ids(table, at):
+        return f"{table}-{at:%Y%m%d%H%M%S}"
+
+    L.history_backfill(spark, wh, source_rows(spark, spec, march[:10]), spec, RUN1, ids)
+    L.history_backfill(spark, wh, source_rows(spark, spec, march), spec, RUN1, ids)
+    assert wh.raw(spark, spec).count() == wh.read_archive(spark, spec).count() == 20
+
+
 def test_blank_pepper_stops_the_run_before_any_write(spark, scratch):
     wh = Warehouse(scratch, fresh=True)
     with pytest.raises(ValueError):

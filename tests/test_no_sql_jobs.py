@@ -35,8 +35,12 @@ def test_late_rows_are_dropped_after_the_bound(spark, scratch):
     reader = spark.readStream.schema(spec.raw_schema).option("maxFilesPerTrigger", 1)
     stream = reader.parquet(folder + "/*")
     wh = Warehouse(f"{scratch}/wh")
-    LT.start_daily_dispensing(spark, wh, stream, "daily", "7 days").awaitTermination()
-    months = {r["periodo"]: r for r in LT.monthly_from_days(spark, wh, "daily").collect()}
+    query = LT.start_daily_dispensing(spark, wh, stream, "daily", "7 days")
+    query.awaitTermination()
+    closed = LT.monthly_from_days(spark, wh, "daily", LT.closed_until(query))
+    months = {r["periodo"]: r for r in closed.collect()}
+    # September is not over at the bound, 2026-09-23.
+    assert set(months) == {date(2026, 8, 1)}
     august = months[date(2026, 8, 1)]
     assert august["cantidad"] == 25.0 and august["lines"] == 21
 
@@ -49,7 +53,7 @@ def test_forecast_matches_least_squares(spark):
         day = date(2026, 1 + k, 10)
         rows.append(raw_version(k + 1, "ITM-F", day, qty, A0, A0))
     df = raw_rows(spark, specs.ENTREGAS, rows)
-    got = approx.dispensing_forecast(df, history=6, horizon=2).orderBy("periodo").collect()
+    got = approx.dispensing_forecast(df, horizon=2).orderBy("periodo").collect()
     x = np.arange(-5, 1)
     y = np.array([monthly.get(k, 0.0) for k in range(6)])
     slope, intercept = np.polyfit(x, y, 1)

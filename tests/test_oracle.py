@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from oracle import compare
 
@@ -10,7 +12,7 @@ from supplytrail.jobs import history, loads, marts, quality, reports, streams
 CASES = {
     "build_event_chain": (marts.build_event_chain, marts.EVENT_CHAIN_SQL),
     "pseudonymize_event_chain": (
-        marts.pseudonymize_event_chain,
+        partial(marts.pseudonymize_event_chain, pepper=marts.STATEMENT_PEPPER),
         marts.PSEUDONYMIZED_EVENT_CHAIN_SQL,
     ),
     "build_traceability_gap": (marts.build_traceability_gap, marts.TRACEABILITY_GAP_SQL),
@@ -36,7 +38,10 @@ CASES = {
     "supplier_purchases": (reports.supplier_purchases, reports.SUPPLIER_PURCHASES_SQL),
     "insurer_billing": (reports.insurer_billing, reports.INSURER_BILLING_SQL),
     "clinician_charting": (reports.clinician_charting, reports.CLINICIAN_CHARTING_SQL),
-    "patient_item_usage": (reports.patient_item_usage, reports.PATIENT_ITEM_USAGE_SQL),
+    "patient_item_usage": (
+        partial(reports.patient_item_usage, pepper=marts.STATEMENT_PEPPER),
+        reports.PATIENT_ITEM_USAGE_SQL,
+    ),
     "late_entries_report": (reports.late_entries_report, reports.LATE_ENTRIES_REPORT_SQL),
     "latest_version": (history.latest_version, history.LATEST_VERSION_SQL),
     "version_history": (history.version_history, history.VERSION_HISTORY_SQL),

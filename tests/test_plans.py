@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import pytest
+from builders import source_rows
+
 from supplytrail import specs
 from supplytrail.jobs.common import raws, tables
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
+from supplytrail.sources.tables import TableSet
 from supplytrail.sources.warehouse import ts_lit
 
 
@@ -43,3 +47,10 @@ def test_gap_aggregation_is_partial_before_its_shuffle(spark, sf001):
     final, _, partial = plan_string.partition("Exchange hashpartitioning(insumo_codigo")
     assert "Aggregate" in partial.split("Exchange")[0]
     assert "Aggregate" in final
+
+
+def test_a_renamed_column_is_an_error(spark, scratch):
+    path = f"{scratch}/compras.parquet"
+    source_rows(spark, specs.COMPRAS, []).withColumnRenamed("cantidad", "qty").write.parquet(path)
+    with pytest.raises(ValueError, match="cantidad"):
+        TableSet(spark, scratch).source(specs.COMPRAS)

@@ -49,9 +49,9 @@ def test_hash_vector_and_switch():
 def _charts(spark):
     # Chart numbers and clinicians are made up for the test.
     rows = [
-        raw_version(1, "JER-21G", date(2026, 8, 3), 12, AT, AT, own=("HIST-1001", "Dra. Prueba")),
-        raw_version(2, "JER-21G", date(2026, 8, 4), 12, AT, AT, own=("", "Dr. Prueba")),
-        raw_version(3, "JER-21G", date(2026, 8, 5), 12, AT, AT, own=(None, "Dr. Prueba")),
+        raw_version(1, "GUA-M", date(2026, 8, 3), 12, AT, AT, own=("HIST-1001", "Dra. Prueba")),
+        raw_version(2, "GUA-M", date(2026, 8, 4), 12, AT, AT, own=("", "Dr. Prueba")),
+        raw_version(3, "GUA-M", date(2026, 8, 5), 12, AT, AT, own=(None, "Dr. Prueba")),
     ]
     raws = {t.name: raw_rows(spark, t, []) for t in specs.SOURCE_TABLES}
     raws["hc_registros"] = raw_rows(spark, specs.HC, rows)
@@ -95,4 +95,4 @@ def test_analyst_views(spark, scratch):
     got = spark.sql(
         "SELECT insumo_codigo, motivo, qty_entrega, qty_hc FROM trazabilidad_gap"
     ).collect()
-    assert [(r["insumo_codigo"], r["motivo"]) for r in got] == [("JER-21G", "sin_entrega")]
+    assert [(r["insumo_codigo"], r["motivo"]) for r in got] == [("GUA-M", "sin_entrega")]

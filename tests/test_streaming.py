@@ -9,6 +9,7 @@ from oracle import rows
 
 from supplytrail import specs
 from supplytrail.plans import marts as plan
+from supplytrail.sources.tables import table_stream
 from supplytrail.sources.warehouse import Warehouse
 from supplytrail.streaming import gap_totals as G
 from supplytrail.streaming import raw_ingest as RI
@@ -36,7 +37,7 @@ def test_raw_ingest_exactly_once_across_restarts(spark, scratch):
         source_rows(spark, spec, part).coalesce(1).write.parquet(f"{folder}/part{n}")
 
     def stream():
-        return RI.source_stream(spark, folder + "/*", "*.parquet", spec)
+        return table_stream(spark, folder + "/*", spec.source_schema, files_per_batch=1)
 
     RI.start_raw_ingest(spark, wh, stream(), spec, "ingest").awaitTermination()
     # The stream stops; more files arrive; it restarts from its checkpoint.
@@ -54,6 +55,19 @@ def test_raw_ingest_exactly_once_across_restarts(spark, scratch):
     assert logged.count() == logged.select("last_batch_id").distinct().count() == 3
 
 
+def test_a_table_streams_alike_as_a_file_and_as_a_folder(spark, scratch):
+    spec = specs.ENTREGAS
+    rows_given = source_rows(spark, spec, [_src(i, T + timedelta(hours=i)) for i in range(1, 9)])
+    rows_given.coalesce(1).write.parquet(f"{scratch}/one")
+    rows_given.repartition(4).write.parquet(f"{scratch}/many.parquet")
+    [single] = spark.read.parquet(f"{scratch}/one").inputFiles()
+    for n, path in enumerate([single, f"{scratch}/many.parquet"]):
+        wh = Warehouse(f"{scratch}/wh{n}")
+        stream = table_stream(spark, path, spec.source_schema, files_per_batch=1)
+        RI.start_raw_ingest(spark, wh, stream, spec, f"ingest{n}").awaitTermination()
+        assert RI.appended_rows(spark, wh, spec).count() == 8
+
+
 def test_gap_totals_withdraw_replaced_versions(spark, scratch):
     wh = Warehouse(f"{scratch}/wh")
     a, b = datetime(2026, 9, 1, tzinfo=UTC), datetime(2026, 9, 2, tzinfo=UTC)
