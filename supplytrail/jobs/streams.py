@@ -38,11 +38,11 @@ def stream_gap_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dispensing_with_lateness(
-    spark: SparkSession, tables_dir: str, lateness: str = "7 days"
+    spark: SparkSession, tables_dir: str, lateness_days: int = 7
 ) -> DataFrame:
-    """Monthly dispensed quantity per item from a stream, with late rows dropped."""
+    """Dispensed quantity per item and closed month from a stream, with late changes dropped."""
     wh = empty_warehouse(spark, "stream-dispensing")
     stream = _raw_stream(spark, tables_dir, specs.ENTREGAS)
-    query = LT.start_daily_dispensing(spark, wh, stream, "daily_dispensing", lateness)
-    query.awaitTermination()
-    return LT.monthly_from_days(spark, wh, "daily_dispensing", LT.closed_until(query))
+    name = "monthly_dispensing"
+    LT.start_monthly_dispensing(spark, wh, stream, name, lateness_days).awaitTermination()
+    return LT.closed_months(spark, wh, name, lateness_days)

@@ -1,17 +1,17 @@
 """A stored current-state table: the newest version per key, upserted batch by batch.
 
-Rows are spread over hash buckets of the key, one folder per bucket. An upsert reads only the
-buckets its keys fall in, keeps the winning version per key (newest change, then newest load;
-equal versions are copies) and writes new folders for those buckets; untouched buckets keep
-their folders. A commit log row per upsert names the folders of the new version, so readers
-switch in one step, a stopped upsert changes nothing, and merging the same batch again leaves
-the table as it was.
+Every upsert appends only the versions of its batch that became current, each next to the version
+it replaced, so the rows written follow the batch and not the table. Readers take the newest
+version per key over all folders. Once there are many folders, the next upsert also writes their
+merged state as one folder, ordered by key. A commit log row per upsert names the folders, so
+readers switch in one step, a stopped upsert changes nothing, and merging the same batch again
+leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,12 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
-from supplytrail.plans.publish import partition_folders, write_partitioned
 from supplytrail.sources.tables import empty_frame, read_parquet
 
-BUCKET = "_bucket"
-# Buckets per table; raise it with the data so one bucket stays a comfortable single task.
-DEFAULT_BUCKETS = 64
+# Folders a table may consist of before they are merged into one.
+MAX_FOLDERS = 50
 
 LOG_SCHEMA = T.StructType(
     [
@@ -35,23 +33,6 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-@dataclass(frozen=True)
-class StagedUpsert:
-    """New bucket folders written aside, and what the upsert changed.
-
-    ``became_current`` and ``replaced`` are served from a cache held until ``release``.
-    """
-
-    folders: list[str]
-    became_current: DataFrame
-    replaced: DataFrame
-    cached: tuple[DataFrame, ...] = ()
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
-
-
 def newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(F.desc(specs.CURSOR), F.desc(specs.INGESTED_AT))
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
@@ -64,16 +45,13 @@ class CurrentStateStore:
         root: str,
         schema: T.StructType,
         keys: list[str],
-        buckets: int = DEFAULT_BUCKETS,
+        max_folders: int = MAX_FOLDERS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
-        self.buckets = buckets
-
-    def bucket(self):
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        self.max_folders = max_folders
 
     def create(self) -> CurrentStateStore:
         """Create the empty commit log."""
@@ -88,45 +66,71 @@ class CurrentStateStore:
         last = self.last_commit()
         return [] if last is None else list(last["paths"])
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _versions(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows.select(*self.schema.fieldNames())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
-        return self._read(self.folders())
+        return newest_per_key(self._versions(self.folders()), self.keys)
 
-    def stage(self, batch: DataFrame, folders: list[str], version: str) -> StagedUpsert:
-        """Write the upserted buckets aside; nothing is visible until ``commit``."""
-        incoming = newest_per_key(batch.select(*self.schema.fieldNames()), self.keys).withColumn(
-            BUCKET, self.bucket()
-        )
-        touched = {r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()}
-        by_bucket = partition_folders(self.spark, folders, BUCKET)
-        if not touched:
-            empty = empty_frame(self.spark, self.schema)
-            return StagedUpsert(list(folders), empty, empty)
-        stored = self._read([p for b, p in by_bucket.items() if b in touched]).withColumn(
-            BUCKET, self.bucket()
+    def changes(self, batch: DataFrame, folders: list[str]) -> DataFrame:
+        """The versions of a batch that become current, each with the one it replaces.
+
+        ``replaced`` is null for a new key. Keys are compared as structs, so null equals null.
+        """
+        columns = self.schema.fieldNames()
+        key = F.struct(*self.keys).alias("_key")
+        incoming = newest_per_key(batch.select(*columns), self.keys).select("*", key)
+        if not folders:
+            return incoming.drop("_key").withColumn("replaced", F.lit(None).cast(self.schema))
+        held = self._versions(folders).select("*", key).join(
+            batch.select(key), on="_key", how="left_semi"
         )
-        ids = incoming.select(*self.keys)
-        old = stored.join(ids, on=self.keys, how="left_semi")
-        both = old.withColumn("_old", F.lit(True)).unionByName(
-            incoming.withColumn("_old", F.lit(False))
+        held = newest_per_key(held, self.keys).select(
+            "_key", F.struct(*columns).alias("replaced")
         )
-        # Used by the write below and by the caller's change report: computed once.
-        ranked = newest_per_key(both, self.keys).persist()
-        became = ranked.where(~F.col("_old")).drop("_old")
-        replaced = old.join(became.select(*self.keys), on=self.keys, how="left_semi")
-        rows = stored.join(ids, on=self.keys, how="left_anti").unionByName(
-            ranked.drop("_old")
+        order = (specs.CURSOR, specs.INGESTED_AT)
+        newer = F.struct(*order) > F.struct(*[F.col(f"replaced.{c}").alias(c) for c in order])
+        return (
+            incoming.join(held, on="_key", how="left")
+            .where(F.col("replaced").isNull() | newer)
+            .drop("_key")
         )
+
+    def stage(
+        self,
+        batch: DataFrame,
+        folders: list[str],
+        version: str,
+        accept: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> tuple[DataFrame, list[str]]:
+        """Write the changes of a batch aside; nothing is visible until ``commit``.
+
+        Returns the written changes and the folders of the new state. ``accept`` may leave out
+        changes before they are written.
+        """
+        changes = self.changes(batch, folders)
+        if accept is not None:
+            changes = accept(changes)
+        if not folders:
+            # The first fill is ordered by key, so later look-ups skip most of its files.
+            changes = changes.repartitionByRange(*self.keys)
         target = f"{self.root}/{version}"
-        _, fresh = write_partitioned(rows.select(*self.schema.fieldNames(), BUCKET), target, BUCKET)
-        kept = {b: p for b, p in by_bucket.items() if b not in touched}
-        merged = [p for _, p in sorted({**kept, **fresh}.items())]
-        return StagedUpsert(merged, became.drop(BUCKET), replaced.drop(BUCKET), (ranked,))
+        schema = changes.schema
+        changes.sortWithinPartitions(*self.keys).write.mode("errorifexists").option(
+            "compression", "zstd"
+        ).parquet(target)
+        state = [*folders, target]
+        if len(state) > self.max_folders:
+            merged = f"{target}-merged"
+            newest_per_key(self._versions(state), self.keys).repartitionByRange(
+                *self.keys
+            ).sortWithinPartitions(*self.keys).write.mode("errorifexists").option(
+                "compression", "zstd"
+            ).parquet(merged)
+            state = [merged]
+        return self.spark.read.schema(schema).parquet(target), state
 
     def commit(self, sequence: int, folders: list[str]) -> None:
         row = self.spark.createDataFrame(
@@ -134,14 +138,12 @@ class CurrentStateStore:
         )
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
-    def upsert(self, batch: DataFrame, sequence: int) -> StagedUpsert:
+    def upsert(self, batch: DataFrame, sequence: int) -> None:
         """Merge a batch and switch readers to the result; a sequence already committed is
         skipped, so a repeated call after a stop does nothing twice."""
         last = self.last_commit()
         if last is not None and last["sequence"] >= sequence:
-            empty = empty_frame(self.spark, self.schema)
-            return StagedUpsert(list(last["paths"]), empty, empty)
-        staged = self.stage(batch, self.folders(), f"s{sequence:012d}_{uuid.uuid4().hex[:8]}")
-        self.commit(sequence, staged.folders)
-        staged.release()
-        return staged
+            return
+        version = f"s{sequence:012d}_{uuid.uuid4().hex[:8]}"
+        _, folders = self.stage(batch, [] if last is None else list(last["paths"]), version)
+        self.commit(sequence, folders)

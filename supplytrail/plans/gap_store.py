@@ -5,11 +5,10 @@ micro-batch). A version counts only while it is its id's current version; when a
 newer one arrives, the older one's contribution is withdrawn, even if the update moved the row
 to another item or month. Two stored tables make this incremental:
 
-* ``current``: the current version per (stage, id) in a hash-bucketed current-state table, so a
-  micro-batch reads and rewrites only the buckets its ids fall in;
-* ``totals``: per (item, month) the exact quantity of each stage, the event count and the count
-  of events per item name (so the smallest name survives withdrawals), partitioned by month, so
-  a micro-batch rewrites only the months it touches.
+* ``current``: the current version per (stage, id) in a current-state table;
+* ``totals``: signed changes per item, month and item name: the exact quantity of each stage and
+  the number of events. Their sum is the state, so a batch only appends; the name of an item is
+  the smallest one that still has events.
 
 Each batch writes its new folders aside and then appends one commit row naming the folders of
 both tables and the batch's sequence number. A re-run sequence (after a restart) finds its commit
@@ -20,7 +19,8 @@ counted twice.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from collections.abc import Callable
+from datetime import date, datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +30,12 @@ from pyspark.sql import types as T
 from supplytrail import specs
 from supplytrail.functions.columns import EXACT, exact, month_bucket, month_start
 from supplytrail.operators.gap import classify_gap
-from supplytrail.plans.current_state import CurrentStateStore
-from supplytrail.plans.publish import partition_folders, write_partitioned
-from supplytrail.sources.tables import read_parquet
+from supplytrail.plans.current_state import MAX_FOLDERS, CurrentStateStore
+from supplytrail.sources.tables import empty_frame, read_parquet
 from supplytrail.sources.warehouse import Warehouse
 
-# Hash buckets of the current-version table; raise it with the data so a bucket stays a
-# comfortable single-task size.
-BUCKETS = 64
-MONTH = "_month"
 STAGE_QTY = specs.GAP.quantity_columns
+ITEM_MONTH = ["insumo_codigo", "periodo"]
 
 VERSION_SCHEMA = T.StructType(
     [
@@ -57,9 +53,9 @@ TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("insumo_codigo", T.StringType()),
         T.StructField("periodo", T.DateType()),
+        T.StructField("insumo_nombre", T.StringType()),
         *[T.StructField(c, EXACT) for c in STAGE_QTY.values()],
         T.StructField("events", T.LongType()),
-        T.StructField("names", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 COMMIT_SCHEMA = T.StructType(
@@ -73,7 +69,7 @@ COMMIT_SCHEMA = T.StructType(
 
 
 def stage_versions(raws: dict[str, DataFrame]) -> DataFrame:
-    """Raw rows of the four stages (static or streaming) in one narrow shape with a stage label."""
+    """Raw rows of the given stages (static or streaming) in one narrow shape with a stage label."""
     parts = [
         raws[s.table.name].select(
             F.lit(s.stage).alias("stage"),
@@ -86,23 +82,58 @@ def stage_versions(raws: dict[str, DataFrame]) -> DataFrame:
             "_ingested_at",
         )
         for s in specs.STAGES
+        if s.table.name in raws
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def contribution(versions: DataFrame, sign: int) -> DataFrame:
+    """What versions add to the totals of their item and month, or take from them."""
+    zero = F.lit(0).cast(EXACT)
+    quantities = [
+        (F.when(F.col("stage") == stage, exact("cantidad")).otherwise(zero) * sign)
+        .cast(EXACT)
+        .alias(column)
+        for stage, column in STAGE_QTY.items()
+    ]
+    return versions.select(
+        "insumo_codigo",
+        month_start("fecha").alias("periodo"),
+        "insumo_nombre",
+        *quantities,
+        F.lit(sign).cast("long").alias("events"),
+    )
+
+
+def summed(changes: DataFrame) -> DataFrame:
+    """Signed changes added up per item, month and name."""
+    measures = [*STAGE_QTY.values(), "events"]
+    types = {f.name: f.dataType for f in TOTALS_SCHEMA}
+    return changes.groupBy(*ITEM_MONTH, "insumo_nombre").agg(
+        *[F.sum(m).cast(types[m]).alias(m) for m in measures]
+    )
+
+
 class GapStore:
     """The stored current versions and item-month totals, with their commit log."""
 
-    def __init__(self, spark: SparkSession, warehouse: Warehouse, name: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        warehouse: Warehouse,
+        name: str,
+        max_folders: int = MAX_FOLDERS,
+    ):
         self.spark = spark
         self.root = warehouse.path("gap_stores", name)
+        self.max_folders = max_folders
         self.current = CurrentStateStore(
-            spark, f"{self.root}/current", VERSION_SCHEMA, ["stage", "id"], BUCKETS
+            spark, f"{self.root}/current", VERSION_SCHEMA, ["stage", "id"], max_folders
         )
 
     def create(self) -> GapStore:
         """Create the empty commit log, so the first micro-batch finds it."""
-        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(
+        empty_frame(self.spark, COMMIT_SCHEMA).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
         return self
@@ -111,132 +142,76 @@ class GapStore:
         log = read_parquet(self.spark, f"{self.root}/_commits", COMMIT_SCHEMA, missing_ok=True)
         return log.orderBy(F.desc("epoch")).first()
 
-    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
+    def _changes(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+            return empty_frame(self.spark, TOTALS_SCHEMA)
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(*paths)
 
-    def totals(self) -> DataFrame:
-        last = self.last_commit()
-        return self._read([] if last is None else list(last["totals_paths"]), TOTALS_SCHEMA)
+    def totals(self, months: set[int] | None = None) -> DataFrame:
+        """Quantities, events and smallest live name per item and month.
 
-    def apply(self, batch: DataFrame, epoch: int) -> set[int]:
-        """Fold a batch of versions in; returns the months (yyyymm) whose totals changed."""
+        With ``months`` (yyyymm), only theirs; files are ordered by month, so the scan skips
+        the others.
+        """
         last = self.last_commit()
-        if last is not None and last["epoch"] >= epoch:
-            return set()  # already committed before a restart
-        cur_paths = [] if last is None else list(last["current_paths"])
-        tot_paths = [] if last is None else list(last["totals_paths"])
-        spark = self.spark
-        version = f"e{epoch:012d}_{uuid.uuid4().hex[:8]}"
-        # The micro-batch feeds several steps; read it from the source once.
-        batch = batch.persist()
-        staged = self.current.stage(batch, cur_paths, version)
-
-        def contribution(rows: DataFrame, sign: int) -> DataFrame:
-            zero = F.lit(0).cast(EXACT)
-            return rows.select(
-                "insumo_codigo",
-                month_start("fecha").alias("periodo"),
-                "insumo_nombre",
-                *[
-                    (F.when(F.col("stage") == st, exact("cantidad")).otherwise(zero) * sign)
-                    .cast(EXACT)
-                    .alias(col)
-                    for st, col in STAGE_QTY.items()
-                ],
-                F.lit(sign).cast("long").alias("events"),
+        changes = self._changes([] if last is None else list(last["totals_paths"]))
+        if months is not None:
+            changes = changes.where(
+                F.col("periodo").isin([date(m // 100, m % 100, 1) for m in months])
             )
-
-        deltas = contribution(staged.became_current, 1).unionByName(
-            contribution(staged.replaced, -1)
-        )
-        per_name = deltas.groupBy("insumo_codigo", "periodo", "insumo_nombre").agg(
-            F.sum("events").alias("_n")
-        )
-        name_maps = (
-            per_name.where(F.col("_n") != 0)
-            .groupBy("insumo_codigo", "periodo")
+        live = F.when(F.col("events") > 0, F.col("insumo_nombre"))
+        return (
+            summed(changes)
+            .groupBy(*ITEM_MONTH)
             .agg(
-                F.map_from_entries(F.collect_list(F.struct("insumo_nombre", "_n"))).alias(
-                    "_dnames"
-                )
+                F.min(live).alias("insumo_nombre"),
+                *[F.sum(c).cast(EXACT).alias(c) for c in STAGE_QTY.values()],
+                F.sum("events").alias("events"),
             )
+            .where(F.col("events") > 0)
         )
-        sums = deltas.groupBy("insumo_codigo", "periodo").agg(
-            *[F.sum(c).alias(f"_d_{c}") for c in STAGE_QTY.values()],
-            F.sum("events").alias("_devents"),
-        )
-        delta = sums.join(name_maps, on=["insumo_codigo", "periodo"], how="left").persist()
-        months = {
-            r["m"]
-            for r in delta.select(month_bucket("periodo").alias("m"))
-            .distinct()
-            .collect()
-        }
-        month_dirs = partition_folders(spark, tot_paths, MONTH)
-        old_totals = self._read([p for m, p in month_dirs.items() if m in months], TOTALS_SCHEMA)
-        merged = old_totals.join(delta, on=["insumo_codigo", "periodo"], how="full_outer")
-        zero = F.lit(0).cast(EXACT)
-        none = F.create_map().cast("map<string,bigint>")
-        no_events = F.lit(0).cast("long")
-        add_names = F.map_filter(
-            F.map_zip_with(
-                F.coalesce("names", none),
-                F.coalesce("_dnames", none),
-                lambda k, a, b: F.coalesce(a, no_events) + F.coalesce(b, no_events),
-            ),
-            lambda k, v: v > 0,
-        )
-        new_totals = merged.select(
-            "insumo_codigo",
-            "periodo",
-            *[
-                (F.coalesce(F.col(c), zero) + F.coalesce(F.col(f"_d_{c}"), zero))
-                .cast(EXACT)
-                .alias(c)
-                for c in STAGE_QTY.values()
-            ],
-            (F.coalesce("events", no_events) + F.coalesce("_devents", no_events)).alias("events"),
-            add_names.alias("names"),
-        ).where(F.col("events") > 0)
-
-        new_totals_path = f"{self.root}/totals/{version}"
-        _, fresh_months = write_partitioned(
-            new_totals.withColumn(MONTH, month_bucket("periodo")), new_totals_path, MONTH
-        )
-        kept_months = {m: p for m, p in month_dirs.items() if m not in months}
-        commit = spark.createDataFrame(
-            [
-                (
-                    epoch,
-                    staged.folders,
-                    [p for _, p in sorted({**kept_months, **fresh_months}.items())],
-                    datetime.now(timezone.utc),
-                )
-            ],
-            COMMIT_SCHEMA,
+
+    def apply(
+        self,
+        batch: DataFrame,
+        epoch: int,
+        accept: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> set[int]:
+        """Fold a batch of versions in; returns the months (yyyymm) whose totals changed.
+
+        ``accept`` may leave out changes, given as new versions with the ones they replace.
+        """
+        last = self.last_commit()
+        if last is not None and last["epoch"] >= epoch:
+            return set()  # already committed before a restart
+        current_paths = [] if last is None else list(last["current_paths"])
+        totals_paths = [] if last is None else list(last["totals_paths"])
+        version = f"e{epoch:012d}_{uuid.uuid4().hex[:8]}"
+        changes, current_paths = self.current.stage(batch, current_paths, version, accept)
+
+        replaced = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
+        added = summed(contribution(changes, 1).unionByName(contribution(replaced, -1)))
+        target = f"{self.root}/totals/{version}"
+        self._write_totals(added, target)
+        fresh = self._changes([target]).select(month_bucket("periodo").alias("m")).distinct()
+        months = {r["m"] for r in fresh.collect() if r["m"] is not None}
+        totals_paths.append(target)
+        if len(totals_paths) > self.max_folders:
+            merged = f"{target}-merged"
+            self._write_totals(summed(self._changes(totals_paths)).where("events <> 0"), merged)
+            totals_paths = [merged]
+        commit = self.spark.createDataFrame(
+            [(epoch, current_paths, totals_paths, datetime.now(timezone.utc))], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        delta.unpersist()
-        staged.release()
-        batch.unpersist()
         return months
 
-    def totals_of_months(self, months: set[int]) -> DataFrame:
-        """Stored totals of the given months only, read from their month folders."""
-        last = self.last_commit()
-        paths = [] if last is None else list(last["totals_paths"])
-        folders = partition_folders(self.spark, paths, MONTH)
-        return self._read([p for m, p in folders.items() if m in months], TOTALS_SCHEMA)
+    def _write_totals(self, rows: DataFrame, path: str) -> None:
+        rows.sortWithinPartitions("periodo").write.mode("errorifexists").option(
+            "compression", "zstd"
+        ).parquet(path)
 
 
 def gap_from_totals(totals: DataFrame) -> DataFrame:
-    """Gap rows from the stored totals: the smallest live name, quantities, deltas and reason."""
-    shaped = totals.select(
-        "insumo_codigo",
-        "periodo",
-        F.array_min(F.map_keys("names")).alias("insumo_nombre"),
-        *STAGE_QTY.values(),
-    )
-    return classify_gap(shaped)
+    """Gap rows from the stored totals: name, quantities, their differences and the reason."""
+    return classify_gap(totals)

@@ -372,15 +372,18 @@ def merge_batches_in_order(
 ) -> DataFrame:
     """Keep a current-state table by upserting the raw batches in load order.
 
-    Batches are merged one load month at a time into a hash-bucketed current-state table; each
-    round rewrites only the buckets its ids fall in. The rule is idempotent, so merging a batch
-    twice or out of order changes nothing.
+    The batches before the newest load fill the table in one pass; the newest one is merged into
+    it as every later load will be. The rule is idempotent, so merging a batch twice or out of
+    order changes nothing.
     """
-    load_month = month_bucket(utc_date(specs.INGESTED_AT))
-    months = [r["m"] for r in raw.select(load_month.alias("m")).distinct().orderBy("m").collect()]
     store = CurrentStateStore(
         spark, warehouse.path("current", name), spec.raw_schema, [specs.KEY]
     ).create()
-    for sequence, m in enumerate(months, start=1):
-        store.upsert(raw.where(load_month == F.lit(m)), sequence)
+    newest = raw.agg(F.max(F.unix_micros(specs.INGESTED_AT)).alias("m")).first()["m"]
+    if newest is None:
+        store.upsert(raw, 1)
+        return store.read()
+    is_newest = F.col(specs.INGESTED_AT).eqNullSafe(ts_lit(from_micros(newest)))
+    store.upsert(raw.where(~is_newest), 1)
+    store.upsert(raw.where(is_newest), 2)
     return store.read()

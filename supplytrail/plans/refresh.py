@@ -137,7 +137,7 @@ def refresh_gap_months(
     equals a full rebuild over all rows. Work is proportional to the batch and the touched months.
     """
     months = store.apply(stage_versions(batches), sequence)
-    rebuilt = gap_from_totals(store.totals_of_months(months)).withColumn(
+    rebuilt = gap_from_totals(store.totals(months)).withColumn(
         "_built_at", ts_lit(built_at)
     )
     return publish_months(spark, warehouse, specs.MART_GAP, rebuilt, months, by_month="periodo")

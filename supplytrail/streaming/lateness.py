@@ -1,59 +1,84 @@
-"""Streaming monthly dispensed quantity with an event-time lateness bound.
-
-Rows are timed by their business date. The stream keeps a watermark ``lateness`` behind the
-newest business date it has seen: daily totals per item are emitted once the watermark passes
-the day, and rows for days already closed are dropped, which bounds the state kept. A row is
-judged against the watermark reached by the previous micro-batch, so a row that arrives in the
-very batch that moves the watermark past its day still counts. Closed days
-are appended to a Parquet sink; month totals are read from it, and a month is closed once the
-watermark has passed its last day.
+"""Streaming monthly dispensed quantity with a lateness bound on the business date.
+
+A month is closed once the newest business date seen lies more than the bound past its last day.
+Only current versions count: an update withdraws the version it replaces, also when it moves the
+row to another month. A closed month is final: a change that would add to it or withdraw from it
+is dropped. A batch is judged by the dates that earlier batches reached, so a row that arrives in
+the very batch that closes its month still counts. The date reached is stored per batch before the
+batch is folded in, so a batch repeated after a restart is judged in the same way.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from supplytrail.functions.columns import EXACT, MICROS_PER_DAY, exact, month_start, utc_date
+from supplytrail import specs
+from supplytrail.plans.gap_store import GapStore, stage_versions
+from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse
 
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-DAY_SINK_SCHEMA = (
-    "insumo_codigo string, day_start timestamp, day_end timestamp, lines bigint, "
-    "cantidad decimal(38,10)"
-)
+DISPENSED = specs.GAP.quantity_columns[specs.GAP.dispensed]
+REACHED_SCHEMA = "epoch bigint, newest date"
+
+
+def first_open_month(
+    spark: SparkSession, warehouse: Warehouse, name: str, lateness_days: int, before: int | None = None
+) -> date | None:
+    """First day of the oldest month still open, by the dates reached before a batch."""
+    path = warehouse.path("streams", name, "reached")
+    schema = spark.createDataFrame([], REACHED_SCHEMA).schema
+    reached = read_parquet(spark, path, schema, missing_ok=True)
+    if before is not None:
+        reached = reached.where(F.col("epoch") < before)
+    newest = reached.agg(F.max("newest")).first()[0]
+    return None if newest is None else (newest - timedelta(days=lateness_days)).replace(day=1)
+
+
+def fold_dispensings(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    name: str,
+    dispensings: DataFrame,
+    epoch: int,
+    lateness_days: int,
+) -> None:
+    """Add one batch of raw dispensing versions to the months that are still open."""
+    dispensings.agg(F.max("fecha").alias("newest")).select(
+        F.lit(epoch).cast("long").alias("epoch"), "newest"
+    ).write.mode("append").parquet(warehouse.path("streams", name, "reached"))
+    opened = first_open_month(spark, warehouse, name, lateness_days, before=epoch)
+
+    def still_open(changes: DataFrame) -> DataFrame:
+        if opened is None:
+            return changes
+        replaced = F.col("replaced.fecha")
+        return changes.where(
+            (F.col("fecha") >= F.lit(opened)) & (replaced.isNull() | (replaced >= F.lit(opened)))
+        )
+
+    versions = stage_versions({specs.ENTREGAS.name: dispensings})
+    GapStore(spark, warehouse, name).apply(versions, epoch, still_open)
 
 
-def start_daily_dispensing(
+def start_monthly_dispensing(
     spark: SparkSession,
     warehouse: Warehouse,
     dispensings: DataFrame,
     name: str,
-    lateness: str = "7 days",
+    lateness_days: int = 7,
 ) -> StreamingQuery:
-    """Daily dispensed quantity per item, closed ``lateness`` after the day, appended to a sink."""
-    # Midnight UTC of the business date, whatever the session time zone.
-    midnight = F.unix_date("fecha").cast("long") * F.lit(MICROS_PER_DAY)
-    timed = dispensings.withColumn("_event", F.timestamp_micros(midnight))
-    daily = (
-        timed.withWatermark("_event", lateness)
-        .groupBy("insumo_codigo", F.window("_event", "1 day").alias("_day"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum(exact("cantidad")).alias("cantidad"))
-        .select(
-            "insumo_codigo",
-            F.col("_day.start").alias("day_start"),
-            F.col("_day.end").alias("day_end"),
-            "lines",
-            F.col("cantidad").cast("decimal(38,10)").alias("cantidad"),
-        )
-    )
+    """Maintain the monthly dispensed quantity per item from a stream of raw versions."""
+    GapStore(spark, warehouse, name).create()
     return (
-        daily.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", warehouse.path("streams", name, "daily"))
+        dispensings.writeStream.foreachBatch(
+            lambda rows, epoch: fold_dispensings(
+                spark, warehouse, name, rows, epoch, lateness_days
+            )
+        )
         .option("checkpointLocation", warehouse.path("streams", name, "checkpoint"))
         .trigger(availableNow=True)
         .queryName(name)
@@ -61,24 +86,19 @@ def start_daily_dispensing(
     )
 
 
-def closed_until(query: StreamingQuery) -> datetime | None:
-    """The watermark a finished stream reached: all days that ended before it are closed."""
-    reached = [p["eventTime"].get("watermark") for p in query.recentProgress if p["eventTime"]]
-    moments = [datetime.fromisoformat(text) for text in reached if text]
-    return max(moments, default=None)
-
-
-def monthly_from_days(
-    spark: SparkSession, warehouse: Warehouse, name: str, until: datetime | None
+def closed_months(
+    spark: SparkSession, warehouse: Warehouse, name: str, lateness_days: int = 7
 ) -> DataFrame:
-    """Totals per item of the months that ended before ``until``, from the closed days."""
-    days = spark.read.schema(DAY_SINK_SCHEMA).parquet(warehouse.path("streams", name, "daily"))
-    first_open = F.lit((until or EPOCH).astimezone(timezone.utc).date().replace(day=1))
-    days = days.where(utc_date("day_start") < first_open)
-    return days.groupBy(
-        "insumo_codigo", month_start(utc_date("day_start")).alias("periodo")
-    ).agg(
-        F.sum("lines").alias("lines"),
-        F.sum("cantidad").cast(EXACT).cast("double").alias("cantidad"),
-        F.count(F.lit(1)).alias("closed_days"),
+    """Per item and closed month: the number of current dispensing lines and their quantity."""
+    opened = first_open_month(spark, warehouse, name, lateness_days)
+    return (
+        GapStore(spark, warehouse, name)
+        .totals()
+        .where(F.col("periodo") < F.lit(opened or date.min))
+        .select(
+            "insumo_codigo",
+            "periodo",
+            F.col("events").alias("lines"),
+            F.col(DISPENSED).cast("double").alias("cantidad"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Incremental state: the bucketed current-state table and the month-level gap refresh."""
+"""Incremental state: the current-state table and the month-level gap refresh."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from supplytrail import specs
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
 from supplytrail.plans.current_state import CurrentStateStore
-from supplytrail.plans.gap_store import GapStore, stage_versions
+from supplytrail.plans.gap_store import GapStore, gap_from_totals, stage_versions
 from supplytrail.plans.publish import publish_mart
 from supplytrail.plans.refresh import refresh_gap_months
 from supplytrail.sources.warehouse import Warehouse
@@ -25,26 +25,49 @@ def _v(i, day, qty, batch, shift=0, code="ITM-1"):
     return raw_version(i, code, date(2026, 8, day), qty, at, at, batch)
 
 
+def _stored_rows(spark, folders):
+    return {folder: spark.read.parquet(folder).count() for folder in folders}
+
+
 def test_current_state_upserts(spark, scratch):
     spec = specs.HC
-    store = CurrentStateStore(spark, f"{scratch}/cur", spec.raw_schema, ["id"], buckets=8).create()
+    store = CurrentStateStore(spark, f"{scratch}/cur", spec.raw_schema, ["id"]).create()
     first = raw_rows(spark, spec, [_v(i, 1, i, "b1") for i in range(1, 41)])
-    newer = raw_rows(spark, spec, [_v(3, 2, 99, "b2", shift=1)])
+    newer = raw_rows(spark, spec, [_v(3, 2, 99, "b2", shift=1), _v(50, 2, 5, "b2", shift=1)])
     older = raw_rows(spark, spec, [_v(4, 2, 77, "b0", shift=-1)])
-    store.upsert(first, 1)
-    before = set(store.folders())
-    store.upsert(newer, 2)
-    after = set(store.folders())
-    # One id touches one bucket: every other bucket keeps its folder.
-    assert len(after - before) == 1 and len(before - after) == 1
-    store.upsert(older, 3)
-    store.upsert(newer, 4)
+    for sequence, batch in enumerate([first, newer, older, newer], start=1):
+        store.upsert(batch, sequence)
     store.upsert(newer, 4)
-    got = {r["id"]: r["cantidad"] for r in store.read().collect()}
-    assert len(got) == 40 and got[3] == 99 and got[4] == 4
+    # The rows written follow the batch: replays and older versions write none.
+    assert list(_stored_rows(spark, store.folders()).values()) == [40, 2, 0, 0]
     everything = first.unionByName(newer).unionByName(older)
     want = sorted(rows(latest_version(everything).toPandas()))
     assert sorted(rows(store.read().toPandas())) == want
+    # Reopened with a lower limit, the folders are merged and every id still has one row.
+    again = CurrentStateStore(spark, f"{scratch}/cur", spec.raw_schema, ["id"], max_folders=2)
+    again.upsert(raw_rows(spark, spec, [_v(1, 3, 7, "b3", shift=2)]), 5)
+    assert list(_stored_rows(spark, again.folders()).values()) == [41]
+    assert {r["id"]: r["cantidad"] for r in again.read().collect()}[1] == 7
+
+
+def test_gap_totals_with_missing_names_and_merged_folders(spark, scratch):
+    store = GapStore(spark, Warehouse(scratch, fresh=True), "gap", max_folders=2).create()
+    delivered = []
+    for sequence, name in enumerate([None, "Venda", None, "Gasa"], start=1):
+        at = A + timedelta(days=sequence)
+        day = date(2026, 8, sequence)
+        batch = [
+            raw_version(1, "ITM-1", day, sequence, at, at, f"b{sequence}", name=name),
+            raw_version(10 + sequence, "ITM-2", day, 1, at, at, f"b{sequence}", name=name),
+        ]
+        delivered += batch
+        part = {specs.ENTREGAS.name: raw_rows(spark, specs.ENTREGAS, batch)}
+        store.apply(stage_versions(part), sequence)
+    everything = {t.name: raw_rows(spark, t, []) for t in specs.SOURCE_TABLES}
+    everything[specs.ENTREGAS.name] = raw_rows(spark, specs.ENTREGAS, delivered)
+    got = gap_from_totals(store.totals()).toPandas()
+    assert sorted(rows(got)) == sorted(rows(plan.gap_rows(everything).toPandas()))
+    assert set(got["insumo_nombre"]) == {"Gasa"}
 
 
 def test_gap_refresh_matches_full_rebuild(spark, scratch):

@@ -12,6 +12,7 @@ from supplytrail.plans import marts as plan
 from supplytrail.sources.tables import table_stream
 from supplytrail.sources.warehouse import Warehouse
 from supplytrail.streaming import gap_totals as G
+from supplytrail.streaming import lateness as LT
 from supplytrail.streaming import raw_ingest as RI
 
 UTC = timezone.utc
@@ -106,3 +107,31 @@ def test_gap_totals_withdraw_replaced_versions(spark, scratch):
     want = rows(plan.gap_rows(everything).toPandas())
     assert sorted(got) == sorted(want)
     assert {(r[0], r[1]) for r in got} == {("ITM-A", "Zeta"), ("ITM-B", "Beta")}
+
+
+def test_dispensing_counts_current_versions_of_closed_months(spark, scratch):
+    wh = Warehouse(scratch)
+    loaded = datetime(2026, 9, 1, tzinfo=UTC)
+
+    def version(rid, on, quantity, change):
+        at = loaded + timedelta(hours=change)
+        return raw_version(rid, "ITM-1", on, quantity, at, at, f"b{change}")
+
+    june, july, august = date(2026, 6, 10), date(2026, 7, 10), date(2026, 8, 25)
+    batches = [
+        [version(1, june, 5, 1), version(2, june, 7, 1), version(3, july, 11, 1)],
+        # June is still open: 10 July is within the bound. Row 1 is corrected, row 2 moves to July.
+        [version(1, june, 6, 2), version(2, july, 7, 2), version(4, august, 1, 2)],
+        # June and July are closed now, so neither a late row nor a correction changes them.
+        [version(5, june, 100, 3), version(3, july, 100, 3), version(4, august, 2, 3)],
+    ]
+    LT.GapStore(spark, wh, "closing").create()
+    for epoch, batch in enumerate(batches):
+        given = raw_rows(spark, specs.ENTREGAS, batch)
+        for _ in range(2):
+            LT.fold_dispensings(spark, wh, "closing", given, epoch, 20)
+    got = {
+        r["periodo"]: (r["lines"], r["cantidad"])
+        for r in LT.closed_months(spark, wh, "closing", 20).collect()
+    }
+    assert got == {date(2026, 6, 1): (1, 6.0), date(2026, 7, 1): (2, 18.0)}
