@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplytrail import specs
-from supplytrail.jobs.common import SNAPSHOT_TIME, attached_warehouse, tables
+from supplytrail.jobs.common import SNAPSHOT_TIME, attached_warehouse, batch_id_for, tables
 from supplytrail.operators import logs
 from supplytrail.operators import quality as Q
+from supplytrail.plans.loads import quarantine_invalid
 from supplytrail.sources.tables import TableSet
 from supplytrail.sources.warehouse import from_micros, ts_lit
 
@@ -109,9 +110,25 @@ def expect_counts(
 
 
 def validate_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every source row that breaks the declared schema or misses a required column."""
+    """Every source row that breaks the declared schema or misses a required column.
+
+    The rows are stored in full in the quarantine; the report is read from there.
+    """
     ts = tables(spark, tables_dir)
-    return Q.validate_source_rows({t.name: ts.source(t) for t in specs.SOURCE_TABLES})
+    wh = attached_warehouse(spark, tables_dir, "validation")
+    reports = []
+    for spec in specs.SOURCE_TABLES:
+        batch_id = batch_id_for(spec.name, SNAPSHOT_TIME)
+        quarantine_invalid(wh, spec, ts.source(spec), batch_id, SNAPSHOT_TIME)
+        reports.append(
+            wh.quarantine(spark, spec).select(
+                F.col("_table_name").alias("table_name"),
+                specs.KEY,
+                F.col("_reason").alias("reason"),
+                specs.CURSOR,
+            )
+        )
+    return _union(reports)
 
 
 def source_counts_snapshot(

@@ -204,6 +204,18 @@ def traceability_gap(
     return classify_gap(stage_totals(stage_quantities(current_by_stage), gap), gap)
 
 
+def gap_from_events(events: DataFrame, gap: GapSpec = specs.GAP) -> DataFrame:
+    """The gap mart without build time, from the rows of the event mart."""
+    quantities = events.select(
+        "insumo_codigo",
+        month_start("fecha").alias("periodo"),
+        "insumo_nombre",
+        "stage",
+        exact("cantidad").alias("_qty"),
+    )
+    return classify_gap(stage_totals(quantities, gap), gap)
+
+
 def period_totals(gap_rows: DataFrame, measures: list[str]) -> DataFrame:
     """Per month, the exact sum of each measure over all items (units are mixed)."""
     return gap_rows.groupBy("periodo").agg(

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from supplytrail import specs
 from supplytrail.sources.warehouse import ts_lit
 
-# Largest magnitude a NUMERIC(12,2) quantity can hold.
-QUANTITY_LIMIT = 10**10
+QUANTITY_TYPE = "decimal(12,2)"
 
 
 def rejection_reasons(source: DataFrame) -> F.Column:
     """Array of the rules a source row fails: ``null_<column>`` or ``bad_cantidad``."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in specs.REQUIRED_COLUMNS]
     q = F.col("cantidad")
-    fits = q.cast("decimal(38,10)") == q.cast("decimal(38,10)").cast("decimal(12,2)")
-    bad = q.isNotNull() & ((F.abs(q) >= F.lit(QUANTITY_LIMIT)) | ~F.coalesce(fits, F.lit(False)))
+    bad = q.isNotNull() & ~F.coalesce(q.try_cast(QUANTITY_TYPE) == q, F.lit(False))
     checks.append(F.when(bad, F.lit("bad_cantidad")))
     return F.filter(F.array(*checks), lambda r: r.isNotNull())
 
@@ -35,34 +33,18 @@ def valid_rows(source: DataFrame) -> DataFrame:
 
 
 def rejected_rows(source: DataFrame, table: str, at: datetime) -> DataFrame:
-    """Source rows that cannot be loaded, in full, one row per failed rule, with the load time."""
-    return source.select(
-        "*",
-        F.explode(rejection_reasons(source)).alias("_reason"),
-    ).select(
+    """Source rows that cannot be loaded, in full, one row per failed rule, with the load time.
+
+    The quantity becomes text, since it may fit no declared type.
+    """
+    reasons = F.explode(rejection_reasons(source)).alias("_reason")
+    return source.select("*", reasons).withColumn("cantidad", F.col("cantidad").cast("string")).select(
         "*",
         F.lit(table).alias("_table_name"),
         ts_lit(at).alias("_quarantined_at"),
     )
 
 
-def validate_source_rows(sources: dict[str, DataFrame]) -> DataFrame:
-    """One row per (table, id, failed rule) across the source tables."""
-    frames = [
-        df.select(
-            F.lit(name).alias("table_name"),
-            specs.KEY,
-            F.explode(rejection_reasons(df)).alias("reason"),
-            specs.CURSOR,
-        )
-        for name, df in sources.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def count_to_watermark(source: DataFrame, watermark: datetime) -> DataFrame:
     """One row: source rows changed at or below the watermark (null cursors not counted)."""
     return source.agg(

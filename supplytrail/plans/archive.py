@@ -1,14 +1,14 @@
 """The Parquet archive: export of the raw history, audit against raw, and restore checks.
 
 The archive files each batch under ``source/<table>/<yyyy>/<mm>/<yyyy-mm-dd>_<batch>`` by the UTC
-date of its load. Export stages the history once, partitioned by batch, and then copies each
-batch folder to its archive path; every copy reads only its own staged folder, so the export is
-linear in the history whatever the number of batches.
+date of its load. Any number of batches is written by one job, partitioned by batch into a folder
+of its own, and every finished batch folder is then moved to its archive path. A batch is in the
+archive whole or not at all, and an existing path is never replaced.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from supplytrail import specs
 from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import (
     BATCH_PARTITION,
+    MAX_RECORDS_PER_FILE,
     Warehouse,
     archive_dir,
     from_micros,
@@ -24,17 +25,80 @@ from supplytrail.sources.warehouse import (
 )
 from supplytrail.specs import TableSpec
 
-# Batch copies run as concurrent Spark jobs; each is small, so a few run side by side.
-EXPORT_THREADS = 32
+
+class StagedBatches:
+    """Raw rows of many batches, written by one job with a folder for each batch.
+
+    Range partitioning on (batch, id) spreads a large batch over many tasks and packs small ones
+    into few files. Leaving the ``with`` block removes the folder this object made.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: Warehouse, rows: DataFrame, spec: TableSpec):
+        self.spark = spark
+        self.spec = spec
+        self.path = warehouse.path("staging", f"{spec.name}-{uuid.uuid4().hex}")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        (
+            rows.select(*spec.raw_columns)
+            .withColumn(BATCH_PARTITION, F.col(specs.BATCH_ID))
+            .repartitionByRange(BATCH_PARTITION, specs.KEY)
+            .sortWithinPartitions(BATCH_PARTITION, specs.CURSOR, specs.KEY)
+            .write.mode("errorifexists")
+            .option("compression", "zstd")
+            .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+            .partitionBy(BATCH_PARTITION)
+            .parquet(self.path)
+        )
+
+    def _at(self, path: str):
+        place = self._hadoop.Path(path)
+        return place.getFileSystem(self._conf), place
+
+    def summary(self) -> list:
+        """Per batch in load order: id, load time, newest change (microseconds) and rows."""
+        return (
+            self.spark.read.schema(self.spec.raw_schema)
+            .parquet(self.path)
+            .groupBy(F.col(specs.BATCH_ID).alias("batch_id"))
+            .agg(
+                F.unix_micros(F.min(specs.INGESTED_AT)).alias("at"),
+                F.unix_micros(F.max(specs.CURSOR)).alias("newest"),
+                F.count(F.lit(1)).alias("rows"),
+            )
+            .orderBy("at")
+            .collect()
+        )
+
+    def batch(self, batch_id: str) -> DataFrame:
+        folder = f"{self.path}/{BATCH_PARTITION}={batch_id}"
+        return read_parquet(self.spark, folder, self.spec.raw_schema)
+
+    def move(self, batch_id: str, target: str) -> bool:
+        """Move a batch to its final folder; False, without a change, if that exists."""
+        files, place = self._at(target)
+        if files.exists(place):
+            return False
+        files.mkdirs(place.getParent())
+        if not files.rename(self._hadoop.Path(f"{self.path}/{BATCH_PARTITION}={batch_id}"), place):
+            raise OSError(f"could not move batch {batch_id} to {target}")
+        return True
+
+    def __enter__(self) -> StagedBatches:
+        return self
+
+    def __exit__(self, *_) -> None:
+        files, place = self._at(self.path)
+        files.delete(place, True)
 
 
 def export_archive(
     spark: SparkSession, warehouse: Warehouse, raw: DataFrame, spec: TableSpec
 ) -> DataFrame:
-    """Write every raw batch of a table to its archive path; existing paths are never replaced.
+    """Write the raw batches of a table that the archive lacks; existing paths stay as they are.
 
-    Returns one row per batch: table, batch id, load time (the batch's smallest), relative path
-    and row count (exact duplicates included).
+    Returns one row per batch of raw: table, batch id, load time (the batch's smallest), relative
+    path and row count (exact duplicates included).
     """
     batches = (
         raw.groupBy(F.col(specs.BATCH_ID).alias("batch_id"))
@@ -44,36 +108,22 @@ def export_archive(
         )
         .collect()
     )
-    staging = warehouse.path("staging", "archive-export", spec.name)
-    # Range partitioning on (batch, id) spreads a large batch (an initial full load can be a
-    # third of the history) over many tasks and packs small batches into few files.
-    (
-        raw.select(*spec.raw_columns)
-        .withColumn(BATCH_PARTITION, F.col(specs.BATCH_ID))
-        .repartitionByRange(BATCH_PARTITION, specs.KEY)
-        .write.mode("errorifexists")
-        .option("compression", "zstd")
-        .partitionBy(BATCH_PARTITION)
-        .parquet(staging)
-    )
-
-    def copy(row) -> tuple:
-        at = from_micros(row["at"])
-        relative = archive_dir(spec.name, row["batch_id"], at)
-        folder = f"{staging}/{BATCH_PARTITION}={row['batch_id']}"
-        staged = read_parquet(spark, folder, spec.raw_schema)
-        (
-            staged.sortWithinPartitions(specs.CURSOR, specs.KEY)
-            .write.mode("errorifexists")
-            .option("compression", "zstd")
-            .parquet(warehouse.path("archive", relative))
-        )
-        return (spec.name, row["batch_id"], at, relative, row["rows"])
-
-    with ThreadPoolExecutor(max_workers=EXPORT_THREADS) as pool:
-        written = list(pool.map(copy, batches))
+    exported = [
+        (spec.name, b["batch_id"], at, archive_dir(spec.name, b["batch_id"], at), b["rows"])
+        for b in batches
+        for at in [from_micros(b["at"])]
+    ]
+    archived = warehouse.read_archive(spark, spec).select(specs.BATCH_ID).distinct()
+    known = {r[0] for r in archived.collect()}
+    absent = [(batch_id, path) for _, batch_id, _, path, _ in exported if batch_id not in known]
+    if absent:
+        ids = spark.createDataFrame([(batch_id,) for batch_id, _ in absent], f"{specs.BATCH_ID} string")
+        rows = raw.join(ids, on=specs.BATCH_ID, how="left_semi") if known else raw
+        with StagedBatches(spark, warehouse, rows, spec) as staged:
+            for batch_id, path in absent:
+                staged.move(batch_id, warehouse.path("archive", path))
     return spark.createDataFrame(
-        written,
+        exported,
         "table_name string, batch_id string, ingested_at timestamp, path string, rows bigint",
     )
 
@@ -138,7 +188,7 @@ def restore_and_compare(
     spark: SparkSession, warehouse: Warehouse, archive_root: str, live: DataFrame, spec: TableSpec
 ) -> DataFrame:
     """Restore a table's raw history from the archive into its own folder and diff it with raw."""
-    restored_path = warehouse.path("restored", spec.raw_name)
+    restored_path = warehouse.path("restored", f"{spec.raw_name}-{uuid.uuid4().hex}")
     read_archive_tree(spark, f"{archive_root}/source/{spec.name}", spec).write.mode(
         "errorifexists"
     ).option("compression", "zstd").parquet(restored_path)

@@ -15,7 +15,6 @@ Only watermarks and counts travel through the Spark driver, as microseconds sinc
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplytrail import specs
-from supplytrail.functions.columns import month_bucket, utc_date
+from supplytrail.functions.columns import utc_date
 from supplytrail.operators.ingest import (
     changed_since,
     incremental_extract,
@@ -36,15 +35,19 @@ from supplytrail.operators.ingest import (
 from supplytrail.operators.logs import current_watermarks
 from supplytrail.operators.quality import rejected_rows, valid_rows
 from supplytrail.operators.versions import latest_version
+from supplytrail.plans.archive import StagedBatches
 from supplytrail.plans.current_state import CurrentStateStore
 from supplytrail.sources.tables import read_parquet
-from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit, utc_micros
+from supplytrail.sources.warehouse import (
+    Warehouse,
+    archive_dir,
+    from_micros,
+    ts_lit,
+    utc_micros,
+)
 from supplytrail.specs import TableSpec
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-# Backfill windows committed together, and archive writes running side by side within a round.
-BACKFILL_ROUND = 12
-BACKFILL_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -124,9 +127,7 @@ def commit_batches(
     """
     if not archived:
         return []
-    stored = read_parquet(spark, archived[0].path, spec.raw_schema)
-    for a in archived[1:]:
-        stored = stored.unionByName(read_parquet(spark, a.path, spec.raw_schema))
+    stored = spark.read.schema(spec.raw_schema).parquet(*[a.path for a in archived])
     warehouse.append_raw(stored, spec)
     results, state_rows = [], []
     wm = previous_watermark or EPOCH
@@ -158,9 +159,17 @@ def store_batch(
 def quarantine_invalid(
     warehouse: Warehouse, spec: TableSpec, candidates: DataFrame, batch_id: str, at: datetime
 ) -> None:
-    rejected = rejected_rows(candidates, spec.name, at)
-    if not rejected.isEmpty():
-        warehouse.append_quarantine(rejected, spec, batch_id)
+    """Store the rows that cannot be loaded, with their reason.
+
+    A row stays at the source until it is mended, so later loads meet it again; what the
+    quarantine holds already is not stored a second time.
+    """
+    row = F.struct(*spec.columns, "_reason").alias("_row")
+    held = warehouse.quarantine(candidates.sparkSession, spec).select(row)
+    rejected = rejected_rows(candidates, spec.name, at).select("*", row)
+    fresh = rejected.join(held, on="_row", how="left_anti")
+    if not fresh.isEmpty():
+        warehouse.append_quarantine(fresh, spec, batch_id)
 
 
 def unused_batch_id(
@@ -224,18 +233,11 @@ def full_snapshot_load(
     Each run appends a full copy; the latest-version rule absorbs the repeats downstream.
     """
     batch_id = unused_batch_id(spark, warehouse, spec, batch_id)
-    rows = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine_invalid(warehouse, spec, rows, batch_id, at)
-        batch = to_raw_shape(valid_rows(rows), spec, batch_id, at)
-        if batch.isEmpty():
-            wm = watermark_of(spark, warehouse, spec.name)
-            return LoadResult(spec.name, 0, batch_id, None, wm)
-        return store_batch(
-            spark, warehouse, spec, batch, batch_id, at, EPOCH, replace_archive=True
-        )
-    finally:
-        rows.unpersist()
+    quarantine_invalid(warehouse, spec, source, batch_id, at)
+    batch = to_raw_shape(valid_rows(source), spec, batch_id, at)
+    if batch.isEmpty():
+        return LoadResult(spec.name, 0, batch_id, None, watermark_of(spark, warehouse, spec.name))
+    return store_batch(spark, warehouse, spec, batch, batch_id, at, EPOCH, replace_archive=True)
 
 
 def changed_rows(source: DataFrame, raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -296,23 +298,13 @@ def hash_change_capture(
     return kept
 
 
-def month_windows(source: DataFrame) -> list[datetime]:
-    """Starts of the monthly windows ``(start, end]`` holding valid rows, oldest first.
+def window_start(cursor: str = specs.CURSOR) -> F.Column:
+    """First day of the monthly window ``(start, end]`` a change falls in.
 
-    A change exactly at midnight on the first of a month closes the previous month's window,
-    so the month is taken one microsecond earlier. One small collect: at most one value per
-    month of history.
+    A change exactly at midnight on the first of a month closes the previous month's window, so
+    the month is taken one microsecond earlier.
     """
-    just_before = F.timestamp_micros(F.unix_micros(specs.CURSOR) - F.lit(1))
-    month = F.trunc(utc_date(just_before), "month")
-    starts = (
-        valid_rows(source).select(F.unix_date(month).alias("d")).distinct().orderBy("d").collect()
-    )
-    return [EPOCH + timedelta(days=r["d"]) for r in starts]
-
-
-def _next_month(start: datetime) -> datetime:
-    return datetime(start.year + (start.month == 12), start.month % 12 + 1, 1, tzinfo=timezone.utc)
+    return F.trunc(utc_date(F.timestamp_micros(F.unix_micros(cursor) - F.lit(1))), "month")
 
 
 def history_backfill(
@@ -322,45 +314,45 @@ def history_backfill(
     spec: TableSpec,
     first_load: datetime,
     batch_id_for,
-    round_size: int = BACKFILL_ROUND,
 ) -> list[LoadResult]:
     """Load a table's whole history in monthly windows of ``updated_at``, oldest first.
 
-    Each non-empty window ``(start, end]`` is its own batch with its own load time and log row,
-    whose watermark is the window's largest ``updated_at``. Windows are handled in rounds: the
-    round's archive batches are written concurrently, then appended to raw in one job, then
-    logged. A restart reads the last written watermark and continues after it. A window stopped
-    before its log row is loaded again under the same id, which replaces its own rows; a window
-    continued above a logged watermark is a batch with an id of its own. Rows that cannot be loaded are quarantined once.
+    Each non-empty window is its own batch with its own load time and log row, whose watermark is
+    the window's largest ``updated_at``. One job writes all windows, so the source is scanned as
+    often for ten years as for one. A restart continues after the last written watermark. A window
+    stopped before its log row is loaded again under the same id, which replaces its own rows; a
+    window continued above a logged watermark is a batch with an id of its own.
     """
-    windows = list(enumerate(month_windows(source)))
     quarantine_invalid(warehouse, spec, source, batch_id_for(spec.name, first_load), first_load)
     watermark = watermark_of(spark, warehouse, spec.name)
-    valid = valid_rows(source)
-    pending = [(i, start) for i, start in windows if _next_month(start) > watermark]
-
-    def window_batch(item: tuple[int, datetime]) -> Archived | None:
-        i, start = item
+    valid = valid_rows(source).withColumn("_window", window_start())
+    # At most one value per month of history.
+    starts = sorted(r[0] for r in valid.select("_window").distinct().collect())
+    windows = []
+    for i, month in enumerate(starts):
         at = first_load + timedelta(seconds=i)
-        lower = max(start, watermark)
-        in_window = incremental_extract(valid, lower, _next_month(start))
         batch_id = batch_id_for(spec.name, at)
-        if lower > start:
-            batch_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{batch_id} {utc_micros(lower)}").hex
-        batch = to_raw_shape(in_window, spec, batch_id, at)
-        if lower > start and batch.isEmpty():
-            return None
-        return archive_batch(warehouse, spec, batch, batch_id, at, replace=True)
-
-    results = []
-    for r in range(0, len(pending), round_size):
-        with ThreadPoolExecutor(max_workers=BACKFILL_THREADS) as pool:
-            archived = [a for a in pool.map(window_batch, pending[r : r + round_size]) if a]
-        archived = [a for a in archived if a.rows]
-        results += commit_batches(spark, warehouse, spec, archived, watermark)
-        if results:
-            watermark = results[-1].watermark
-    return results
+        if watermark > datetime(month.year, month.month, 1, tzinfo=timezone.utc):
+            batch_id = uuid.uuid5(uuid.NAMESPACE_OID, f"{batch_id} {utc_micros(watermark)}").hex
+        windows.append((month, batch_id, utc_micros(at)))
+    if not windows:
+        return []
+    named = spark.createDataFrame(windows, f"_window date, {specs.BATCH_ID} string, _at bigint")
+    pending = incremental_extract(valid, watermark).join(named, on="_window")
+    batches = pending.withColumns(
+        {"cantidad": F.col("cantidad").cast("double"), specs.INGESTED_AT: F.timestamp_micros("_at")}
+    )
+    with StagedBatches(spark, warehouse, batches, spec) as staged:
+        archived = []
+        for written in staged.summary():
+            batch_id, at = written["batch_id"], from_micros(written["at"])
+            path = warehouse.path("archive", archive_dir(spec.name, batch_id, at))
+            if not staged.move(batch_id, path):
+                # Left by an attempt that stopped before its log row.
+                warehouse.write_archive(staged.batch(batch_id), spec, batch_id, at, replace=True)
+            newest = from_micros(written["newest"])
+            archived.append(Archived(batch_id, at, path, written["rows"], newest))
+        return commit_batches(spark, warehouse, spec, archived, watermark)
 
 
 def merge_batches_in_order(

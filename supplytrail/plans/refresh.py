@@ -14,18 +14,19 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplytrail import specs
-from supplytrail.operators.gap import checked_pepper, privacy_enabled
+from supplytrail.operators.gap import checked_pepper, gap_from_events, privacy_enabled
 from supplytrail.operators.quality import quality_gate, reconcile, source_counts_snapshot
 from supplytrail.plans import marts as plan
 from supplytrail.plans.gap_store import GapStore, gap_from_totals, stage_versions
-from supplytrail.plans.loads import incremental_load
+from supplytrail.plans.loads import EPOCH, incremental_load
 from supplytrail.plans.publish import publish_mart, publish_months
-from supplytrail.sources.warehouse import Warehouse, ts_lit
+from supplytrail.sources.warehouse import Warehouse, from_micros, ts_lit
 
 RUN_SUMMARY_SCHEMA = (
     "table_name string, rows_loaded bigint, watermark timestamp, source_rows bigint, "
@@ -51,6 +52,16 @@ class RunOptions:
     fail_when_blocked: bool = True
 
 
+def newest_changes(sources: dict[str, DataFrame]) -> dict[str, datetime]:
+    """The newest ``updated_at`` of every source table, the epoch for one without any."""
+    parts = [
+        rows.agg(F.max(F.unix_micros(specs.CURSOR)).alias("newest")).withColumn("name", F.lit(name))
+        for name, rows in sources.items()
+    ]
+    found = reduce(DataFrame.unionByName, parts).collect()
+    return {r["name"]: EPOCH if r["newest"] is None else from_micros(r["newest"]) for r in found}
+
+
 def refresh_warehouse(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -70,10 +81,19 @@ def refresh_warehouse(
         checked_pepper(options.pepper)
 
     warehouse.append_source_counts(source_counts_snapshot(sources, at))
+    # Partitions of a database are read at different moments. A change made after this point waits
+    # for the next run, so no partition moves the watermark past a change another one missed.
+    newest = newest_changes(sources)
     loaded = {}
     for spec in specs.SOURCE_TABLES:
         loaded[spec.name] = incremental_load(
-            spark, warehouse, sources[spec.name], spec, at, batch_ids[spec.name]
+            spark,
+            warehouse,
+            sources[spec.name],
+            spec,
+            at,
+            batch_ids[spec.name],
+            upper=newest[spec.name],
         )
 
     checks = None
@@ -98,7 +118,8 @@ def refresh_warehouse(
         history = {s.name: warehouse.raw(spark, s) for s in specs.SOURCE_TABLES}
         events = plan.build_event_chain(spark, history, at, options.privacy, options.pepper)
         publish_mart(spark, warehouse, specs.MART_EVENTS, events)
-        gap = plan.build_traceability_gap(history, at)
+        published_events = warehouse.read_mart(spark, specs.MART_EVENTS, specs.EVENT_SCHEMA)
+        gap = gap_from_events(published_events).withColumn("_built_at", ts_lit(at))
         publish_mart(spark, warehouse, specs.MART_GAP, gap, by_month="periodo")
         published_gap = warehouse.read_mart(spark, specs.MART_GAP, specs.GAP_SCHEMA)
         indicators = plan.build_coverage_indicators(published_gap, at)

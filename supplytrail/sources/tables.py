@@ -83,7 +83,15 @@ class TableSet:
         return found
 
     def source(self, spec: TableSpec) -> DataFrame:
-        return self.read(spec.name, spec.source_schema)
+        """A source table. Its quantity keeps the stored type, so that validation finds a value
+        too large for the declared one, where the read would fail as a whole."""
+        stored = self.spark.read.parquet(self.path(spec.name)).schema
+        quantity = next((f.dataType for f in stored if f.name.lower() == "cantidad"), None)
+        fields = [
+            T.StructField(f.name, quantity) if f.name == "cantidad" and quantity else f
+            for f in spec.source_schema.fields
+        ]
+        return self.read(spec.name, T.StructType(fields))
 
     def raw(self, spec: TableSpec) -> DataFrame:
         return self.read(spec.raw_name, spec.raw_schema)

@@ -51,6 +51,16 @@ PUBLISH_LOG_SCHEMA = T.StructType(
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
+def quarantine_schema(spec: TableSpec) -> T.StructType:
+    """Source columns with the quantity as text, since it may fit no declared type, then why and
+    when the row was rejected."""
+    source = [
+        T.StructField(f.name, T.StringType(), True) if f.name == "cantidad" else f
+        for f in spec.source_schema.fields
+    ]
+    return T.StructType(source + list(QUARANTINE_SCHEMA_EXTRA))
+
+
 def utc_micros(moment: datetime) -> int:
     """Microseconds since the epoch of an aware datetime."""
     if moment.tzinfo is None:
@@ -112,10 +122,7 @@ class Warehouse:
                 self.path("raw", spec.name)
             )
             self.mark_written(self.path("raw", spec.name))
-            quarantine = T.StructType(
-                list(spec.source_schema.fields) + list(QUARANTINE_SCHEMA_EXTRA)
-            )
-            empty_frame(spark, quarantine).withColumn(BATCH_PARTITION, F.lit("")).write.mode(
+            empty_frame(spark, quarantine_schema(spec)).withColumn(BATCH_PARTITION, F.lit("")).write.mode(
                 "append"
             ).partitionBy(BATCH_PARTITION).parquet(self.path("quarantine", spec.name))
             self.mark_written(self.path("quarantine", spec.name))
@@ -172,7 +179,7 @@ class Warehouse:
         )
 
     def quarantine(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        schema = T.StructType(list(spec.source_schema.fields) + list(QUARANTINE_SCHEMA_EXTRA))
+        schema = quarantine_schema(spec)
         path = self.path("quarantine", spec.name)
         if not self.holds(path):
             return empty_frame(spark, schema)
@@ -227,13 +234,11 @@ class Warehouse:
         self.mark_written(self.path("state", "source_row_counts"))
 
     def append_quarantine(self, rejected: DataFrame, spec: TableSpec, batch_id: str) -> None:
-        """Store rejected rows in full under the load's batch; a retried load replaces them."""
-        cols = spec.source_schema.fieldNames() + [f.name for f in QUARANTINE_SCHEMA_EXTRA]
+        """Add rejected rows in full, filed under the load's batch."""
         (
-            rejected.select(*cols)
+            rejected.select(*quarantine_schema(spec).fieldNames())
             .withColumn(BATCH_PARTITION, F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .option("compression", "zstd")
             .partitionBy(BATCH_PARTITION)
             .parquet(self.path("quarantine", spec.name))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -9,8 +10,10 @@ from builders import source_rows
 from pyspark.sql import functions as F
 
 from supplytrail import specs
+from supplytrail.jobs import quality
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import loads as L
+from supplytrail.plans.archive import export_archive
 from supplytrail.plans.refresh import RunBlocked, RunOptions, refresh_warehouse
 from supplytrail.sources.warehouse import Warehouse
 
@@ -174,6 +177,39 @@ def test_invalid_rows_are_quarantined(spark, scratch):
         (73, "null_updated_at"),
     }
     assert wh.raw(spark, spec).where("id >= 70").count() == 0
+    # The rows are still at the source the next day, but are stored once.
+    L.incremental_load(spark, wh, src, spec, RUN2, "b2")
+    assert wh.quarantine(spark, spec).count() == 4
+
+
+def test_a_quantity_too_large_for_its_type_is_reported(spark, scratch):
+    for table, given in small_sources(spark).items():
+        wide = given.withColumn("cantidad", F.col("cantidad").cast("decimal(20,2)"))
+        if table == "compras":
+            wide = wide.withColumn(
+                "cantidad", F.when(F.col("id") == 2, F.lit(10**12)).otherwise(F.col("cantidad"))
+            )
+        wide.write.parquet(f"{scratch}/{table}.parquet")
+    report = quality.validate_source_rows(spark, scratch).collect()
+    assert [(r["table_name"], r["id"], r["reason"]) for r in report] == [
+        ("compras", 2, "bad_cantidad")
+    ]
+
+
+def test_a_second_export_adds_only_new_batches(spark, scratch):
+    wh = Warehouse(scratch)
+    spec = specs.COMPRAS
+    src = small_sources(spark)["compras"]
+    first = L.to_raw_shape(src, spec, "first", RUN1)
+    second = L.to_raw_shape(src.where("id = 1"), spec, "second", RUN2)
+    assert export_archive(spark, wh, first, spec).count() == 1
+    before = set(wh.read_archive(spark, spec).inputFiles())
+    exported = export_archive(spark, wh, first.unionByName(second), spec)
+    assert {(r["batch_id"], r["rows"]) for r in exported.collect()} == {("first", 3), ("second", 1)}
+    assert before < set(wh.read_archive(spark, spec).inputFiles())
+    [path] = [r["path"] for r in exported.collect() if r["batch_id"] == "second"]
+    assert spark.read.parquet(wh.path("archive", path)).count() == 1
+    assert os.listdir(f"{scratch}/staging") == []
 
 
 def test_backfill_resumes_after_stop(spark, scratch):
