@@ -35,6 +35,7 @@ class StagedBatches:
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, rows: DataFrame, spec: TableSpec):
         self.spark = spark
+        self.warehouse = warehouse
         self.spec = spec
         self.path = warehouse.path("staging", f"{spec.name}-{uuid.uuid4().hex}")
         self._hadoop = spark._jvm.org.apache.hadoop.fs
@@ -82,6 +83,7 @@ class StagedBatches:
         files.mkdirs(place.getParent())
         if not files.rename(self._hadoop.Path(f"{self.path}/{BATCH_PARTITION}={batch_id}"), place):
             raise OSError(f"could not move batch {batch_id} to {target}")
+        self.warehouse.mark_written(self.warehouse.path("archive", "source", self.spec.name))
         return True
 
     def __enter__(self) -> StagedBatches:
@@ -117,7 +119,8 @@ def export_archive(
     known = {r[0] for r in archived.collect()}
     absent = [(batch_id, path) for _, batch_id, _, path, _ in exported if batch_id not in known]
     if absent:
-        ids = spark.createDataFrame([(batch_id,) for batch_id, _ in absent], f"{specs.BATCH_ID} string")
+        new = [(batch_id,) for batch_id, _ in absent]
+        ids = spark.createDataFrame(new, f"{specs.BATCH_ID} string")
         rows = raw.join(ids, on=specs.BATCH_ID, how="left_semi") if known else raw
         with StagedBatches(spark, warehouse, rows, spec) as staged:
             for batch_id, path in absent:

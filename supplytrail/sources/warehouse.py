@@ -267,11 +267,15 @@ class Warehouse:
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .parquet(target)
         )
+        self.mark_written(self.path("archive", "source", spec.name))
         return target
 
     def read_archive(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Every archived row of a table, whatever the file names below its folder."""
-        return read_archive_tree(spark, self.path("archive", "source", spec.name), spec)
+        path = self.path("archive", "source", spec.name)
+        if not self.holds(path):
+            return empty_frame(spark, spec.raw_schema)
+        return read_archive_tree(spark, path, spec)
 
     # -- marts --------------------------------------------------------------------------------
     def publish_log(self, spark: SparkSession, mart: str) -> DataFrame:
