@@ -11,10 +11,11 @@ CHUNK = 1024
 def members_in_chunks(keyed: DataFrame, keys: list[str], item: str, chunk: int = CHUNK) -> DataFrame:
     """One ``members`` array for every bucket with two items or more, of bounded length.
 
-    ``keyed`` has the bucket's key columns and an item. A bucket above ``chunk`` items is dealt
-    into parts by hash, and every two of its parts come together in one row, so all pairs of items
-    of a bucket meet in some row while no row holds more than about ``2 * chunk`` items. ``whole``
-    tells whether the row holds its bucket alone.
+    ``keyed`` has the bucket's key columns and an item, which is a struct. A bucket above ``chunk``
+    items is dealt into parts by hash, and every two of its parts come together in one row, so all
+    pairs of items of a bucket meet in some row while no row holds more than about ``2 * chunk``
+    items. The row has the keys, the numbers of its two parts as ``low`` and ``high``, and ``whole``,
+    which tells whether it holds its bucket alone; every member has its ``part``.
     """
     sizes = keyed.groupBy(*keys).agg(F.count("*").alias("n_items")).where("n_items > 1")
     parts = F.ceil(F.col("n_items") / chunk).cast("int")
@@ -28,8 +29,9 @@ def members_in_chunks(keyed: DataFrame, keys: list[str], item: str, chunk: int =
     )
     return (
         dealt.withColumn("other", other)
+        .withColumn(item, F.col(item).withField("part", F.col("part")))
         .groupBy(*keys, F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
         .agg(F.collect_list(item).alias("members"), (F.max("parts") == 1).alias("whole"))
         .where(F.size("members") > 1)
-        .select("members", "whole")
+        .select(*keys, "low", "high", "members", "whole")
     )

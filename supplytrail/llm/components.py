@@ -2,12 +2,29 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplytrail.jobs.common import checkpoint_root
 
 
+def spanning_links(close: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what the matrix connects: one less than each component has members."""
+    links, left = [], np.ones(len(close), dtype=bool)
+    for root in range(len(close)):
+        if not left[root]:
+            continue
+        left[root] = False
+        frontier = np.array([root])
+        while len(frontier):
+            reached = np.nonzero(close[frontier].any(axis=0) & left)[0]
+            left[reached] = False
+            links += [(root, int(node)) for node in reached]
+            frontier = reached
+    return links
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node that is not the smallest of its component.
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from supplytrail.jobs.common import checkpoint_root
 from supplytrail.llm.buckets import members_in_chunks
-from supplytrail.llm.components import connected_components
+from supplytrail.llm.components import connected_components, spanning_links
 
 SEED = 7
 DIMENSIONS = 8
 BLOCKS = 2
+PAIRS_AT_ONCE = 65536
 
 
 def _even_points(x: np.ndarray) -> np.ndarray:
@@ -71,6 +72,17 @@ def cells(vectors: np.ndarray, tables: int, scale: float) -> np.ndarray:
     return found
 
 
+def meet_here_first(one: np.ndarray, other: np.ndarray, table: int, cell: int) -> np.ndarray:
+    """For pairs that share a cell, whether it is the first cell they share.
+
+    ``one`` and ``other`` hold the cells of both sides by pair and table. The order is that of the
+    tables, and inside a table that of the cell numbers.
+    """
+    shared = one[:, : table + 1, :, None] == other[:, : table + 1, None, :]
+    here = np.where(shared[:, table], one[:, table, :, None], np.iinfo(np.int64).max)
+    return ~shared[:, :table].any(axis=(1, 2, 3)) & (here.min(axis=(1, 2)) == cell)
+
+
 def similar_vectors(
     vectors: DataFrame, min_cosine: float = 0.95, tables: int = 8, scale: float = 3.0
 ) -> DataFrame:
@@ -124,42 +136,48 @@ def similar_vectors(
 
     placed = distinct.mapInArrow(place, "node long, copies long, unit binary, cells array<long>")
     keyed = placed.select(
-        F.struct("node", "copies", "unit").alias("item"), F.posexplode("cells").alias("at", "cell")
+        F.struct("node", "copies", "unit", "cells").alias("item"), F.posexplode("cells").alias("at", "cell")
     ).select(
         F.floor(F.col("at") / (1 + BLOCKS)).alias("table"), F.length("item.unit").alias("width"), "cell", "item"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch["members"]:
+            keys = zip(*(batch[name].to_pylist() for name in ("table", "cell", "low", "high")), strict=True)
+            for (table, cell, low, high), members in zip(keys, batch["members"], strict=True):
                 items = members.values
-                ids, copies = items.field("node").to_numpy(), items.field("copies").to_numpy()
+                ids, copies, part = (items.field(name).to_numpy() for name in ("node", "copies", "part"))
                 units = np.frombuffer(b"".join(items.field("unit").to_pylist())).reshape(len(ids), -1)
-                one, other = np.nonzero(np.triu(units @ units.T >= min_cosine, 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (ids[one], ids[other], copies[one], copies[other])],
-                    ["one", "other", "one_copies", "other_copies"],
+                places = items.field("cells").flatten().to_numpy().reshape(len(ids), tables, 1 + BLOCKS)
+                close = units @ units.T >= min_cosine
+                one, other = np.nonzero(np.triu(close, 1))
+                # Two members of one part meet in every row of that part, and count in its first.
+                counts = (part[one] != part[other]) | ((low == 0) & ((part[one] == high) | (high <= 1)))
+                one, other = one[counts], other[counts]
+                partners = np.zeros(len(ids), dtype=np.int64)
+                for at in range(0, len(one), PAIRS_AT_ONCE):
+                    a, b = one[at : at + PAIRS_AT_ONCE], other[at : at + PAIRS_AT_ONCE]
+                    first = meet_here_first(places[a], places[b], table, cell)
+                    np.add.at(partners, a[first], copies[b[first]])
+                    np.add.at(partners, b[first], copies[a[first]])
+                linked = np.flatnonzero(partners)
+                tree = np.array(spanning_links(close), dtype=np.int64).reshape(-1, 2)
+                columns = (
+                    np.concatenate([ids[linked], ids[tree[:, 0]]]),
+                    np.concatenate([ids[linked], ids[tree[:, 1]]]),
+                    np.concatenate([partners[linked], np.zeros(len(tree), dtype=np.int64)]),
                 )
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["node", "other", "partners"])
 
-    pairs = (
+    # A pair is counted in the first cell it shares, so no list of pairs is needed: each cell gives
+    # the partners of its members and links that hold them together, as many rows as members.
+    found = (
         members_in_chunks(keyed, ["table", "width", "cell"], "item")
-        .mapInArrow(compare, "one long, other long, one_copies long, other_copies long")
-        .select(
-            F.least("one", "other").alias("one"),
-            F.greatest("one", "other").alias("other"),
-            F.when(F.col("one") < F.col("other"), F.col("one_copies")).otherwise(F.col("other_copies")).alias("one_copies"),
-            F.when(F.col("one") < F.col("other"), F.col("other_copies")).otherwise(F.col("one_copies")).alias("other_copies"),
-        )
-        .distinct()
+        .mapInArrow(compare, "node long, other long, partners long")
         .checkpoint()
     )
-    links = (
-        pairs.select(F.col("one").alias("node"), F.col("other_copies").alias("partners"))
-        .union(pairs.select("other", "one_copies"))
-        .groupBy("node")
-        .agg(F.sum("partners").alias("partners"))
-    )
-    components = connected_components(pairs.select("one", "other"))
+    links = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    components = connected_components(found.where("node != other").select("node", "other"))
     classes = (
         distinct.join(links, "node", "left")
         .join(components, "node", "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from supplytrail.jobs.common import checkpoint_root
 from supplytrail.llm.buckets import members_in_chunks
-from supplytrail.llm.components import connected_components
+from supplytrail.llm.components import connected_components, spanning_links
 
 SEED = 42
 PIVOTS = 8
@@ -85,22 +85,6 @@ def close_pairs(fingerprints: np.ndarray, tables: np.ndarray, max_bits: int) ->
     return close
 
 
-def spanning_links(close: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what the matrix connects: one less than each component has members."""
-    links, left = [], np.ones(len(close), dtype=bool)
-    for root in range(len(close)):
-        if not left[root]:
-            continue
-        left[root] = False
-        frontier = np.array([root])
-        while len(frontier):
-            reached = np.nonzero(close[frontier].any(axis=0) & left)[0]
-            left[reached] = False
-            links += [(root, int(node)) for node in reached]
-            frontier = reached
-    return links
-
-
 def similar_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 

@@ -214,12 +214,23 @@ def test_similar_vectors(spark):
     near = np.triu(usable @ usable.T >= 0.95, 1)
     links = list(zip(*(x.tolist() for x in np.nonzero(near)), strict=True))
     assert len(links) > 500
+    exact = near.sum(axis=0) + near.sum(axis=1)
+    assert all(found[i][0] <= exact[i] for i in range(302))
     assert sum(n for n, _ in found.values()) >= 0.97 * 2 * len(links)
     assert {i: found[i][1] for i in range(308)} == plain.components(range(308), links)
     assert all(found[i] == (0, i) for i in range(302, 308))
     assert lattice.similar_vectors(frame.limit(0)).count() == 0
 
 
+def test_links_in_a_crowded_cell_count_once(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.standard_normal(16)
+    vectors = [(centre + rng.standard_normal(16) * 0.001).tolist() for _ in range(2600)]
+    frame = spark.createDataFrame(list(enumerate([*vectors, vectors[0]])), "vec_id long, embedding array<double>")
+    found = lattice.similar_vectors(frame).groupBy("n_links", "component_id").count().collect()
+    assert [tuple(row) for row in found] == [(2600, 0, 2601)]
+
+
 def test_tokens_round_trip(docs, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     definition = tokenizer_definition()
