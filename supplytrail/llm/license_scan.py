@@ -1,10 +1,12 @@
-"""Licence notices found by an exact set-similarity join of text lines with notice templates.
+"""Licence notices found by an exact set-similarity join of text blocks with notice templates.
 
-A line belongs to a licence when it holds at least a given share of the distinct words of one of
-its notices. Words are put in one global order, rarest in the corpus first. A template that shares
-enough words with a line must share one of its first few (the prefix), so only lines with such a
-word are joined, and the number of shared words still possible, from the positions of the match and
-the lengths of both sides, discards most of these before the overlap is counted.
+A text names a licence where a run of its words, at most twice as long as one of the licence's
+notices, holds a given share of the notice's distinct words. Runs go across line breaks. Texts are
+cut into overlapping blocks, so that every run lies whole in one. Words are put in one global order,
+rarest first. A template that shares enough words with a block must share one of its
+first few (the prefix), so only blocks with such a word are joined, and the number of shared words
+still possible, from the positions of the match and the lengths of both sides, discards most of
+these before the runs are compared.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from supplytrail.llm.storage import stored
 from supplytrail.llm.text import join_same
 
 # Everything in ASCII that is neither a letter nor a digit separates words.
@@ -39,6 +42,8 @@ NOTICES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 KEY = ["doc_id", "text_hash"]
+# How many times as long as its notice a run of words may be, so that added words do not hide it.
+SLACK = 2
 
 
 def terms(text: Column) -> Column:
@@ -47,19 +52,19 @@ def terms(text: Column) -> Column:
 
 
 def _template_words(notices: list[tuple[str, str]], spark) -> DataFrame:
+    """``template, length, words``: the number of words of every notice and the distinct ones."""
     rows = spark.createDataFrame(list(enumerate(notice for _, notice in notices)), "template int, notice string")
-    return rows.select("template", F.explode(F.array_distinct(terms(F.col("notice")))).alias("word"))
+    words = terms(F.col("notice"))
+    return rows.select("template", F.size(words).alias("length"), F.array_distinct(words).alias("words"))
 
 
-def word_order(docs: DataFrame, notices: list[tuple[str, str]]) -> list[str]:
-    """The templates' words by the number of lines in the corpus that hold them, rarest first.
+def word_order(docs: DataFrame, vocabulary: list[str]) -> list[str]:
+    """The templates' words by the number of given texts that hold them, rarest first.
 
     The list is as long as the given notices are, whatever the size of the corpus.
     """
-    vocabulary = [r.word for r in _template_words(notices, docs.sparkSession).select("word").distinct().collect()]
     seen = (
-        docs.select(F.explode(F.split("text", "\n")).alias("line"))
-        .select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), terms(F.col("line")))).alias("word"))
+        docs.select(F.explode(F.array_intersect(F.array(*map(F.lit, vocabulary)), terms(F.col("text")))).alias("word"))
         .groupBy("word")
         .count()
     )
@@ -67,61 +72,116 @@ def word_order(docs: DataFrame, notices: list[tuple[str, str]]) -> list[str]:
     return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
 
-def matching_lines(docs: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
-    """``doc_id, text_hash, template, score`` of every line that reaches the threshold.
+def text_blocks(texts: DataFrame, cell: int) -> DataFrame:
+    """The words of every text in blocks of three cells, one block around each cell.
 
-    Notices of related licences share most words; a line counts for the one it holds most fully,
-    and of several held in full for the one with the most words.
+    ``own_from`` and ``own_to`` bound the places of the middle cell inside ``block``. What starts
+    there and is no longer than a cell lies whole in the block, with all that overlaps it.
+    """
+    cells = F.sequence(F.lit(0), F.floor((F.size("terms") - 1) / cell).cast("int"))
+    first = F.greatest(F.col("cell") - 1, F.lit(0)) * cell
+    own_from = F.col("cell") * cell - first
+    return texts.select(*KEY, "terms", F.explode(cells).alias("cell")).select(
+        *KEY,
+        "cell",
+        own_from.alias("own_from"),
+        (own_from + cell).alias("own_to"),
+        F.slice("terms", first + 1, own_from + 2 * cell).alias("block"),
+    )
+
+
+def _runs(block: Column, words: Column, width: Column, needed: Column) -> Column:
+    """Places in the block of the template's words, for every run that holds enough of them."""
+
+    def places(start: Column) -> Column:
+        run = F.slice(block, start + 1, width)
+        return F.transform(
+            F.array_intersect(words, run), lambda word: (start + F.array_position(run, word) - 1).cast("int")
+        )
+
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(block) - 1), lambda at: F.array_contains(words, F.get(block, at))
+    )
+    return F.filter(F.transform(starts, places), lambda found: F.size(found) >= needed)
+
+
+def matching_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """``doc_id, text_hash, template, score`` of every notice that reaches the threshold in a text.
+
+    Notices of related licences share most words. Of those in one block the one counts that is
+    closest to the text, by the words that only one side has, and of equally close ones the longest.
     """
     spark = docs.sparkSession
-    order = word_order(docs, notices)
+    found = _template_words(notices, spark).collect()
+    vocabulary = sorted({word for row in found for word in row.words})
+    # The smallest overlap that reaches the threshold; the margin guards against rounding.
+    needed = {
+        row.template: next(n for n in range(1, len(row.words) + 1) if n >= threshold * len(row.words) - 1e-9)
+        for row in found
+    }
+
+    def holds_enough(held: Column) -> Column:
+        enough = F.lit(False)
+        for row in found:
+            shared = F.array_intersect(held, F.array(*map(F.lit, row.words)))
+            enough = enough | (F.size(shared) >= needed[row.template])
+        return enough
+
+    # A text that lacks the words as a whole has no block with them. The array of one element lets
+    # the words of a text be taken out once for all templates.
+    held = F.array_intersect(F.array(*map(F.lit, vocabulary)), terms(F.col("text")))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    texts = stored(texts.where(F.exists(F.array(held), holds_enough)), "notices")
+    order = word_order(texts, vocabulary)
     ranked = {word: at for at, word in enumerate(order)}
     templates = []
-    words = _template_words(notices, spark).groupBy("template").agg(F.collect_list("word").alias("words"))
-    for row in words.collect():
-        mine = sorted(row.words, key=ranked.get)
-        # The smallest overlap that reaches the threshold; the margin guards against rounding.
-        needed = next(n for n in range(1, len(mine) + 1) if n >= threshold * len(mine) - 1e-9)
-        for at, word in enumerate(mine[: len(mine) - needed + 1]):
-            templates.append((row.template, mine, needed, at, word))
+    for row in found:
+        mine, least = sorted(row.words, key=ranked.get), needed[row.template]
+        for at, word in enumerate(mine[: len(mine) - least + 1]):
+            templates.append((row.template, SLACK * row.length, mine, least, at, word))
     prefixes = spark.createDataFrame(
-        templates, "template int, template_words array<string>, needed int, template_at int, word string"
+        templates,
+        "template int, width int, template_words array<string>, needed int, template_at int, word string",
     )
-    prefix_words = F.array(*[F.lit(word) for word in sorted({t[4] for t in templates})])
-    lines = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.posexplode(F.split("text", "\n")).alias("line_at", "line"),
-    ).select(
-        *KEY,
-        "line_at",
-        # The line's words that occur in templates, in the global order.
-        F.array_intersect(F.array(*map(F.lit, order)), terms(F.col("line"))).alias("line_words"),
+    prefix_words = F.array(*[F.lit(word) for word in sorted({t[5] for t in templates})])
+    in_order = F.array(*map(F.lit, order))
+    texts = texts.select(*KEY, terms(F.col("text")).alias("terms"))
+    blocks = text_blocks(texts, SLACK * max(row.length for row in found)).withColumn(
+        # The block's words that occur in templates, in the global order.
+        "block_words", F.array_intersect(in_order, "block")
     )
-    lines = lines.where(F.arrays_overlap("line_words", prefix_words)).select(
-        *KEY, "line_at", "line_words", F.posexplode("line_words").alias("at", "word")
+    blocks = blocks.where(F.arrays_overlap("block_words", prefix_words)).select(
+        "*", F.posexplode("block_words").alias("at", "word")
     )
     # What both sides can share before the matching word, at it and after it.
     possible = (
         F.least("at", "template_at")
-        + 1
-        + F.least(
-            F.size("line_words") - F.col("at"), F.size("template_words") - F.col("template_at")
-        )
-        - 1
+        + F.least(F.size("block_words") - F.col("at"), F.size("template_words") - F.col("template_at"))
     )
-    shared = F.size(F.array_intersect("line_words", "template_words"))
+    runs = _runs(F.col("block"), F.col("template_words"), F.col("width"), F.col("needed"))
+
+    def described(places: Column) -> Column:
+        shared, length = F.size(places), F.array_max(places) - F.array_min(places) + 1
+        return F.struct(
+            (shared / (F.size("template_words") + length - shared)).alias("closeness"),
+            shared.alias("shared"),
+            "template",
+            (shared / F.size("template_words")).alias("score"),
+            places.alias("places"),
+        )
+
     # The prefixes are as few as the notices given, so they go to every task.
     return (
-        lines.join(F.broadcast(prefixes), "word")
-        .where(F.size("line_words") >= F.col("needed"))
+        blocks.join(F.broadcast(prefixes), "word")
         .where(possible >= F.col("needed"))
-        .withColumn("shared", shared)
-        .where(F.col("shared") >= F.col("needed"))
-        .withColumn("score", F.col("shared") / F.size("template_words"))
-        .groupBy(*KEY, "line_at")
-        .agg(F.max(F.struct("score", "shared", "template")).alias("best"))
-        .select(*KEY, "best.template", "best.score")
+        .where(F.size(F.array_intersect("block_words", "template_words")) >= F.col("needed"))
+        .withColumn("matches", F.transform(runs, described))
+        .where(F.size("matches") > 0)
+        .groupBy(*KEY, "cell", "own_from", "own_to")
+        # A template that meets a block by several words, or in a repeated row, counts once.
+        .agg(F.flatten(F.collect_set("matches")).alias("matches"))
+        .select(*KEY, F.array_max("matches").alias("match"))
+        .select(*KEY, "match.template", "match.score")
     )
 
 
@@ -165,14 +225,14 @@ def scan_licenses(
 
     ``n_base`` counts the places of all phrases, ``base_labels`` and ``labels`` are sorted and
     joined by commas (``labels`` adds those of matching notices), ``score`` is the best share of a
-    notice's words found in one line, 0 without a match. Null and empty texts have no words and no
+    notice's words found in one place, 0 without a match. Null and empty texts have no words and no
     labels; repeated rows get the same result; an empty table gives an empty result. Other columns
     are ignored.
     """
     places = phrase_places(docs, phrases)
     labels = F.create_map(*[F.lit(x) for at, (label, _) in enumerate(notices) for x in (at, label)])
     found = (
-        matching_lines(docs, notices, threshold)
+        matching_notices(docs, notices, threshold)
         .groupBy(*KEY)
         .agg(
             F.collect_set(F.element_at(labels, F.col("template"))).alias("notice_labels"),

@@ -202,6 +202,26 @@ def test_license_notices(docs, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_license_notices_anywhere_in_a_text(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"
+    by, by_sa = (f"Licensed under CC {name} 4.0" for name in ("BY", "BY-SA"))
+    filler = " ".join(f"word{n}" for n in range(150))
+    # Made-up pages around the notices.
+    wanted = {
+        bsd: "bsd",
+        f"{filler} {bsd} {filler}": "bsd",
+        by: "cc-by",
+        by_sa: "cc-by-sa",
+        "Licensed under the terms of the CC BY 4.0": "cc-by",
+        "Released under the Apache License, Version 2.0": "apache",
+        f"licensed {filler} under cc {filler} by 4 {filler} 0": "",
+        **{" ".join(["x"] * n + [bsd]): "bsd" for n in range(25, 40)},
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = _by_doc(license_scan.scan_licenses(docs.union(docs)), "labels")
+    assert {text: found[at][0] for at, text in enumerate(wanted)} == wanted
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((20, 32))
