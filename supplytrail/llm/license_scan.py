@@ -44,6 +44,8 @@ NOTICES = [
 KEY = ["doc_id", "text_hash"]
 # How many times as long as its notice a run of words may be, so that added words do not hide it.
 SLACK = 2
+# Two notices stand at the same place if they share this part of the words that the shorter matches.
+SAME_PLACE = 0.75
 
 
 def terms(text: Column) -> Column:
@@ -108,8 +110,9 @@ def _runs(block: Column, words: Column, width: Column, needed: Column) -> Column
 def matching_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
     """``doc_id, text_hash, template, score`` of every notice that reaches the threshold in a text.
 
-    Notices of related licences share most words. Of those in one block the one counts that is
-    closest to the text, by the words that only one side has, and of equally close ones the longest.
+    Notices of related licences share most words. Where two match the same words at the same place,
+    the one counts that is closer to the text, by the words that only one side has, and of equally
+    close ones the longer. Notices at different places all count.
     """
     spark = docs.sparkSession
     found = _template_words(notices, spark).collect()
@@ -170,6 +173,24 @@ def matching_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold:
             places.alias("places"),
         )
 
+    def displaced(one: Column) -> Column:
+        def by(other: Column) -> Column:
+            better = (other["closeness"] > one["closeness"]) | (
+                (other["closeness"] == one["closeness"]) & (other["shared"] > one["shared"])
+            )
+            common = F.size(F.array_intersect(one["places"], other["places"]))
+            return (
+                (other["template"] != one["template"])
+                & better
+                & (common >= SAME_PLACE * F.least(one["shared"], other["shared"]))
+            )
+
+        return F.exists("matches", by)
+
+    def own(match: Column) -> Column:
+        start = F.array_min(match["places"])
+        return (start >= F.col("own_from")) & (start < F.col("own_to"))
+
     # The prefixes are as few as the notices given, so they go to every task.
     return (
         blocks.join(F.broadcast(prefixes), "word")
@@ -180,7 +201,7 @@ def matching_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold:
         .groupBy(*KEY, "cell", "own_from", "own_to")
         # A template that meets a block by several words, or in a repeated row, counts once.
         .agg(F.flatten(F.collect_set("matches")).alias("matches"))
-        .select(*KEY, F.array_max("matches").alias("match"))
+        .select(*KEY, F.explode(F.filter("matches", lambda match: own(match) & ~displaced(match))).alias("match"))
         .select(*KEY, "match.template", "match.score")
     )
 

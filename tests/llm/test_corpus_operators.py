@@ -204,14 +204,18 @@ def test_license_notices(docs, nothing):
 
 def test_license_notices_anywhere_in_a_text(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted"
-    by, by_sa = (f"Licensed under CC {name} 4.0" for name in ("BY", "BY-SA"))
+    by, by_sa, by_nc = (f"Licensed under CC {name} 4.0" for name in ("BY", "BY-SA", "BY-NC"))
     filler = " ".join(f"word{n}" for n in range(150))
     # Made-up pages around the notices.
     wanted = {
         bsd: "bsd",
         f"{filler} {bsd} {filler}": "bsd",
+        f"{bsd} {by}".replace("\n", " "): "bsd,cc-by",
+        f"{by} {filler} {by_sa}": "cc-by,cc-by-sa",
         by: "cc-by",
         by_sa: "cc-by-sa",
+        f"{by_sa}\n{by_nc}": "cc-by-nc,cc-by-sa",
+        f"{by_sa} {by} {by_sa}": "cc-by,cc-by-sa",
         "Licensed under the terms of the CC BY 4.0": "cc-by",
         "Released under the Apache License, Version 2.0": "apache",
         f"licensed {filler} under cc {filler} by 4 {filler} 0": "",
