@@ -140,10 +140,22 @@ def similar_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents with the smallest id of each group of near-duplicates; same columns.
+    """The document with the smallest id of each group of near-duplicates; same columns.
 
-    Rows that repeat that id are cut to one.
+    Rows are told apart by id and text, so a row leaves only if another one of its own group stays,
+    also where ids are missing or shared by different texts. Rows without an id come last, and
+    repeated rows are cut to one.
     """
-    groups = similar_groups(docs, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi")
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    groups = similar_groups(docs.select(row_key.alias("doc_id"), "text"), shingle_words, max_bits)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = (
+        docs.select(row_key, "doc_id")
+        .distinct()
+        .join(groups, "row_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+        .select("first.row_key")
+    )
+    kept = docs.select("*", row_key).dropDuplicates(["row_key"]).join(first, "row_key", "left_semi")
+    return kept.drop("row_key")

@@ -194,6 +194,17 @@ def test_simhash_groups(docs, nothing):
     assert simhash.similar_groups(nothing).count() == 0
 
 
+def test_near_duplicates_without_own_ids(spark):
+    rng = random.Random(8)
+    one, two, three, four = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(4))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (9, four), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(row) for row in kept.collect()} == {(None, one), (None, two), (7, three), (7, four)}
+    assert kept.count() == 4
+
+
 def test_license_notices(docs, nothing):
     found = license_scan.scan_licenses(docs)
     names = ("n_words", "n_base", "first_word", "last_word", "base_labels")
