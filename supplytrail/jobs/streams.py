@@ -44,5 +44,5 @@ def stream_dispensing_with_lateness(
     wh = empty_warehouse(spark, "stream-dispensing")
     stream = _raw_stream(spark, tables_dir, specs.ENTREGAS)
     name = "monthly_dispensing"
-    LT.start_monthly_dispensing(spark, wh, stream, name, lateness_days).awaitTermination()
+    LT.start_monthly_dispensing(spark, wh, stream, name).awaitTermination()
     return LT.closed_months(spark, wh, name, lateness_days)

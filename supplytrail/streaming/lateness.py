@@ -3,81 +3,40 @@
 A month is closed once the newest business date seen lies more than the bound past its last day.
 Only current versions count: an update withdraws the version it replaces, also when it moves the
 row to another month. A closed month is final: a change that would add to it or withdraw from it
-is dropped. A batch is judged by the dates that earlier batches reached, so a row that arrives in
-the very batch that closes its month still counts. The date reached is stored per batch before the
-batch is folded in, so a batch repeated after a restart is judged in the same way.
+is dropped. A version is judged by the dates that earlier loads reached, where its load is told by
+``_ingested_at``, so a row of the very load that closes its month still counts. The stream only
+stores the versions, and they are judged when the months are read: files arrive in any order and
+number per micro-batch, and the totals do not depend on it.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplytrail import specs
-from supplytrail.plans.gap_store import GapStore, stage_versions
+from supplytrail.functions.columns import exact, month_start
+from supplytrail.plans.gap_store import VERSION_SCHEMA, stage_versions
 from supplytrail.sources.tables import read_parquet
 from supplytrail.sources.warehouse import Warehouse
 
-DISPENSED = specs.GAP.quantity_columns[specs.GAP.dispensed]
-REACHED_SCHEMA = "epoch bigint, newest date"
-
-
-def first_open_month(
-    spark: SparkSession, warehouse: Warehouse, name: str, lateness_days: int, before: int | None = None
-) -> date | None:
-    """First day of the oldest month still open, by the dates reached before a batch."""
-    path = warehouse.path("streams", name, "reached")
-    schema = spark.createDataFrame([], REACHED_SCHEMA).schema
-    reached = read_parquet(spark, path, schema, missing_ok=True)
-    if before is not None:
-        reached = reached.where(F.col("epoch") < before)
-    newest = reached.agg(F.max("newest")).first()[0]
-    return None if newest is None else (newest - timedelta(days=lateness_days)).replace(day=1)
-
-
-def fold_dispensings(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    name: str,
-    dispensings: DataFrame,
-    epoch: int,
-    lateness_days: int,
-) -> None:
-    """Add one batch of raw dispensing versions to the months that are still open."""
-    dispensings.agg(F.max("fecha").alias("newest")).select(
-        F.lit(epoch).cast("long").alias("epoch"), "newest"
-    ).write.mode("append").parquet(warehouse.path("streams", name, "reached"))
-    opened = first_open_month(spark, warehouse, name, lateness_days, before=epoch)
-
-    def still_open(changes: DataFrame) -> DataFrame:
-        if opened is None:
-            return changes
-        replaced = F.col("replaced.fecha")
-        return changes.where(
-            (F.col("fecha") >= F.lit(opened)) & (replaced.isNull() | (replaced >= F.lit(opened)))
-        )
 
+def fold_dispensings(warehouse: Warehouse, name: str, dispensings: DataFrame) -> None:
+    """Store one batch of raw dispensing versions; one stored again after a restart counts once."""
     versions = stage_versions({specs.ENTREGAS.name: dispensings})
-    GapStore(spark, warehouse, name).apply(versions, epoch, still_open)
+    versions.write.mode("append").parquet(warehouse.path("streams", name, "versions"))
 
 
 def start_monthly_dispensing(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    dispensings: DataFrame,
-    name: str,
-    lateness_days: int = 7,
+    spark: SparkSession, warehouse: Warehouse, dispensings: DataFrame, name: str
 ) -> StreamingQuery:
-    """Maintain the monthly dispensed quantity per item from a stream of raw versions."""
-    GapStore(spark, warehouse, name).create()
+    """Collect the dispensing versions of a stream, from which ``closed_months`` adds up."""
     return (
         dispensings.writeStream.foreachBatch(
-            lambda rows, epoch: fold_dispensings(
-                spark, warehouse, name, rows, epoch, lateness_days
-            )
+            lambda rows, epoch: fold_dispensings(warehouse, name, rows)
         )
         .option("checkpointLocation", warehouse.path("streams", name, "checkpoint"))
         .trigger(availableNow=True)
@@ -86,19 +45,55 @@ def start_monthly_dispensing(
     )
 
 
+def accepted_versions(versions: DataFrame, loads: DataFrame) -> DataFrame:
+    """The version of every id that counts after all loads, taken one after the other.
+
+    ``loads`` has the first month still open (``opened``) for each ``_ingested_at``. Of several
+    versions in one load only the newest is looked at.
+    """
+    version = F.struct("updated_at", "fecha", "insumo_codigo", "cantidad")
+    per_load = versions.groupBy("id", "_ingested_at").agg(F.max(version).alias("version"))
+    step = F.struct("_ingested_at", "version", "opened")
+    steps = per_load.join(F.broadcast(loads), "_ingested_at", "left").groupBy("id").agg(
+        F.array_sort(F.collect_list(step)).alias("steps")
+    )
+    nothing = F.lit(None).cast(steps.schema["steps"].dataType.elementType)
+
+    def after(held: Column, new: Column) -> Column:
+        def age(of: Column) -> Column:
+            return F.struct(of["version"]["updated_at"], of["_ingested_at"])
+
+        opened = new["opened"]
+        is_open = opened.isNull() | (
+            (new["version"]["fecha"] >= opened)
+            & (held.isNull() | (held["version"]["fecha"] >= opened))
+        )
+        return F.when((held.isNull() | (age(new) > age(held))) & is_open, new).otherwise(held)
+
+    return steps.select(F.aggregate("steps", nothing, after).alias("held")).select("held.version.*")
+
+
 def closed_months(
     spark: SparkSession, warehouse: Warehouse, name: str, lateness_days: int = 7
 ) -> DataFrame:
     """Per item and closed month: the number of current dispensing lines and their quantity."""
-    opened = first_open_month(spark, warehouse, name, lateness_days)
+    path = warehouse.path("streams", name, "versions")
+    versions = read_parquet(spark, path, VERSION_SCHEMA, missing_ok=True)
+
+    def first_open_month(newest: Column) -> Column:
+        return month_start(F.date_sub(newest, lateness_days))
+
+    # One row for each load.
+    newest = versions.groupBy("_ingested_at").agg(F.max("fecha").alias("newest"))
+    earlier = Window.orderBy("_ingested_at").rowsBetween(Window.unboundedPreceding, -1)
+    loads = newest.select(
+        "_ingested_at", first_open_month(F.max("newest").over(earlier)).alias("opened")
+    )
+    opened = newest.agg(first_open_month(F.max("newest"))).first()[0]
     return (
-        GapStore(spark, warehouse, name)
-        .totals()
+        accepted_versions(versions, loads)
+        .withColumn("periodo", month_start("fecha"))
         .where(F.col("periodo") < F.lit(opened or date.min))
-        .select(
-            "insumo_codigo",
-            "periodo",
-            F.col("events").alias("lines"),
-            F.col(DISPENSED).cast("double").alias("cantidad"),
-        )
+        .groupBy("insumo_codigo", "periodo")
+        .agg(F.count("*").alias("lines"), F.sum(exact("cantidad")).cast("double").alias("cantidad"))
     )

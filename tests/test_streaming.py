@@ -125,13 +125,15 @@ def test_dispensing_counts_current_versions_of_closed_months(spark, scratch):
         # June and July are closed now, so neither a late row nor a correction changes them.
         [version(5, june, 100, 3), version(3, july, 100, 3), version(4, august, 2, 3)],
     ]
-    LT.GapStore(spark, wh, "closing").create()
-    for epoch, batch in enumerate(batches):
-        given = raw_rows(spark, specs.ENTREGAS, batch)
-        for _ in range(2):
-            LT.fold_dispensings(spark, wh, "closing", given, epoch, 20)
-    got = {
-        r["periodo"]: (r["lines"], r["cantidad"])
-        for r in LT.closed_months(spark, wh, "closing", 20).collect()
-    }
-    assert got == {date(2026, 6, 1): (1, 6.0), date(2026, 7, 1): (2, 18.0)}
+    # The same rows count alike whatever the order and size of the batches they come in.
+    everything = [[row for batch in batches for row in batch]]
+    for n, order in enumerate([batches, batches[::-1], everything]):
+        for batch in order:
+            given = raw_rows(spark, specs.ENTREGAS, batch)
+            for _ in range(2):
+                LT.fold_dispensings(wh, f"closing{n}", given)
+        got = {
+            r["periodo"]: (r["lines"], r["cantidad"])
+            for r in LT.closed_months(spark, wh, f"closing{n}", 20).collect()
+        }
+        assert got == {date(2026, 6, 1): (1, 6.0), date(2026, 7, 1): (2, 18.0)}
