@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from supplytrail.jobs.common import run_folder
 from supplytrail.llm import (
+    centroids,
     curriculum,
     language_id,
     lattice,
     license_scan,
     line_frequency,
+    merkle,
+    phrases,
     simhash,
     substring_dedup,
     suffix_dedup,
@@ -107,3 +110,28 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language that most stand together."""
+    return phrases.mine_phrases(_documents(spark, tables_dir))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest centroid of every embedding after the clusters have settled."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit, and how alike they are."""
+    prints = merkle.fingerprint_edits(_documents(spark, tables_dir))
+    return prints.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+        "edited_at",
+    )

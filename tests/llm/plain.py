@@ -118,3 +118,78 @@ def license_places(text):
 def payload(html):
     value = (html or "").encode()
     return len(value), base64.b32encode(hashlib.sha1(value).digest()).decode()
+
+
+def collocations(rows, min_count=30, max_words=4, covered=80, top=2000):
+    """Rows of lang, rank, phrase, a, l, r, n, score for (lang, text) rows."""
+    counts, totals = defaultdict(int), defaultdict(int)
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split("[.,;:!?\x0a-\x0d]", lowered):
+            found = re.findall("[^\x20\x09]+", piece)
+            totals[lang] += len(found)
+            for size in range(1, max_words + 1):
+                for at in range(len(found) - size + 1):
+                    counts[lang, tuple(found[at : at + size])] += 1
+    frequent = {key: a for key, a in counts.items() if len(key[1]) > 1 and a >= min_count}
+    around = defaultdict(int)
+    for (lang, phrase), a in frequent.items():
+        for size in range(2, len(phrase)):
+            for at in range(len(phrase) - size + 1):
+                inner = lang, phrase[at : at + size]
+                around[inner] = max(around[inner], a)
+    result = defaultdict(list)
+    for (lang, phrase), a in frequent.items():
+        cuts = []
+        for cut in range(1, len(phrase)):
+            left, right = counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]
+            cuts.append((2_000_000 * a // (left + right), cut, left, right))
+        score, _, left, right = min(cuts)
+        if 100 * around[lang, phrase] < covered * a:
+            text = " ".join(phrase)
+            result[lang].append((-score, -a, text.encode(), text, left, right))
+    return {
+        (lang, rank, text, -a, left, right, totals[lang], -score)
+        for lang, found in result.items()
+        for rank, (score, a, _, text, left, right) in enumerate(sorted(found)[:top], start=1)
+    }
+
+
+def clusters(vectors, count=8, rounds=10, seed=3):
+    """vec_id -> (cluster, distance, inertia of the cluster and of all, digest of the centroid)."""
+    points = {key: [int(np.floor(1024 * x)) for x in vector] for key, vector in vectors.items()}
+    order = sorted(points, key=lambda key: hashlib.sha256(f"{seed}:{key}".encode()).hexdigest())
+    centroids = [points[key] for key in order[:count]]
+
+    def assign():
+        return {
+            key: min((sum((a - b) ** 2 for a, b in zip(x, c, strict=True)), at) for at, c in enumerate(centroids))
+            for key, x in points.items()
+        }
+
+    for _ in range(rounds):
+        found = assign()
+        for at in range(len(centroids)):
+            mine = [points[key] for key, (_, cluster) in found.items() if cluster == at]
+            if mine:
+                centroids[at] = [sum(column) // len(mine) for column in zip(*mine, strict=True)]
+    found = assign()
+    inertia = defaultdict(int)
+    for distance, cluster in found.values():
+        inertia[cluster] += distance
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    return {
+        key: (cluster, distance, inertia[cluster], sum(inertia.values()), digests[cluster])
+        for key, (distance, cluster) in found.items()
+    }
+
+
+def edited_texts(texts):
+    """doc_id -> the text with its last third replaced by the start of the next document."""
+    order = sorted(texts, reverse=True)
+    result = {}
+    for doc, following in zip(order, order[1:] + order[:1], strict=True):
+        text, third = texts[doc] or "", len(texts[doc] or "") // 3
+        result[doc] = text[: len(text) - third] + (texts[following] or "")[:third]
+    return result
