@@ -15,6 +15,8 @@ SECTION_END = r"(?<=\n[ \t\r]{0,9}\n)(?!\n)"
 PARAGRAPH_END = r"(?<=\n)"
 # Up to 24 characters and the rest of the word, or up to the end of the sentence.
 PHRASE = r"[^\n.!?]{1,24}+[^\s.!?]*+[\s.!?]*+|[\n.!?][\s.!?]*+"
+# Ranges of documents for each shuffle partition; several even out what a partition gets.
+RANGES = 8
 
 
 def merkle_tree(text: Column) -> Column:
@@ -63,7 +65,7 @@ def first_difference(one: Column, other: Column) -> Column:
     return F.when(section > 0, F.struct(section.alias("section"), first(*inside).alias("paragraph")))
 
 
-def bucket_of(place: Column, bounds: list[int]) -> Column:
+def range_of(place: Column, bounds: list[int]) -> Column:
     """Number of bounds at or below a value, by binary search in the sorted bounds."""
     if not bounds:
         return F.lit(0)
@@ -74,31 +76,29 @@ def bucket_of(place: Column, bounds: list[int]) -> Column:
     )
 
 
-def with_next(rows: DataFrame, place: str, columns: list[str], buckets: int) -> DataFrame:
-    """Every row with a struct ``next`` of ``columns`` of the row after it, by falling ``place``.
+def in_ranges(rows: DataFrame, place: str, ranges: int) -> DataFrame:
+    """Rows dealt into partitions by ``range``, an interval of ``place``.
 
-    The last row is followed by the first. Rows are dealt into ranges of ``place``; the first row of
-    each range also stands, as a guest, at the end of the range before it, so one shuffle is enough.
+    The first row of each range, by falling ``place``, also visits the end of the range before it,
+    and the first of all rows the end of the last range. A visiting row has ``guest`` set.
     """
-    shares = [at / buckets for at in range(1, buckets)] or [0.5]
-    quantiles = rows.agg(F.percentile_approx(place, shares, 100 * buckets)).first()[0] or []
-    placed = rows.withColumn("bucket", bucket_of(F.col(place), sorted(set(quantiles))))
+    shares = [at / ranges for at in range(1, ranges)] or [0.5]
+    quantiles = rows.agg(F.percentile_approx(place, shares, 100 * ranges)).first()[0] or []
+    placed = rows.withColumn("home", range_of(F.col(place), sorted(set(quantiles))))
     # One row for each range, so a window over all of them is small.
-    firsts = placed.groupBy("bucket").agg(F.max(place).alias(place))
+    firsts = placed.groupBy("home").agg(F.max(place).alias(place))
     every = Window.partitionBy(F.lit(0))
-    following = F.lead("bucket").over(every.orderBy("bucket"))
-    guests = firsts.select(place, F.coalesce(following, F.min("bucket").over(every)).alias("visited"))
+    before = F.coalesce(F.lead("home").over(every.orderBy("home")), F.min("home").over(every))
+    visitors = F.broadcast(firsts.select(place, before.alias("visited")))
 
-    def visit(at: str, guest: bool) -> Column:
+    def stay(at: str, guest: bool) -> Column:
         return F.struct(F.col(at).alias("range"), F.lit(guest).alias("guest"))
 
-    visits = F.array(visit("bucket", False), F.when(F.col("visited").isNotNull(), visit("visited", True)))
-    dealt = placed.join(F.broadcast(guests), place, "left").withColumn("visit", F.explode(F.array_compact(visits)))
-    order = Window.partitionBy("visit.range").orderBy("visit.guest", F.desc(place), *columns[:1])
+    stays = F.array(stay("home", False), F.when(F.col("visited").isNotNull(), stay("visited", True)))
     return (
-        dealt.withColumn("next", F.lead(F.struct(*columns)).over(order))
-        .where(~F.col("visit.guest"))
-        .drop("bucket", "visited", "visit")
+        placed.join(visitors, place, "left")
+        .select(*rows.columns, F.inline(F.array_compact(stays)))
+        .repartition("range")
     )
 
 
@@ -117,9 +117,11 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     rows = docs.select(
         "doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("place")
     )
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_trees = rows.withColumn("tree", merkle_tree(F.col("text")))
-    pairs = with_next(with_trees, "place", ["text", "tree"], buckets)
+    ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Trees are grown after the shuffle, which carries each text once and nothing else.
+    grown = in_ranges(rows, "place", ranges).withColumn("tree", merkle_tree(F.col("text")))
+    order = Window.partitionBy("range").orderBy("guest", F.desc("place"), "text")
+    pairs = grown.withColumn("next", F.lead(F.struct("text", "tree")).over(order)).where(~F.col("guest"))
     length = F.char_length("text")
     replaced = F.floor(length / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - replaced), F.substring("next.text", F.lit(1), replaced))
