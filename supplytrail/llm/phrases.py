@@ -28,9 +28,9 @@ BLOCK = 8 << 20
 # Size of the bitmap of hashes that may be frequent, as a power of two.
 FILTER_BITS = 26
 # Phrases of one trie.
-TRIE_PHRASES = 200_000
+TRIE_PHRASES = 1_000_000
 # Places tried for the children of a state before they go to the end.
-TRIES = 16
+TRIES = 200
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -134,7 +134,8 @@ def bitmap_of(frequent: DataFrame) -> np.ndarray:
 
 
 def candidates(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """``lang, phrase`` of phrases up to ``max_words`` words, among them all frequent ones."""
+    """``lang, phrase`` of phrases of two to ``max_words`` words, among them all frequent ones, and of
+    the words in them."""
     spark = texts.sparkSession
     bitmap = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     frequent = []
@@ -160,6 +161,8 @@ def candidates(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
         for langs, block in blocks_of(batches):
             words = block.words()
             for size, starts, hashes in safe_phrases(block, salt(langs), shared.value, max_words):
+                if size == 1:
+                    continue
                 kept = hits(shared.value, hashes)
                 found, first = np.unique(hashes[kept], return_index=True)
                 at = starts[kept][first]
@@ -172,62 +175,75 @@ def candidates(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
                 )
 
     spelled = texts.mapInArrow(spell, "hash long, lang string, phrase string").distinct()
-    hashes = reduce(DataFrame.unionByName, frequent)
+    hashes = reduce(DataFrame.unionByName, frequent[1:])
     found = stored(spelled.join(hashes, "hash", "left_semi").select("lang", "phrase"), "phrase-candidates")
     shared.unpersist()
-    return found
+    return found.unionByName(found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
 
 
 class Trie:
     """Phrases as a double array: from ``state``, a word leads to ``base[state] + word`` if the
     ``parent`` there is that state. The first word starts from the state of its language."""
 
-    def __init__(self, phrases: list[tuple[str, str]]):
-        self.phrases = phrases
-        split = [phrase.encode().split(b" ") for _, phrase in phrases]
-        vocabulary = list(dict.fromkeys(word for words in split for word in words))
-        number = {word: at for at, word in enumerate(vocabulary)}
-        self.vocabulary = pa.array(vocabulary, pa.large_binary())
-        self.root = {lang: at for at, lang in enumerate(dict.fromkeys(lang for lang, _ in phrases))}
-        below: dict[tuple, dict[int, tuple]] = {(lang,): {} for lang in self.root}
-        for (lang, _), words in zip(phrases, split, strict=True):
-            node = (lang,)
-            for word in words:
-                child = (*node, number[word])
-                below.setdefault(node, {})[child[-1]] = child
-                node = child
-        self._place(below, len(vocabulary))
-        paths = ((lang, *(number[word] for word in words)) for (lang, _), words in zip(phrases, split, strict=True))
-        self.ends = np.array([self.state.pop(path) for path in paths], dtype=np.int64)
-        del self.state
-
-    def _place(self, below: dict[tuple, dict[int, tuple]], words: int) -> None:
-        room = len(self.root) + sum(map(len, below.values())) + words + TRIES
-        base, parent = np.zeros(room, dtype=np.int64), np.full(room, -1, dtype=np.int64)
-        self.state = {(lang,): at for lang, at in self.root.items()}
-        parent[: len(self.root)] = -2
-        free, top = len(self.root), len(self.root)
-        # Parents stand before their children in ``below``, as phrases are added from their start.
-        for node, children in below.items():
-            steps = np.fromiter(children, dtype=np.int64)
-            low, high = steps.min(), steps.max()
-            while free < top and parent[free] != -1:
-                free += 1
-            if top + high - low + TRIES >= len(parent):
-                more = len(parent) + words
-                base = np.concatenate([base, np.zeros(more, dtype=np.int64)])
-                parent = np.concatenate([parent, np.full(more, -1, dtype=np.int64)])
-            # The first gap that takes all children, looked for near the first free place only.
-            places = (start for start in range(free, free + TRIES) if (parent[start - low + steps] == -1).all())
-            start = next(places, top)
-            state = self.state[node]
-            base[state] = start - low
-            parent[start - low + steps] = state
-            top = max(top, start + high - low + 1)
-            self.state.update((child, start - low + word) for word, child in children.items())
-        # Any state may take any word, so the arrays reach one vocabulary beyond the last state.
-        self.base = base[:top]
-        self.parent = np.concatenate([parent[:top], np.full(words, -1, dtype=np.int64)])
+    def __init__(self, langs: pa.Array, phrases: pa.Array):
+        self.langs, self.phrases = langs, phrases
+        parts = pc.split_pattern(phrases, " ")
+        lengths = pc.list_value_length(parts).to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        coded = parts.flatten().dictionary_encode()
+        # The most used words get the smallest numbers, which keeps the children of a state close.
+        codes = coded.indices.to_numpy()
+        order = np.bincount(codes, minlength=len(coded.dictionary)).argsort()[::-1]
+        self.vocabulary = coded.dictionary.take(pa.array(order)).cast(pa.binary()).cast(pa.large_binary())
+        words = order.argsort()[codes]
+        roots = langs.dictionary_encode()
+        self.root = {lang: at for at, lang in enumerate(roots.dictionary.to_pylist())}
+        self.base = np.zeros(len(self.root), dtype=np.int32)
+        self.parent = np.full(len(self.root), -2, dtype=np.int32)
+        self.top = len(self.root)
+        state = roots.indices.to_numpy().astype(np.int64)
+        count = max(len(order), 1)
+        for depth in range(lengths.max(initial=0)):
+            longer = np.flatnonzero(lengths > depth)
+            steps, back = np.unique(state[longer] * count + words[starts[longer] + depth], return_inverse=True)
+            state[longer] = self._place(steps // count, steps % count)[back]
+        self.ends = state
+        # Any state may meet any word, so ``parent`` reaches one vocabulary beyond the last state.
+        self.base = self.base[: self.top]
+        self.parent = np.concatenate([self.parent[: self.top], np.full(count, -1, dtype=np.int32)])
+
+    def _place(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """New states for children sorted by parent; each parent's children keep their distances."""
+        states = np.empty(len(words), dtype=np.int64)
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(parents)) + 1, [len(parents)]])
+        sizes = np.diff(cuts)
+        rng = np.random.default_rng(0)
+        for group in np.argsort(-sizes, kind="stable")[: (sizes > 1).sum()].tolist():
+            mine = slice(cuts[group], cuts[group + 1])
+            offsets = words[mine] - words[mine][0]
+            self._reach(self.top + offsets[-1] + 1)
+            # Any place where all children fall into gaps, else the end.
+            places = rng.integers(0, self.top, min(TRIES, 50 * TRIES // len(offsets) + 1))
+            fits = np.flatnonzero((self.parent[places[:, None] + offsets] == -1).all(axis=1))
+            states[mine] = (places[fits[0]] if len(fits) else self.top) + offsets
+            self._take(states[mine], parents[mine], words[mine])
+        single = cuts[:-1][sizes == 1]
+        if len(single):
+            self._reach(self.top + len(single))
+            states[single] = np.flatnonzero(self.parent == -1)[: len(single)]
+            self._take(states[single], parents[single], words[single])
+        return states
+
+    def _take(self, states: np.ndarray, parents: np.ndarray, words: np.ndarray) -> None:
+        self.parent[states] = parents
+        self.base[parents] = states - words
+        self.top = max(self.top, int(states.max()) + 1)
+
+    def _reach(self, size: int) -> None:
+        if size > len(self.parent):
+            more = size + len(self.parent) // 4 - len(self.parent)
+            self.base = np.concatenate([self.base, np.zeros(more, dtype=np.int32)])
+            self.parent = np.concatenate([self.parent, np.full(more, -1, dtype=np.int32)])
 
     def visits(self, langs: list[str], block: Block) -> np.ndarray:
         """How often every state is reached from all places of a block."""
@@ -259,7 +275,7 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE
     counted = []
     for number in range(tries):
         rows = numbered.where(F.col("trie") == number).select("lang", "phrase").toArrow()
-        trie = Trie(list(zip(rows["lang"].to_pylist(), rows["phrase"].to_pylist(), strict=True)))
+        trie = Trie(rows["lang"].combine_chunks(), rows["phrase"].combine_chunks())
         shared = spark.sparkContext.broadcast(trie)
 
         def walk(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -269,17 +285,10 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE
                 counts += trie.visits(langs, block)
             times = counts[trie.ends]
             found = np.flatnonzero(times)
-            names = [trie.phrases[at] for at in found.tolist()]
             for low in range(0, len(found), 10_000):
-                part = names[low : low + 10_000]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([lang for lang, _ in part], pa.string()),
-                        pa.array([phrase for _, phrase in part], pa.string()),
-                        pa.array(times[found[low : low + 10_000]]),
-                    ],
-                    ["lang", "phrase", "a"],
-                )
+                at = pa.array(found[low : low + 10_000])
+                columns = [trie.langs.take(at), trie.phrases.take(at), pa.array(times).take(at)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "a"])
 
         found = texts.mapInArrow(walk, "lang string, phrase string, a long")
         counted.append(stored(found.groupBy("lang", "phrase").agg(F.sum("a").alias("a")), "phrase-counts"))
