@@ -33,9 +33,13 @@ def write_partitioned(
     path: str,
     column: str,
     sort_keys: tuple[str, ...] = (),
+    spread: bool = False,
 ) -> tuple[int, dict[int, str]]:
     """Write rows partitioned by an integer column, one task per partition value.
 
+    With ``spread``, tasks take ranges of the column and the sort keys, for partitions too large for
+    one task.
+
     Returns the row count and the folder of every partition value written. Both are observed
     while writing, so no listing of the written folders is needed afterwards.
     """
@@ -43,7 +47,7 @@ def write_partitioned(
     observed = rows.observe(
         seen, F.count(F.lit(1)).alias("rows"), F.collect_set(column).alias("values")
     )
-    out = observed.repartition(column)
+    out = observed.repartitionByRange(column, *sort_keys) if spread else observed.repartition(column)
     if sort_keys:
         out = cluster_rows(out, sort_keys)
     (
@@ -59,13 +63,13 @@ def write_partitioned(
 
 
 def _write(
-    built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: str | None
+    built: DataFrame, path: str, sort_keys: tuple[str, ...], by_month: str | None, spread: bool = False
 ) -> tuple[int, dict[int, str]]:
     if by_month is not None:
-        # One task per month folder: a month of a mart is small (one row per item at most), and
-        # it keeps each folder to a single file.
+        # One task per month folder keeps a folder to a single file, where a month is small (one row
+        # per item at most).
         with_month = built.withColumn(MONTH_PARTITION, month_bucket(by_month))
-        return write_partitioned(with_month, path, MONTH_PARTITION, sort_keys)
+        return write_partitioned(with_month, path, MONTH_PARTITION, sort_keys, spread)
     counted = Observation(f"publish_{abs(hash(path))}")
     out = built.observe(counted, F.count(F.lit(1)).alias("rows"))
     if sort_keys:
@@ -145,7 +149,7 @@ def publish_mart(
     published_at = datetime.now(timezone.utc)
     version, path = warehouse.new_version(name, published_at)
     keys = sort_keys if sort_keys is not None else specs.MART_SORT.get(name, ())
-    rows, months = _write(built, path, keys, by_month)
+    rows, months = _write(built, path, keys, by_month, spread=name == specs.MART_EVENTS)
     # A month-partitioned version is logged as its month folders, so a later month-level
     # refresh knows them without listing files.
     folders = [p for _, p in sorted(months.items())] if by_month is not None else [path]

@@ -62,6 +62,21 @@ def newest_changes(sources: dict[str, DataFrame]) -> dict[str, datetime]:
     return {r["name"]: EPOCH if r["newest"] is None else from_micros(r["newest"]) for r in found}
 
 
+def rebuild_marts(
+    spark: SparkSession, warehouse: Warehouse, at: datetime, options: RunOptions = RunOptions()
+) -> None:
+    """Build the three marts from the whole raw history and publish each when it is complete."""
+    history = {s.name: warehouse.raw(spark, s) for s in specs.SOURCE_TABLES}
+    events = plan.build_event_chain(spark, history, at, options.privacy, options.pepper)
+    publish_mart(spark, warehouse, specs.MART_EVENTS, events, by_month="fecha")
+    published_events = warehouse.read_mart(spark, specs.MART_EVENTS, specs.EVENT_SCHEMA)
+    gap = gap_from_events(published_events).withColumn("_built_at", ts_lit(at))
+    publish_mart(spark, warehouse, specs.MART_GAP, gap, by_month="periodo")
+    published_gap = warehouse.read_mart(spark, specs.MART_GAP, specs.GAP_SCHEMA)
+    indicators = plan.build_coverage_indicators(published_gap, at)
+    publish_mart(spark, warehouse, specs.MART_INDICATORS, indicators)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -115,15 +130,7 @@ def refresh_warehouse(
     proceed = bool(gate["proceed"])
 
     if proceed:
-        history = {s.name: warehouse.raw(spark, s) for s in specs.SOURCE_TABLES}
-        events = plan.build_event_chain(spark, history, at, options.privacy, options.pepper)
-        publish_mart(spark, warehouse, specs.MART_EVENTS, events)
-        published_events = warehouse.read_mart(spark, specs.MART_EVENTS, specs.EVENT_SCHEMA)
-        gap = gap_from_events(published_events).withColumn("_built_at", ts_lit(at))
-        publish_mart(spark, warehouse, specs.MART_GAP, gap, by_month="periodo")
-        published_gap = warehouse.read_mart(spark, specs.MART_GAP, specs.GAP_SCHEMA)
-        indicators = plan.build_coverage_indicators(published_gap, at)
-        publish_mart(spark, warehouse, specs.MART_INDICATORS, indicators)
+        rebuild_marts(spark, warehouse, at, options)
     elif options.fail_when_blocked:
         raise RunBlocked(f"{gate['error_tables']} table(s) failed reconciliation")
 

@@ -18,6 +18,10 @@ TABLES = (
     "raw_entregas_farmacia",
     "raw_hc_registros",
     "raw_facturacion",
+    "rejected_compras",
+    "rejected_entregas_farmacia",
+    "rejected_hc_registros",
+    "rejected_facturacion",
     "ingest_state",
     "source_row_counts",
     "insumos",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
@@ -22,24 +21,24 @@ A0 = datetime(2026, 9, 1, tzinfo=UTC)
 def test_late_rows_are_dropped_after_the_bound(spark, scratch):
     spec = specs.ENTREGAS
     folder = f"{scratch}/raw"
-    on_time = [raw_version(i, "ITM-1", date(2026, 8, i), 1, A0, A0) for i in range(1, 21)]
-    # Within the bound: 2026-08-15 is less than 7 days behind 2026-08-20.
-    close = [raw_version(98, "ITM-1", date(2026, 8, 15), 5, A0, A0)]
-    # Arrives after a batch closed the days up to 2026-08-13: it is dropped.
-    late = [raw_version(99, "ITM-1", date(2026, 8, 2), 50, A0, A0)]
-    later = [raw_version(97, "ITM-1", date(2026, 9, 30), 1, A0, A0)]
-    for n, part in enumerate([on_time, close, late, later]):
+    loads = [A0 + timedelta(days=n) for n in range(4)]
+    on_time = [raw_version(i, "ITM-1", date(2026, 8, i), 1, A0, loads[0]) for i in range(1, 21)]
+    # August is open until a later load, though this one brings dates beyond it.
+    close = [
+        raw_version(98, "ITM-1", date(2026, 8, 15), 5, A0, loads[1]),
+        raw_version(96, "ITM-1", date(2026, 9, 30), 1, A0, loads[1]),
+    ]
+    # Arrives after a load closed August: it is dropped.
+    late = [raw_version(99, "ITM-1", date(2026, 8, 2), 50, A0, loads[2])]
+    later = [raw_version(97, "ITM-1", date(2026, 10, 1), 1, A0, loads[3])]
+    # The order of the files plays no part.
+    for n, part in enumerate([late, later, on_time, close]):
         raw_rows(spark, spec, part).coalesce(1).write.parquet(f"{folder}/p{n}")
-        # Files are taken in modification order; keep the arrival order unambiguous.
-        time.sleep(1.1)
     reader = spark.readStream.schema(spec.raw_schema).option("maxFilesPerTrigger", 1)
-    stream = reader.parquet(folder + "/*")
     wh = Warehouse(f"{scratch}/wh")
-    query = LT.start_daily_dispensing(spark, wh, stream, "daily", "7 days")
-    query.awaitTermination()
-    closed = LT.monthly_from_days(spark, wh, "daily", LT.closed_until(query))
-    months = {r["periodo"]: r for r in closed.collect()}
-    # September is not over at the bound, 2026-09-23.
+    LT.start_monthly_dispensing(spark, wh, reader.parquet(folder + "/*"), "monthly").awaitTermination()
+    months = {r["periodo"]: r for r in LT.closed_months(spark, wh, "monthly", 7).collect()}
+    # September is not over at the bound, 2026-09-24.
     assert set(months) == {date(2026, 8, 1)}
     august = months[date(2026, 8, 1)]
     assert august["cantidad"] == 25.0 and august["lines"] == 21

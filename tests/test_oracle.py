@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from oracle import compare
 
-from supplytrail.jobs import history, loads, marts, quality, reports, streams
+from supplytrail.jobs import audits, history, loads, marts, quality, recovery, reports, streams, trails
 
 CASES = {
     "build_event_chain": (marts.build_event_chain, marts.EVENT_CHAIN_SQL),
@@ -73,6 +73,14 @@ CASES = {
     "load_restart_after_stop": (loads.load_restart_after_stop, loads.LOAD_RESTART_AFTER_STOP_SQL),
     "archive_export": (loads.archive_export, loads.ARCHIVE_EXPORT_SQL),
     "refresh_warehouse": (loads.refresh_warehouse, loads.REFRESH_WAREHOUSE_SQL),
+    "match_event_trails": (trails.match_event_trails, trails.MATCH_EVENT_TRAILS_SQL),
+    "recall_trace": (trails.recall_trace, trails.RECALL_TRACE_SQL),
+    "broken_trail_events": (trails.broken_trail_events, trails.BROKEN_TRAIL_EVENTS_SQL),
+    "backfill_signoff": (audits.backfill_signoff, audits.BACKFILL_SIGNOFF_SQL),
+    "quarantine_report": (audits.quarantine_report, audits.QUARANTINE_REPORT_SQL),
+    "source_inventory": (audits.source_inventory, audits.SOURCE_INVENTORY_SQL),
+    "indicator_history": (audits.indicator_history, audits.INDICATOR_HISTORY_SQL),
+    "repair_warehouse": (recovery.repair_warehouse, recovery.REPAIR_WAREHOUSE_SQL),
 }
 
 
@@ -103,6 +111,12 @@ ODD_CASES = [
     "item_label_conflicts",
     "clinician_charting",
     "source_growth",
+    "match_event_trails",
+    "recall_trace",
+    "backfill_signoff",
+    "quarantine_report",
+    "source_inventory",
+    "indicator_history",
 ]
 
 
