@@ -29,6 +29,8 @@ BLOCK = 8 << 20
 FILTER_BITS = 26
 # Phrases of one trie.
 TRIE_PHRASES = 1_000_000
+# Counts of phrases sent in one row.
+COUNTS_AT_ONCE = 4096
 # Places tried for the children of a state before they go to the end.
 TRIES = 200
 
@@ -284,14 +286,29 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, trie_phrases: int = TRIE
             for langs, block in blocks_of(batches):
                 counts += trie.visits(langs, block)
             times = counts[trie.ends]
-            found = np.flatnonzero(times)
-            for low in range(0, len(found), 10_000):
-                at = pa.array(found[low : low + 10_000])
-                columns = [trie.langs.take(at), trie.phrases.take(at), pa.array(times).take(at)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "a"])
-
-        found = texts.mapInArrow(walk, "lang string, phrase string, a long")
-        counted.append(stored(found.groupBy("lang", "phrase").agg(F.sum("a").alias("a")), "phrase-counts"))
+            for first in range(0, len(times), COUNTS_AT_ONCE):
+                some = times[first : first + COUNTS_AT_ONCE]
+                if some.any():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([first], pa.int64()), pa.array([some.tobytes()], pa.binary())], ["first", "times"]
+                    )
+
+        def add_up(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for first, times in zip(batch["first"].to_pylist(), batch["times"].to_pylist(), strict=True):
+                    sums[first] = sums.get(first, 0) + np.frombuffer(times, dtype=np.int64)
+            for first, times in sums.items():
+                names = (column.slice(first, len(times)) for column in (shared.value.langs, shared.value.phrases))
+                yield pa.RecordBatch.from_arrays([*names, pa.array(times)], ["lang", "phrase", "a"])
+
+        # Tasks send blocks of counts, not a row for every phrase they met.
+        found = (
+            texts.mapInArrow(walk, "first long, times binary")
+            .repartition("first")
+            .mapInArrow(add_up, "lang string, phrase string, a long")
+        )
+        counted.append(stored(found, "phrase-counts"))
         shared.unpersist()
     return reduce(DataFrame.unionByName, counted)
 
