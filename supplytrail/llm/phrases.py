@@ -104,21 +104,20 @@ def hits(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def safe_phrases(
     block: Block, salts: np.ndarray, bitmap: np.ndarray, size: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """By number of words up to ``size``: the starts and hashes of all phrases that may be frequent
-    because every shorter phrase in them may be."""
-    words = block.hashes(salts)
-    hashes, safe = words, np.ones(len(words), dtype=bool)
-    for count in range(1, size + 1):
-        if count > 1:
-            frequent = safe & hits(bitmap, hashes)
-            same_piece = block.piece[count - 1 :] == block.piece[: len(words) - count + 1]
-            safe = frequent[:-1] & frequent[1:] & same_piece
-            hashes = mixed(hashes[:-1] * np.uint64(0xD1342543DE82EF95) + words[count - 1 :])
-        starts = np.flatnonzero(safe)
-        yield count, starts, hashes[starts]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all phrases of ``size`` words that may be frequent because every shorter phrase in
+    them may be, with those of their beginning and of their last word."""
+    hashes = words = block.hashes(salts)
+    starts, safe = hashes, np.ones(len(words), dtype=bool)
+    for count in range(2, size + 1):
         if len(hashes) < 2:
-            return
+            return (hashes[:0],) * 3
+        frequent = safe & hits(bitmap, hashes)
+        same_piece = block.piece[count - 1 :] == block.piece[: len(words) - count + 1]
+        safe = frequent[:-1] & frequent[1:] & same_piece
+        starts = hashes[:-1]
+        hashes = mixed(starts * np.uint64(0xD1342543DE82EF95) + words[count - 1 :])
+    return hashes[safe], starts[safe], words[size - 1 :][safe]
 
 
 def bitmap_of(frequent: DataFrame) -> np.ndarray:
@@ -135,52 +134,58 @@ def bitmap_of(frequent: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def candidates(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
-    """``lang, phrase`` of phrases of two to ``max_words`` words, among them all frequent ones, and of
-    the words in them."""
-    spark = texts.sparkSession
-    bitmap = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
-    frequent = []
-    for size in range(1, max_words + 1):
-        shared = spark.sparkContext.broadcast(bitmap)
+def frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
+    """``hash, lang, phrase`` of every frequent word."""
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared, size=size) -> Iterator[pa.RecordBatch]:
-            for langs, block in blocks_of(batches):
-                for words, _, hashes in safe_phrases(block, salt(langs), shared.value, size):
-                    if words == size:
-                        found, times = np.unique(hashes, return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(found.view(np.int64)), pa.array(times)], ["hash", "times"]
-                        )
-
-        counted = texts.mapInArrow(count, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-        frequent.append(stored(counted.where(F.col("times") >= min_count).select("hash"), "phrase-hashes"))
-        bitmap = bitmap | bitmap_of(frequent[-1])
-        shared.unpersist()
-    shared = spark.sparkContext.broadcast(bitmap)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, block in blocks_of(batches):
+            found, first, times = np.unique(block.hashes(salt(langs)), return_index=True, return_counts=True)
+            words = block.words().take(pa.array(first)).cast(pa.binary()).cast(pa.string())
+            lang = pa.array(langs, pa.string()).take(pa.array(block.text[first]))
+            columns = [pa.array(found.view(np.int64)), lang, words, pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "lang", "phrase", "times"])
+
+    counted = texts.mapInArrow(count, "hash long, lang string, phrase string, times long")
+    return counted.groupBy("hash", "lang", "phrase").agg(F.sum("times").alias("times")).where(
+        F.col("times") >= min_count
+    ).drop("times")
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def frequent_phrases(texts: DataFrame, bitmap: np.ndarray, size: int, min_count: int) -> DataFrame:
+    """``hash, start, last`` of phrases of ``size`` words, among them all frequent ones."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for langs, block in blocks_of(batches):
-            words = block.words()
-            for size, starts, hashes in safe_phrases(block, salt(langs), shared.value, max_words):
-                if size == 1:
-                    continue
-                kept = hits(shared.value, hashes)
-                found, first = np.unique(hashes[kept], return_index=True)
-                at = starts[kept][first]
-                parts = [words.take(pa.array(at + word)) for word in range(size)]
-                phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
-                lang = pa.array(langs, pa.string()).take(pa.array(block.text[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), lang, phrases.cast(pa.binary()).cast(pa.string())],
-                    ["hash", "lang", "phrase"],
-                )
-
-    spelled = texts.mapInArrow(spell, "hash long, lang string, phrase string").distinct()
-    hashes = reduce(DataFrame.unionByName, frequent[1:])
-    found = stored(spelled.join(hashes, "hash", "left_semi").select("lang", "phrase"), "phrase-candidates")
-    shared.unpersist()
-    return found.unionByName(found.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
+            hashes, starts, last = safe_phrases(block, salt(langs), shared.value, size)
+            found, first, times = np.unique(hashes, return_index=True, return_counts=True)
+            columns = [pa.array(x.view(np.int64)) for x in (found, starts[first], last[first])]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(times)], ["hash", "start", "last", "times"])
+
+    counted = texts.mapInArrow(count, "hash long, start long, last long, times long")
+    return counted.groupBy("hash", "start", "last").agg(F.sum("times").alias("times")).where(
+        F.col("times") >= min_count
+    ).drop("times")
+
+
+def candidates(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
+    """``lang, phrase`` of phrases of two to ``max_words`` words, among them all frequent ones, and of
+    the words in them."""
+    words = stored(frequent_words(texts, min_count), "phrase-words")
+    bitmap = bitmap_of(words)
+    last = words.select(F.col("hash").alias("last"), F.col("phrase").alias("last_word"))
+    phrases, found = words, []
+    for size in range(2, max_words + 1):
+        # A phrase is spelled from its beginning, which is frequent too, and its last word.
+        start = phrases.withColumnsRenamed({"hash": "start", "phrase": "first_words"})
+        hashes = stored(frequent_phrases(texts, bitmap, size, min_count), "phrase-hashes")
+        phrases = hashes.join(start, "start").join(last, "last").select(
+            "hash", "lang", F.concat_ws(" ", "first_words", "last_word").alias("phrase")
+        )
+        found.append(phrases.select("lang", "phrase"))
+        bitmap = bitmap | bitmap_of(hashes)
+    every = stored(reduce(DataFrame.unionByName, found).distinct(), "phrase-candidates")
+    return every.unionByName(every.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
 
 
 class Trie:
