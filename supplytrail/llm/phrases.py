@@ -24,7 +24,7 @@ from supplytrail.llm.storage import stored
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 SPACES = b" \t"
 # Text taken up at once, in bytes.
-BLOCK = 8 << 20
+BLOCK = 4 << 20
 # Size of the bitmap of hashes that may be frequent, as a power of two.
 FILTER_BITS = 26
 # Phrases of one trie.
