@@ -3,6 +3,8 @@
 Layout under ``root``::
 
     raw/<table>/_load_month=yyyymm/_batch=<id>/   append-only history of every extracted version
+    merged/<table>/<run>/_load_month=yyyymm/      its small files, merged
+    merged/<table>/_merges/                       which files each merge wrote and replaced
     state/ingest_state/                     append-only load log, one row per stored batch
     state/source_row_counts/                append-only source size log
     quarantine/<table>/                     rejected source rows with table, reason and load time
@@ -18,11 +20,12 @@ writes never touch the attached files.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +35,7 @@ from supplytrail.sources.tables import empty_frame, read_parquet
 from supplytrail.specs import TableSpec
 
 LOAD_MONTH = "_load_month"
+BUSINESS_MONTH = "_fecha_month"
 BATCH_PARTITION = "_batch"
 QUARANTINE_SCHEMA_EXTRA = (
     T.StructField("_table_name", T.StringType(), True),
@@ -47,6 +51,12 @@ PUBLISH_LOG_SCHEMA = T.StructType(
         T.StructField("published_at", T.TimestampType(), True),
     ]
 )
+MERGE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("written", T.ArrayType(T.StringType()), True),
+        T.StructField("replaced", T.ArrayType(T.StringType()), True),
+    ]
+)
 # Files are capped in rows so a batch or mart version lands as several evenly sized files.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -80,6 +90,11 @@ def ts_lit(moment: datetime):
     return F.timestamp_micros(F.lit(utc_micros(moment)))
 
 
+def file_name(path: str) -> str:
+    """The last three parts of a raw file's path, which tell it from all others of its table."""
+    return "/".join(path.split("/")[-3:])
+
+
 def archive_dir(table: str, batch_id: str, ingested_at: datetime) -> str:
     """Relative archive location of a batch: ``source/<table>/yyyy/mm/yyyy-mm-dd_<batch>``."""
     day = ingested_at.astimezone(timezone.utc).date()
@@ -92,11 +107,14 @@ class Warehouse:
 
     ``fresh`` marks a warehouse made in a new folder in this process: it then knows which of its
     own tables it has written and reads only those, instead of probing folders that cannot exist.
+    ``by_business_month`` files raw rows by the month of ``fecha`` instead of the month of their load;
+    it must stay the same for the life of a warehouse.
     """
 
     root: str
     attached: Mapping[str, str] = field(default_factory=dict)
     fresh: bool = False
+    by_business_month: bool = False
     _written: set = field(default_factory=set, compare=False, repr=False)
 
     def holds(self, key: str) -> bool:
@@ -108,6 +126,14 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
+    @property
+    def month_column(self) -> str:
+        return BUSINESS_MONTH if self.by_business_month else LOAD_MONTH
+
+    def month_of_row(self) -> Column:
+        """The month, as yyyymm, that a raw row is filed under."""
+        return month_bucket("fecha" if self.by_business_month else utc_date(specs.INGESTED_AT))
+
     def ensure_tables(self, spark: SparkSession, marts: bool = False) -> Warehouse:
         """Create the warehouse's own tables empty where they do not exist yet.
 
@@ -116,9 +142,9 @@ class Warehouse:
         logs are created by the first publish, or here with ``marts``.
         """
         for spec in specs.SOURCE_TABLES:
-            empty_frame(spark, spec.raw_schema).withColumn(LOAD_MONTH, F.lit(0)).withColumn(
+            empty_frame(spark, spec.raw_schema).withColumn(self.month_column, F.lit(0)).withColumn(
                 BATCH_PARTITION, F.lit("")
-            ).write.mode("append").partitionBy(LOAD_MONTH, BATCH_PARTITION).parquet(
+            ).write.mode("append").partitionBy(self.month_column, BATCH_PARTITION).parquet(
                 self.path("raw", spec.name)
             )
             self.mark_written(self.path("raw", spec.name))
@@ -156,14 +182,56 @@ class Warehouse:
         return out
 
     def raw(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        return self._read(spark, spec.raw_name, self.path("raw", spec.name), spec.raw_schema)
+        if spec.raw_name not in self.attached:
+            return self.appended_raw(spark, spec)
+        attached = read_parquet(spark, self.attached[spec.raw_name], spec.raw_schema)
+        if not self.holds(self.path("raw", spec.name)):
+            return attached
+        return attached.unionByName(self.appended_raw(spark, spec))
 
     def appended_raw(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Raw rows this warehouse appended itself; attached history is left out."""
         path = self.path("raw", spec.name)
         if not self.holds(path):
             return empty_frame(spark, spec.raw_schema)
-        return read_parquet(spark, path, spec.raw_schema, missing_ok=True)
+        merges = self._merges(spark, spec)
+        if not merges:
+            return read_parquet(spark, path, spec.raw_schema, missing_ok=True)
+        return self.read_raw_files(spark, spec, self._files_after(spark, spec, merges))
+
+    def _merges(self, spark: SparkSession, spec: TableSpec) -> list:
+        log = self.path("merged", spec.name, "_merges")
+        return read_parquet(spark, log, MERGE_LOG_SCHEMA, missing_ok=True).collect() if self.holds(log) else []
+
+    def _files_after(self, spark: SparkSession, spec: TableSpec, merges: list) -> list[str]:
+        stored = read_parquet(spark, self.path("raw", spec.name), spec.raw_schema, missing_ok=True)
+        replaced = {name for merge in merges for name in merge["replaced"]}
+        written = [self.path("merged", spec.name, name) for merge in merges for name in merge["written"]]
+        return [f for f in [*map(unquote, stored.inputFiles()), *written] if file_name(f) not in replaced]
+
+    def raw_files(self, spark: SparkSession, spec: TableSpec) -> list[str]:
+        """The files that readers of the appended raw rows use now."""
+        if not self.holds(self.path("raw", spec.name)):
+            return []
+        return self._files_after(spark, spec, self._merges(spark, spec))
+
+    def read_raw_files(self, spark: SparkSession, spec: TableSpec, files: Iterable[str]) -> DataFrame:
+        return spark.read.schema(spec.raw_schema).parquet(*files)
+
+    def replace_raw_files(self, rows: DataFrame, spec: TableSpec, replaced: Iterable[str]) -> None:
+        """Store rows in new files, one for each month of a partition, in place of the given files.
+
+        Readers switch with the one log row written last. The replaced files stay on disk for readers
+        that still use them; a run stopped earlier leaves files that nobody reads.
+        """
+        spark = rows.sparkSession
+        run = self.path("merged", spec.name, uuid.uuid4().hex)
+        rows.write.option("compression", "zstd").partitionBy(self.month_column).parquet(run)
+        written = [file_name(unquote(f)) for f in read_parquet(spark, run, spec.raw_schema).inputFiles()]
+        log = self.path("merged", spec.name, "_merges")
+        merge = spark.createDataFrame([(written, [file_name(f) for f in replaced])], MERGE_LOG_SCHEMA)
+        merge.coalesce(1).write.mode("append").parquet(log)
+        self.mark_written(log)
 
     def ingest_state(self, spark: SparkSession) -> DataFrame:
         return self._read(
@@ -209,14 +277,14 @@ class Warehouse:
         """
         (
             batch.select(*spec.raw_columns)
-            .withColumn(LOAD_MONTH, month_bucket(utc_date(specs.INGESTED_AT)))
+            .withColumn(self.month_column, self.month_of_row())
             .withColumn(BATCH_PARTITION, F.col(specs.BATCH_ID))
             .sortWithinPartitions(specs.KEY, specs.INGESTED_AT)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-            .partitionBy(LOAD_MONTH, BATCH_PARTITION)
+            .partitionBy(self.month_column, BATCH_PARTITION)
             .parquet(self.path("raw", spec.name))
         )
         self.mark_written(self.path("raw", spec.name))
