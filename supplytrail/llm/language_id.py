@@ -173,7 +173,8 @@ def learn_languages(
     """Automata from a bounded sample of rows ``doc_id, text, lang``; None without a labelled text.
 
     Each language gives up to ``rows_per_language`` excerpts of ``chars_per_row`` characters, the
-    rows with the smallest hashes of id and text; with many languages the sample of each shrinks so
+    rows with the smallest hashes of id and text. The hash also says where in the text an excerpt
+    starts, so that headers and menus shared by many texts are not what is learned. With many languages the sample of each shrinks so
     that all together stay within ``max_chars``.
     """
     usable = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
@@ -186,9 +187,10 @@ def learn_languages(
     for language, count in counts.items():
         share = F.when(F.col("lang") == language, min(1.0, (2 * rows + 50) / count)).otherwise(share)
     order = F.xxhash64("doc_id", "text")
+    start = F.pmod(order, F.greatest(F.length("text") - chars_per_row, F.lit(0)) + 1).cast("int") + 1
     picked = (
         usable.where(F.pmod(order, F.lit(2**40)) <= share * 2**40)
-        .select("lang", order.alias("order"), F.substring("text", 1, chars_per_row).alias("text"))
+        .select("lang", order.alias("order"), F.substring("text", start, chars_per_row).alias("text"))
         .collect()
     )
     samples = {}

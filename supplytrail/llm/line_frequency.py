@@ -106,10 +106,10 @@ def _equals_a_neighbour(window: Column, at: Column) -> Column:
     )
 
 
-def frequent_line_share(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
-    """The share of each document's text that lies in lines too common on its host.
+def common_lines(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """``doc_id, text_hash, at, chars, text_chars``: lines too common on the host, by line number.
 
-    One row per document with at least one such line. Exact copies of a text count as one
+    Exact copies of a text count as one
     document, so that re-posting a page does not make its own lines look like boilerplate, and the
     document with the smallest id keeps a common line, so that its content stays in the corpus.
     """
@@ -139,11 +139,31 @@ def frequent_line_share(docs: DataFrame, host: str, max_documents: int) -> DataF
         # Rows that repeat a document bring its lines again; each line counts once.
         .groupBy(*KEY, "at")
         .agg(F.max("chars").alias("chars"), F.max("text_chars").alias("text_chars"))
-        .groupBy(*KEY)
-        .agg((F.sum("chars") / F.max("text_chars")).alias("removed_share"))
     )
 
 
+def frequent_line_share(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """The share of each document's text that lies in common lines, where it has any."""
+    share = (F.sum("chars") / F.max("text_chars")).alias("removed_share")
+    return common_lines(docs, host, max_documents).groupBy(*KEY).agg(share)
+
+
+def remove_common_lines(docs: DataFrame, host: str = "source", max_documents: int = 30) -> DataFrame:
+    """All documents with their columns, and texts without the lines that are common on their host.
+
+    The same lines go that ``judge_documents`` counts. A text of common lines only becomes empty; a
+    null text stays null; repeated rows stay repeated; an empty table gives an empty result.
+    """
+    removed = common_lines(docs, host, max_documents).groupBy(*KEY).agg(F.collect_list("at").alias("removed"))
+    # The columns travel as one, so that none can clash with those of the join.
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    lines = F.split("row.text", "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    text = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
+    shorter = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(text)
+    return join_same(rows, removed, KEY, "left").select(F.col("row").withField("text", shorter).alias("row")).select("row.*")
+
+
 def judge_documents(
     docs: DataFrame, host: str = "source", max_documents: int = 30, min_share: float = 0.3
 ) -> DataFrame:

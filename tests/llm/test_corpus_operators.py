@@ -89,6 +89,21 @@ def test_common_lines_of_a_host_reject_what_depends_on_them(spark):
     assert removed[2][0] > 0.9 > 0.5 > removed[3][0]
 
 
+def test_common_lines_leave_the_text(spark):
+    menu = "home about contact"
+    texts = {doc: f"{menu} {doc}\nown {chr(97 + doc)}\n\n{menu} 7\nlast {chr(97 + doc)}" for doc in range(8)}
+    rows = [(doc, text, "h", "clash") for doc, text in texts.items()]
+    rows += [(3, texts[3], "h", "clash"), (20, menu, "h", "clash"), (21, None, "h", "clash"), (None, menu, None, "clash")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, removed string")
+    cleaned = line_frequency.remove_common_lines(frame, max_documents=5)
+    assert cleaned.columns == frame.columns
+    # The first document keeps its lines; the row without a host is alone there.
+    left = {doc: f"own {chr(97 + doc)}\n\nlast {chr(97 + doc)}" if doc else text for doc, text in texts.items()}
+    expected = [*left.items(), (3, left[3]), (20, ""), (21, None), (None, menu)]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in cleaned.collect()))) == sorted(map(str, expected))
+    assert line_frequency.remove_common_lines(frame.limit(0)).count() == 0
+
+
 def test_languages(spark, docs, nothing):
     rng = random.Random(2)
     stems = {"xa": ["kala", "mento", "ria"], "xb": ["schu", "berg", "ung"], "xc": ["oui", "eau", "tre"]}
