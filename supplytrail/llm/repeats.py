@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplytrail.llm.buckets import members_in_chunks
+from supplytrail.llm.buckets import CHUNK, members_in_chunks
 from supplytrail.llm.storage import stored
 from supplytrail.llm.text import join_same
 
@@ -124,6 +124,10 @@ class Finder:
     ``compare`` takes contexts, their numbers of windows, the places of their anchors, and the document
     and start of the first occurrence of each; it returns a flag for every window in turn, true if the window is repeated.
     ``keeps_first`` tells whether the first of equal contexts stays.
+
+    An anchor gram with more than ``group_size`` different contexts is too frequent to be compared at
+    once. ``split`` takes all such contexts, with the ``first`` document and start of each, and returns
+    their repeated windows as runs. Without it, every two parts of such a group are compared.
     """
 
     window: int
@@ -131,6 +135,27 @@ class Finder:
     units: Callable[[bytes], Units]
     compare: Callable[[list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     keeps_first: bool
+    split: Callable[[DataFrame], DataFrame] | None = None
+    group_size: int = CHUNK
+
+
+def different_contexts(contexts: DataFrame) -> DataFrame:
+    """Every different context once, with the ``first`` document and start it occurs at."""
+    return contexts.groupBy("anchor", "context", "context_hash", "n_windows", "lead").agg(
+        F.min(F.struct("doc_id", "start")).alias("first")
+    )
+
+
+def frequent_anchors(contexts: DataFrame, group_size: int) -> DataFrame:
+    """``anchor`` of the grams with more than ``group_size`` different contexts."""
+    return (
+        contexts.select("anchor", "context_hash")
+        .distinct()
+        .groupBy("anchor")
+        .agg(F.count("*").alias("n_contexts"))
+        .where(F.col("n_contexts") > group_size)
+        .select("anchor")
+    )
 
 
 def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
@@ -202,11 +227,20 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
         known.mapInArrow(cut_contexts, CONTEXTS).withColumn("context_hash", F.xxhash64("context")), "contexts"
     )
 
-    distinct = contexts.groupBy("anchor", "context", "context_hash", "n_windows", "lead").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
-    )
     item = F.struct("anchor", "context_hash", "context", "n_windows", "lead", "first.doc_id", "first.start")
-    groups = members_in_chunks(distinct.select("anchor", item.alias("item")), ["anchor"], "item")
+    if finder.split is None:
+        items = different_contexts(contexts).select("anchor", item.alias("item"))
+        groups = members_in_chunks(items, ["anchor"], "item", finder.group_size)
+    else:
+        frequent = stored(frequent_anchors(contexts, finder.group_size), "frequent-anchors")
+        groups = (
+            different_contexts(contexts.join(frequent, "anchor", "left_anti"))
+            .repartition("anchor")
+            .groupBy("anchor")
+            .agg(F.collect_list(item).alias("members"))
+            .where(F.size("members") > 1)
+            .withColumn("whole", F.lit(True))
+        )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,11 +258,11 @@ def repeated_spans(docs: DataFrame, finder: Finder) -> DataFrame:
                 runs = [pa.array(x.astype(np.int32), pa.int32()) for x in (low, high)]
                 yield pa.RecordBatch.from_arrays([*names, *runs], ["anchor", "context_hash", "low", "high"])
 
-    runs = (
-        groups.mapInArrow(compare, RUNS)
-        .groupBy("anchor", "context_hash")
-        .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
-    )
+    runs = groups.mapInArrow(compare, RUNS)
+    if finder.split is not None:
+        crowded = different_contexts(contexts.join(frequent, "anchor", "left_semi"))
+        runs = runs.unionByName(finder.split(stored(crowded, "crowded-contexts")))
+    runs = runs.groupBy("anchor", "context_hash").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     same_contexts = contexts.groupBy("anchor", "context_hash").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
     )

@@ -1,9 +1,11 @@
 """Removal of word passages that occurred earlier in the corpus, by prefix-partitioned suffix trees.
 
-The suffixes of all texts are split by the words they start with, and each part gets its own tree.
-Prefixes with a single suffix cannot hold a repeat and are left out. A tree is built level by level:
-a node is named after the nodes of its two halves, so 20 words take five levels. Two suffixes below
-the same node of depth 20 share a passage of 20 words or more, and all but the first are repeats.
+The suffixes of all texts are split into groups that fit in memory, and each group gets its own tree.
+Suffixes are split by a gram of five words near their start; grams of a single suffix cannot hold a
+repeat and are left out. Where a gram is too frequent, its suffixes are split by a longer prefix, all
+20 words. A tree is built level by level: a node is named after the nodes of its two halves, so 20
+words take five levels. Two suffixes below the same node of depth 20 share a passage of 20 words or
+more, and all but the first are repeats.
 """
 
 from __future__ import annotations
@@ -15,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplytrail.llm.buckets import CHUNK
 from supplytrail.llm.repeats import KEY, Finder, covered_units, repeated_spans, word_units
 
 PREFIX_WORDS = 5
+SPACES = r"[\x20\x09-\x0D]+"
 
 
 def nodes_at_depth(words: np.ndarray, depth: int) -> np.ndarray:
@@ -61,18 +65,52 @@ def _later_windows(depth: int):
     return compare
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def _split_by_whole_prefix(depth: int):
+    def split(contexts: DataFrame) -> DataFrame:
+        """``anchor, context_hash, low, high`` of every suffix that is not the first of its prefix.
+
+        A prefix of full depth leads to a single node, so its first suffix is all there is to find; an
+        aggregation does that, however many suffixes there are.
+        """
+        places = F.sequence(F.lit(0), F.col("n_windows") - 1)
+        words = F.split(F.col("context").cast("string"), SPACES).alias("words")
+        suffixes = contexts.select("anchor", "context_hash", "first", words, F.explode(places).alias("at"))
+        prefix = F.md5(F.array_join(F.slice("words", F.col("at") + 1, depth), " ")).alias("prefix")
+        start = (F.col("first.start") + F.col("at")).alias("start")
+        firsts = (
+            suffixes.groupBy(prefix)
+            .agg(F.min(F.struct("first.doc_id", start, "anchor", "context_hash", "at")).alias("suffix"))
+            .groupBy("suffix.anchor", "suffix.context_hash")
+            .agg(F.collect_list("suffix.at").alias("firsts"))
+        )
+        later = F.when(F.col("firsts").isNull(), places).otherwise(F.array_except(places, "firsts"))
+        runs = contexts.join(firsts, ["anchor", "context_hash"], "left")
+        return runs.select("anchor", "context_hash", F.explode(later).alias("low")).withColumn("high", F.col("low"))
+
+    return split
+
+
+def remove_repeated_passages(docs: DataFrame, min_words: int = 20, group_size: int = CHUNK) -> DataFrame:
     """``row, text, n_words, n_removed`` with later copies of passages taken out of ``text``.
 
     ``row`` holds the document's other columns. A word goes if it lies in ``min_words`` consecutive
     words that also start earlier: in a document with a smaller id, or earlier in the same one. White
     space after a removed word goes with it. Windows are judged on the given texts. A null text stays
     null with no words; documents without an id count as the last; rows that repeat a document are
-    judged alike, none as the earlier; an empty table gives an empty result.
+    judged alike, none as the earlier; an empty table gives an empty result. ``group_size`` is the number
+    of different stretches of text that one tree takes up at most; it does not change the result.
     """
-    finder = Finder(min_words, min(PREFIX_WORDS, min_words), word_units, _later_windows(min_words), keeps_first=True)
+    finder = Finder(
+        min_words,
+        min(PREFIX_WORDS, min_words),
+        word_units,
+        _later_windows(min_words),
+        keeps_first=True,
+        split=_split_by_whole_prefix(min_words),
+        group_size=group_size,
+    )
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
         "text",
         F.struct(*[docs[name] for name in docs.columns if name != "text"]).alias("row"),

@@ -171,20 +171,44 @@ def test_mixture_reaches_its_targets(spark, docs, nothing):
     assert curriculum.plan_mixture(nothing).count() == 0
 
 
-def test_repeated_passages(docs, nothing):
-    kept = substring_dedup.remove_repeated_passages(docs).select("row.doc_id", "text", "n_words", "n_removed")
-    found = {
+def _without_repeats(docs, **options):
+    kept = substring_dedup.remove_repeated_passages(docs, **options)
+    return {
         row["doc_id"]: (
             row["n_words"], row["n_removed"],
             hashlib.sha256(" ".join(plain.words(row["text"])).encode()).hexdigest(),
         )
-        for row in kept.collect()
+        for row in kept.select("row.doc_id", "text", "n_words", "n_removed").collect()
     }
-    assert found == plain.repeated_words(TEXTS)
+
+
+def test_repeated_passages(docs, nothing):
+    assert _without_repeats(docs) == plain.repeated_words(TEXTS)
     assert substring_dedup.keep_new_passages(docs).dtypes == docs.dtypes
     assert substring_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("group_size", [1, 3])
+def test_frequent_grams_are_split_by_a_longer_prefix(spark, group_size):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(30)]
+    # Every text has the same few words in the middle, so their grams have a context in each.
+    common = " ".join(rng.choices(words, k=12))
+    around = [" ".join(rng.choices(words, k=15)) for _ in range(4)]
+    texts = {
+        doc: f"{rng.choice(around)}{rng.choice([' ', '  ', chr(10)])}{common} {rng.choice(around)}" for doc in range(40)
+    }
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    assert _without_repeats(rows, group_size=group_size) == plain.repeated_words(texts)
+
+
+def test_a_document_without_an_id_counts_as_the_last(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = spark.createDataFrame([(None, f"{text} b"), (7, f"a {text}")], "doc_id long, text string")
+    found = _without_repeats(rows)
+    assert (found[7][1], found[None][1]) == (0, 40)
+
+
 def test_repeated_strings(docs, nothing):
     kept = suffix_dedup.remove_repeated_strings(docs)
     kept = kept.withColumn("digest", F.sha2("kept", 256))
