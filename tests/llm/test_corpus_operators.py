@@ -216,6 +216,27 @@ def test_repeated_strings(docs, nothing):
     assert suffix_dedup.remove_repeated_strings(nothing).count() == 0
 
 
+@pytest.mark.parametrize("group_size", [1, 8])
+def test_strings_around_a_frequent_gram_are_split_by_longer_prefixes(spark, group_size):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(500)]
+    # Every text has the same words in the middle; what repeats reaches far to one side, or to both.
+    common = " ".join(rng.choices(words, k=30))
+    before, after = ([" ".join(rng.choices(words, k=80)) for _ in range(3)] for _ in range(2))
+    texts = {}
+    for doc in range(40):
+        own = [" ".join(rng.choices(words, k=80)) for _ in range(2)]
+        reach = rng.randrange(400), rng.randrange(400)
+        texts[doc] = (
+            f"{own[0]} {rng.choice(before)[-reach[0] :]} {common} {rng.choice(after)[: reach[1]]} {own[1]}"
+        )
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    kept = suffix_dedup.remove_repeated_strings(rows, group_size=group_size).withColumn("digest", F.sha2("kept", 256))
+    wanted = plain.repeated_bytes(texts)
+    assert 0 < sum(removed > 0 for _, removed, _, _ in wanted.values()) < len(texts)
+    assert _by_doc(kept, "n_bytes", "n_removed", "n_spans", "digest") == wanted
+
+
 def test_suffix_order():
     rng = np.random.default_rng(0)
     for _ in range(300):
