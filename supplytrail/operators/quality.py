@@ -101,20 +101,20 @@ def quality_gate(checks: DataFrame) -> DataFrame:
 def missing_keys(
     table: str, source: DataFrame, raw: DataFrame, watermark: datetime
 ) -> DataFrame:
-    """Ids behind a reconciliation verdict, as anti joins on the id in both directions."""
-    wm = ts_lit(watermark)
-    raw_ids = raw.groupBy(specs.KEY).agg(F.max(specs.CURSOR).alias(specs.CURSOR))
-    src_ids = source.select(specs.KEY, specs.CURSOR)
-    lost = (
-        src_ids.where(F.col(specs.CURSOR) <= wm)
-        .join(raw_ids.select(specs.KEY), on=specs.KEY, how="left_anti")
-        .select(specs.KEY, F.lit("missing_in_raw").alias("issue"), specs.CURSOR)
-    )
-    gone = raw_ids.join(src_ids.select(specs.KEY), on=specs.KEY, how="left_anti").select(
-        specs.KEY, F.lit("missing_in_source").alias("issue"), specs.CURSOR
-    )
-    return lost.unionByName(gone).select(
-        F.lit(table).alias("table_name"), specs.KEY, "issue", specs.CURSOR
+    """Ids behind a reconciliation verdict: those without a partner in one full join on the id."""
+    stored = raw.groupBy(specs.KEY).agg(F.max(specs.CURSOR).alias("_stored")).withColumn("_in_raw", F.lit(True))
+    given = source.select(specs.KEY, specs.CURSOR, F.lit(True).alias("_in_source"))
+    lost = F.col("_in_raw").isNull() & (F.col(specs.CURSOR) <= ts_lit(watermark))
+    gone = F.col("_in_source").isNull()
+    return (
+        given.join(stored, on=specs.KEY, how="full_outer")
+        .where(lost | gone)
+        .select(
+            F.lit(table).alias("table_name"),
+            specs.KEY,
+            F.when(gone, "missing_in_source").otherwise("missing_in_raw").alias("issue"),
+            F.when(gone, F.col("_stored")).otherwise(F.col(specs.CURSOR)).alias(specs.CURSOR),
+        )
     )
 
 

@@ -9,6 +9,7 @@ from builders import source_rows
 
 from supplytrail import specs
 from supplytrail.jobs.common import raws, tables
+from supplytrail.operators.quality import missing_keys
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
 from supplytrail.sources.tables import TableSet
@@ -49,6 +50,12 @@ def test_gap_aggregation_is_partial_before_its_shuffle(spark, sf001):
     assert "Aggregate" in final
 
 
+def test_ids_of_source_and_raw_are_shuffled_once_each(spark, sf001):
+    given = tables(spark, sf001)
+    missing = missing_keys("compras", given.source(specs.COMPRAS), given.raw(specs.COMPRAS), datetime.now(timezone.utc))
+    assert plan_text(missing).count("Exchange hashpartitioning(id") == 2
+
+
 def test_a_renamed_column_is_an_error(spark, scratch):
     path = f"{scratch}/compras.parquet"
     source_rows(spark, specs.COMPRAS, []).withColumnRenamed("cantidad", "qty").write.parquet(path)
