@@ -171,28 +171,34 @@ def recall_trace(purchased: DataFrame, dispensed: DataFrame, charted: DataFrame)
     dispensing.
     """
     pairs = pair_records(dispensed, charted, ("sector_destino",), ("nro_historia",))
-    given = pairs.where("one is not null and one.cantidad > 0").select(
-        "insumo_codigo", "one.*", F.col("other.id").alias("hc_id"), "other.nro_historia"
+    given = pairs.where("one is not null").select(
+        F.col("one.id").alias("entrega_id"),
+        "one.fecha",
+        "one.sector_destino",
+        F.col("other.id").alias("hc_id"),
+        "other.nro_historia",
     )
-    bought = purchased.where("cantidad > 0")
+    bought = purchased.select(F.col("id").alias("compra_id"), "proveedor", "nro_comprobante")
+    # Only ids are sorted by running total; the texts are joined to the result.
     parts = shared_quantities(
-        spans(bought, "lot", ["id", "proveedor", "nro_comprobante"]),
-        spans(given, "use", ["id", "fecha", "sector_destino", "hc_id", "nro_historia"]),
+        spans(purchased.where("cantidad > 0"), "lot", ["id"]), spans(dispensed.where("cantidad > 0"), "use", ["id"])
     )
     # A pair that runs over the end of a section has a part in each.
     return (
-        parts.groupBy("insumo_codigo", "lot", "use")
+        parts.groupBy("insumo_codigo", F.col("lot.id").alias("compra_id"), F.col("use.id").alias("entrega_id"))
         .agg(F.sum("quantity").cast("double").alias("cantidad"))
+        .join(given, "entrega_id")
+        .join(bought, "compra_id", "left")
         .select(
-            F.col("lot.id").alias("compra_id"),
-            F.col("use.id").alias("entrega_id"),
+            "compra_id",
+            "entrega_id",
             "insumo_codigo",
             "cantidad",
-            "lot.proveedor",
-            "lot.nro_comprobante",
-            "use.fecha",
-            "use.sector_destino",
-            "use.hc_id",
-            "use.nro_historia",
+            "proveedor",
+            "nro_comprobante",
+            "fecha",
+            "sector_destino",
+            "hc_id",
+            "nro_historia",
         )
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -9,6 +10,7 @@ from builders import source_rows
 
 from supplytrail import specs
 from supplytrail.jobs.common import raws, tables
+from supplytrail.jobs.trails import recall_trace
 from supplytrail.operators.quality import missing_keys
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
@@ -56,6 +58,12 @@ def test_ids_of_source_and_raw_are_shuffled_once_each(spark, sf001):
     assert plan_text(missing).count("Exchange hashpartitioning(id") == 2
 
 
+def test_a_recall_trace_sorts_ids_without_their_texts(spark, sf001):
+    text = plan_text(recall_trace(spark, sf001))
+    sorted_rows = re.findall(r"struct\(([^)]*)\) AS (?:lot|use)#", text)
+    assert sorted_rows and not [row for row in sorted_rows if "proveedor" in row or "sector_destino" in row]
+
+
 def test_a_renamed_column_is_an_error(spark, scratch):
     path = f"{scratch}/compras.parquet"
     source_rows(spark, specs.COMPRAS, []).withColumnRenamed("cantidad", "qty").write.parquet(path)
