@@ -8,6 +8,8 @@ a verdict, since a missing row and a deleted row cancel out in the counts.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +23,27 @@ QUANTITY_TYPE = "decimal(12,2)"
 def rejection_reasons(source: DataFrame) -> F.Column:
     """Array of the rules a source row fails: ``null_<column>`` or ``bad_cantidad``."""
     checks = [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in specs.REQUIRED_COLUMNS]
-    q = F.col("cantidad")
-    bad = q.isNotNull() & ~F.coalesce(q.try_cast(QUANTITY_TYPE) == q, F.lit(False))
-    checks.append(F.when(bad, F.lit("bad_cantidad")))
+    checks.append(F.when(F.col("cantidad").isNotNull() & ~fits_quantity(), F.lit("bad_cantidad")))
     return F.filter(F.array(*checks), lambda r: r.isNotNull())
 
 
+def fits_quantity() -> F.Column:
+    """Whether the quantity is set and keeps its value in the declared type; never null."""
+    q = F.col("cantidad")
+    return F.coalesce(q.try_cast(QUANTITY_TYPE) == q, F.lit(False))
+
+
+def loadable() -> F.Column:
+    """Whether a source row passes every rule; never null.
+
+    The same rules as ``rejection_reasons`` as plain conditions, which the scan can apply itself.
+    """
+    return reduce(and_, [F.col(c).isNotNull() for c in specs.REQUIRED_COLUMNS]) & fits_quantity()
+
+
 def valid_rows(source: DataFrame) -> DataFrame:
     """Source rows that can be loaded."""
-    return source.where(F.size(rejection_reasons(source)) == 0)
+    return source.where(loadable())
 
 
 def rejected_rows(source: DataFrame, table: str, at: datetime) -> DataFrame:
@@ -38,7 +52,7 @@ def rejected_rows(source: DataFrame, table: str, at: datetime) -> DataFrame:
     The quantity becomes text, since it may fit no declared type.
     """
     reasons = F.explode(rejection_reasons(source)).alias("_reason")
-    return source.select("*", reasons).withColumn("cantidad", F.col("cantidad").cast("string")).select(
+    return source.where(~loadable()).select("*", reasons).withColumn("cantidad", F.col("cantidad").cast("string")).select(
         "*",
         F.lit(table).alias("_table_name"),
         ts_lit(at).alias("_quarantined_at"),

@@ -37,8 +37,8 @@ def write_partitioned(
 ) -> tuple[int, dict[int, str]]:
     """Write rows partitioned by an integer column, one task per partition value.
 
-    With ``spread``, tasks take ranges of the column and the sort keys, for partitions too large for
-    one task.
+    With ``spread``, a partition too large for one task is split by size over several. Ranges would
+    compute all rows twice, as their bounds come from a first pass.
 
     Returns the row count and the folder of every partition value written. Both are observed
     while writing, so no listing of the written folders is needed afterwards.
@@ -47,7 +47,7 @@ def write_partitioned(
     observed = rows.observe(
         seen, F.count(F.lit(1)).alias("rows"), F.collect_set(column).alias("values")
     )
-    out = observed.repartitionByRange(column, *sort_keys) if spread else observed.repartition(column)
+    out = observed.hint("rebalance", column) if spread else observed.repartition(column)
     if sort_keys:
         out = cluster_rows(out, sort_keys)
     (

@@ -7,11 +7,12 @@ from datetime import datetime, timezone
 
 import pytest
 from builders import source_rows
+from pyspark.sql import functions as F
 
 from supplytrail import specs
 from supplytrail.jobs.common import raws, tables
 from supplytrail.jobs.trails import recall_trace
-from supplytrail.operators.quality import missing_keys
+from supplytrail.operators.quality import loadable, missing_keys, rejection_reasons, valid_rows
 from supplytrail.operators.versions import latest_version
 from supplytrail.plans import marts as plan
 from supplytrail.sources.tables import TableSet
@@ -29,6 +30,21 @@ def test_cursor_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(updated_at), GreaterThan(updated_at" in text
 
 
+def test_the_checks_of_required_columns_reach_the_scan(spark, sf001):
+    text = plan_text(valid_rows(tables(spark, sf001).source(specs.COMPRAS)))
+    assert "PushedFilters: [IsNotNull(id), IsNotNull(insumo_codigo)" in text
+    assert "lambdafunction" not in text
+
+
+def test_a_row_is_loadable_exactly_without_a_reason_against_it(spark):
+    row = "struct(id, 'A' AS insumo_codigo, DATE'2026-08-01' AS fecha, cantidad, TIMESTAMP'2026-08-01' AS updated_at)"
+    values = "(1L, 2.5D), (null, 2.5D), (3L, null), (4L, double('NaN')), (5L, 0.001D), (6L, 1e12D), (null, null)"
+    rows = spark.sql(f"SELECT inline(array({row})) FROM VALUES {values} AS t(id, cantidad)")
+    judged = rows.select("id", "cantidad", loadable().alias("fits"), F.size(rejection_reasons(rows)).alias("reasons"))
+    assert all(r["fits"] == (r["reasons"] == 0) for r in judged.collect())
+    assert [r["id"] for r in judged.where("fits").collect()] == [1]
+
+
 def test_gap_plan_prunes_and_stays_in_the_jvm(spark, sf001):
     gap = plan.gap_rows(raws(spark, sf001))
     text = plan_text(gap)

@@ -38,6 +38,24 @@ def test_publish_switches_whole_versions(spark, scratch):
     assert published_versions(spark, wh, "m").count() == 2
 
 
+def test_every_row_of_the_event_mart_is_built_once(spark, scratch):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(row):
+        built.add(1)
+        return row
+
+    days = F.date_add(F.lit(date(2026, 1, 1)), F.col("id").cast("int")).alias("fecha")
+    item, stage = F.lit("GUA-M").alias("insumo_codigo"), F.lit("hc").alias("stage")
+    events = spark.range(100).select(item, days, stage, counted("id").alias("origen_id"))
+    wh = Warehouse(scratch)
+    publish_mart(spark, wh, specs.MART_EVENTS, events, by_month="fecha")
+    assert built.value == 100
+    stored = spark.read.parquet(*wh.current_mart_paths(spark, specs.MART_EVENTS))
+    assert sorted(r["origen_id"] for r in stored.collect()) == list(range(100))
+
+
 def test_hash_vector_and_switch():
     assert privacy_enabled(" Yes ") and privacy_enabled("1") and privacy_enabled("ON")
     assert not privacy_enabled("no") and not privacy_enabled(None) and not privacy_enabled("")
